@@ -11,8 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cvelens.operators import features as fe
 from cvelens.operators import findings as fo
+from cvelens.operators import fleet as fl
+from cvelens.operators import quality as qu
 from cvelens.operators import reporting as ro
+from cvelens.operators import rules as ru
+from cvelens.operators import statistics as st
+from cvelens.sources import reports as rp
 from cvelens.sources.tables import ScanStore, read_filtered
 
 
@@ -197,3 +203,107 @@ def read_table(spark: SparkSession, store: str, name: str = "scan_results", wher
     if where is None and name == "scan_results":
         where, args = "scan_status = :status", {"status": "completed"}
     return read_filtered(spark, store, name, where, args, columns)
+
+
+# Ingestion ------------------------------------------------------------------
+
+def flatten_report_findings(spark: SparkSession, store: str) -> DataFrame:
+    s = _store(spark, store)
+    return rp.flatten_report_findings(s.manifest, s.reports)
+
+
+def rejected_reports(spark: SparkSession, store: str) -> DataFrame:
+    s = _store(spark, store)
+    return rp.rejected_reports(s.manifest, s.reports)
+
+
+# Features -------------------------------------------------------------------
+
+def build_scan_features(spark: SparkSession, store: str) -> DataFrame:
+    s = _store(spark, store)
+    return fe.scan_features(s.scans, s.findings)
+
+
+def scan_history(spark: SparkSession, store: str) -> DataFrame:
+    return fe.scan_history(_store(spark, store).scans)
+
+
+def recent_features(spark: SparkSession, store: str, limit: int | None = 1000) -> DataFrame:
+    s = _store(spark, store)
+    return fe.recent_features(s.scans, s.findings, limit)
+
+
+def feature_profile(spark: SparkSession, store: str, limit: int | None = 1000) -> DataFrame:
+    s = _store(spark, store)
+    return fe.feature_profile(s.scans, s.findings, limit)
+
+
+def approx_feature_quantiles(spark: SparkSession, store: str) -> DataFrame:
+    s = _store(spark, store)
+    return fe.approx_feature_quantiles(s.scans, s.findings)
+
+
+# Fleet posture and statistics -------------------------------------------------
+
+def fleet_cve_exposure(spark: SparkSession, store: str) -> DataFrame:
+    s = _store(spark, store)
+    return fl.fleet_cve_exposure(s.scans, s.findings)
+
+
+def fix_backlog_by_package(spark: SparkSession, store: str) -> DataFrame:
+    s = _store(spark, store)
+    return fl.fix_backlog_by_package(s.scans, s.findings)
+
+
+def exploitable_without_fix(spark: SparkSession, store: str) -> DataFrame:
+    s = _store(spark, store)
+    return fl.exploitable_without_fix(s.scans, s.findings)
+
+
+def latest_image_posture(spark: SparkSession, store: str) -> DataFrame:
+    s = _store(spark, store)
+    return fl.latest_image_posture(s.scans, s.findings, s.predictions)
+
+
+def finding_changes(spark: SparkSession, store: str) -> DataFrame:
+    s = _store(spark, store)
+    return fl.finding_changes(s.scans, s.findings)
+
+
+def finding_lifetimes(spark: SparkSession, store: str) -> DataFrame:
+    s = _store(spark, store)
+    return fl.finding_lifetimes(s.scans, s.findings)
+
+
+def vulnerability_statistics(spark: SparkSession, store: str, as_of=None) -> DataFrame:
+    s = _store(spark, store)
+    return st.vulnerability_statistics(s.scans, s.findings, as_of)
+
+
+def approx_daily_unique_cves(spark: SparkSession, store: str, as_of=None) -> DataFrame:
+    s = _store(spark, store)
+    return st.approx_daily_unique_cves(s.scans, s.findings, as_of)
+
+
+# Rules and quality ------------------------------------------------------------
+
+def risk_label(spark: SparkSession, store: str) -> DataFrame:
+    s = _store(spark, store)
+    return ru.risk_label(s.scans, s.findings)
+
+
+def scan_recommendations(spark: SparkSession, store: str) -> DataFrame:
+    s = _store(spark, store)
+    return ru.scan_recommendations(s.predictions, s.scans, s.findings)
+
+
+def generate_alerts(spark: SparkSession, store: str) -> DataFrame:
+    s = _store(spark, store)
+    return ru.generate_alerts(s.predictions, s.scans, s.findings)
+
+
+def validate_tables(spark: SparkSession, store: str) -> DataFrame:
+    s = _store(spark, store)
+    return qu.validate_tables({name: s.table(name) for name in
+                               ("scan_results", "vulnerabilities", "ml_predictions",
+                                "security_alerts", "model_metrics")})
