@@ -181,8 +181,8 @@ def scan_details(spark: SparkSession, store: str, scan_ids=None) -> DataFrame:
     """
     s = _store(spark, store)
     if scan_ids is None:
-        scan_ids = [r.scan_id for r in ro.newest_scans(s.scans, 10).select("scan_id").collect()
-                    if r.scan_id is not None]
+        scan_ids = [r.scan_id for r in ro.newest_scans(
+            s.scans.filter("scan_id IS NOT NULL"), 10).select("scan_id").collect()]
     return ro.scan_details(s.scans, s.predictions, scan_ids)
 
 

@@ -560,3 +560,13 @@ FROM (SELECT *, CASE WHEN strpos(image_ref, '/') > 0
                      THEN split_part(image_ref, '/', -1) ELSE image_ref END AS last
       FROM scan_requests)
 """
+
+
+SCAN_DETAILS_SQL = """
+SELECT s.scan_id, s.image_name, s.image_tag, s.scan_timestamp, s.total_vulnerabilities, s.critical_count,
+       s.high_count, s.medium_count, s.low_count, s.unknown_count, s.scan_status, p.id AS prediction_id,
+       p.model_version, p.is_anomaly, p.anomaly_score, p.risk_score, p.risk_category, p.confidence_score
+FROM scan_results s LEFT JOIN ml_predictions p ON s.scan_id = p.scan_id
+WHERE s.scan_id IN (SELECT scan_id FROM scan_results WHERE scan_id IS NOT NULL
+                    ORDER BY scan_timestamp DESC NULLS FIRST, id DESC LIMIT 10)
+"""
