@@ -18,6 +18,10 @@ from cvelens.operators import quality as qu
 from cvelens.operators import reporting as ro
 from cvelens.operators import rules as ru
 from cvelens.operators import statistics as st
+from cvelens.models import risk, split
+from cvelens.models import training as tr
+from cvelens.plans import training as pt
+from cvelens.session import materialize, new_work_dir
 from cvelens.sources import reports as rp
 from cvelens.sources.tables import ScanStore, read_filtered
 
@@ -307,3 +311,78 @@ def validate_tables(spark: SparkSession, store: str) -> DataFrame:
     return qu.validate_tables({name: s.table(name) for name in
                                ("scan_results", "vulnerabilities", "ml_predictions",
                                 "security_alerts", "model_metrics")})
+
+
+# Models -----------------------------------------------------------------------
+
+def _training_rows(spark: SparkSession, store: str):
+    s = _store(spark, store)
+    return tr.checked_rows(spark, tr.training_rows(s.scans, s.findings))
+
+
+def stratified_split(spark: SparkSession, store: str, test_share: float = 0.2, seed: int = 42) -> DataFrame:
+    s = _store(spark, store)
+    labelled = ru.risk_label(s.scans, s.findings)
+    return split.stratified_split(labelled, "risk_label", "scan_id", test_share, seed).select(
+        "scan_id", "risk_label", "part")
+
+
+def fit_anomaly_detector(spark: SparkSession, store: str, model_dir: str | None = None) -> DataFrame:
+    """Fit scaler and forest on every scan; save them; report scaling and importance."""
+    detector = tr.fit_anomaly_detector(spark, _training_rows(spark, store))
+    model_dir = model_dir or new_work_dir(spark, "anomaly-model")
+    spark.createDataFrame(detector.scaler.to_pandas()).write.mode("overwrite").parquet(f"{model_dir}/scaler")
+    spark.createDataFrame(detector.forest.nodes).write.mode("overwrite").parquet(f"{model_dir}/forest")
+    spark.createDataFrame(
+        [(detector.training_rows, len(detector.scaler.features), detector.flagged,
+          detector.flagged / max(detector.training_rows, 1), detector.threshold, detector.forest.psi)],
+        "training_rows LONG, features INT, flagged LONG, flagged_share DOUBLE, threshold DOUBLE, psi INT",
+    ).write.mode("overwrite").parquet(f"{model_dir}/summary")
+    return tr.anomaly_fit_report(spark, detector)
+
+
+def score_anomalies(spark: SparkSession, store: str) -> DataFrame:
+    rows = _training_rows(spark, store)
+    detector = tr.fit_anomaly_detector(spark, rows)
+    return detector.score(spark, rows).select("scan_id", "raw_score", "anomaly_score", "threshold",
+                                              "is_anomaly")
+
+
+def _risk(spark: SparkSession, store: str, params=None):
+    rows = _training_rows(spark, store)
+    parts = materialize(spark, tr.split_rows(rows))
+    return rows, parts, tr.fit_risk_model(parts, params)
+
+
+def score_risk(spark: SparkSession, store: str) -> DataFrame:
+    rows, _, model = _risk(spark, store)
+    return model.score(rows).select("scan_id", "risk_label", "risk_score", "confidence_score")
+
+
+def risk_feature_importance(spark: SparkSession, store: str) -> DataFrame:
+    _, _, model = _risk(spark, store)
+    data = [(name, imp, rank, rank <= 5) for name, imp, rank in model.importances]
+    return spark.createDataFrame(data, "feature STRING, importance DOUBLE, rank INT, top5 BOOLEAN")
+
+
+def cross_validate_risk_model(spark: SparkSession, store: str, folds: int = 5) -> DataFrame:
+    _, parts, _ = _risk(spark, store)
+    mean, std, _ = risk.cross_validate(parts.filter("part = 'train'"), None, folds)
+    return spark.createDataFrame([(folds, mean, std)], "folds INT, mean_accuracy DOUBLE, std_accuracy DOUBLE")
+
+
+def predict_scans(spark: SparkSession, store: str) -> DataFrame:
+    rows = _training_rows(spark, store)
+    detector = tr.fit_anomaly_detector(spark, rows)
+    model = tr.fit_risk_model(materialize(spark, tr.split_rows(rows)))
+    return tr.predict(spark, detector, model, rows).select(
+        "scan_id", "model_version", "is_anomaly", "anomaly_score", "risk_score", "risk_category",
+        "confidence_score", "top_contributing_features", "recommendations")
+
+
+def train_security_models(spark: SparkSession, store: str, out: str | None = None) -> DataFrame:
+    """Train, evaluate and save both models; metrics rows go to ``out``'s model_metrics."""
+    s = _store(spark, store)
+    out = out or new_work_dir(spark, "training")
+    metrics, _, _, _ = pt.train_security_models(spark, s.scans, s.findings, out, f"{out}/models")
+    return metrics

@@ -281,12 +281,12 @@ def scan_features(scans: DataFrame, findings: DataFrame) -> DataFrame:
     return build_scan_features(scans, findings).select("scan_id", *FEATURE_COLUMNS)
 
 
-def stored_feature_values(features: DataFrame) -> DataFrame:
+def stored_feature_values(features: DataFrame, extra: tuple = ()) -> DataFrame:
     """The 17 typed features rounded half away from zero to their stored types."""
     exact = {"avg_cvss_score": "cvss_avg_dec", "max_cvss_score": "cvss_max_dec",
              "avg_epss_score": "epss_avg_dec"}
     cols = [F.col(exact.get(name, name)).cast(typ).alias(name) for name, typ in STORED_FEATURES.items()]
-    return features.select("scan_id", *cols)
+    return features.select("scan_id", *cols, *extra)
 
 
 def features_json(features: DataFrame) -> Column:
@@ -312,11 +312,13 @@ def recent_features(scans: DataFrame, findings: DataFrame, limit: int | None = 1
 
 
 def all_stored_features(scans: DataFrame, findings: DataFrame) -> DataFrame:
-    """Stored-rounding features of every scan, NULLs as 0, for training and scoring."""
+    """Stored-rounding features of every scan, NULLs as 0, for training and scoring.
+
+    Also carries the header counts the risk model and the rules read.
+    """
     feats = build_scan_features(scans, findings)
-    stored = stored_feature_values(feats)
-    extra = feats.select("scan_id", "total_vulnerabilities", "critical_count", "high_count")
-    return stored.join(extra, "scan_id").na.fill(0)
+    extra = ("total_vulnerabilities", "critical_count", "high_count", "scan_timestamp", "id")
+    return stored_feature_values(feats, extra).na.fill(0, subset=list(STORED_FEATURES) + list(extra[:3]))
 
 
 def feature_profile(scans: DataFrame, findings: DataFrame, limit: int | None = 1000) -> DataFrame:

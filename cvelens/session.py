@@ -80,3 +80,24 @@ def utc_midnight(value) -> dt.datetime:
     """Midnight (UTC) of the day of ``value``."""
     t = as_utc(value)
     return t.replace(hour=0, minute=0, second=0, microsecond=0)
+
+
+def ship_package_code() -> None:
+    """Pickle cvelens functions by value, so executors run UDFs without installing it."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules["cvelens"])
+
+
+def materialize(spark: SparkSession, df):
+    """Cut a DataFrame's lineage by checkpointing it to the shared checkpoint folder.
+
+    The data is written below ``spark.checkpoint.dir``, so losing an executor
+    later does not force a recomputation from the raw tables.
+    """
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(checkpoint_root(spark))
+    return df.checkpoint(eager=True)
