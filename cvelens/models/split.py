@@ -38,7 +38,7 @@ def label_ranks(df: DataFrame, label: str, key: str, seed: int = 42,
             .drop("_u", "_b", "_start"))
 
 
-def test_quotas(label_counts: dict, test_share: float) -> dict:
+def holdout_quotas(label_counts: dict, test_share: float) -> dict:
     """Per-label test sizes summing to ceil(share * n), each within 1 of share * n_c."""
     n = sum(label_counts.values())
     target = math.ceil(round(test_share * n, 9))
@@ -55,7 +55,7 @@ def stratified_split(df: DataFrame, label: str = "risk_label", key: str = "scan_
     """Add ``part`` ('train' or 'test') and, for training rows, ``fold`` (0..folds-1)."""
     ranked = label_ranks(df, label, key, seed)
     counts = {r[label]: r["count"] for r in df.groupBy(label).count().collect()}
-    quotas = test_quotas(counts, test_share)
+    quotas = holdout_quotas(counts, test_share)
     quota = F.lit(0)
     for value, q in quotas.items():
         quota = F.when(F.col(label) == F.lit(value), F.lit(q)).otherwise(quota)
