@@ -20,7 +20,10 @@ from cvelens.operators import rules as ru
 from cvelens.operators import statistics as st
 from cvelens.models import risk, split
 from cvelens.models import training as tr
+from cvelens.plans import maintenance, scoring
+from cvelens.plans import statistics_store as stats_store
 from cvelens.plans import training as pt
+from cvelens.streaming import scoring as streaming
 from cvelens.session import materialize, new_work_dir
 from cvelens.sources import reports as rp
 from cvelens.sources.tables import ScanStore, read_filtered
@@ -322,8 +325,8 @@ def _training_rows(spark: SparkSession, store: str):
 
 def stratified_split(spark: SparkSession, store: str, test_share: float = 0.2, seed: int = 42) -> DataFrame:
     s = _store(spark, store)
-    labelled = ru.risk_label(s.scans, s.findings)
-    return split.stratified_split(labelled, "risk_label", "scan_id", test_share, seed).select(
+    labelled = ru.risk_label(s.scans, s.findings, keep_id=True)
+    return split.stratified_split(labelled, "risk_label", "id", test_share, seed).select(
         "scan_id", "risk_label", "part")
 
 
@@ -386,3 +389,48 @@ def train_security_models(spark: SparkSession, store: str, out: str | None = Non
     out = out or new_work_dir(spark, "training")
     metrics, _, _, _ = pt.train_security_models(spark, s.scans, s.findings, out, f"{out}/models")
     return metrics
+
+
+# Pipelines, storage and exports ------------------------------------------------
+
+def score_new_scans(spark: SparkSession, store: str, out: str | None = None) -> DataFrame:
+    """Batch scoring run over the delivered reports; new rows are appended to ``out``."""
+    out = out or new_work_dir(spark, "scoring")
+    return scoring.score_new_scans(spark, store, out)
+
+
+def stream_scan_scoring(spark: SparkSession, store: str, out: str | None = None) -> DataFrame:
+    """Streaming scoring run (process everything delivered, then stop)."""
+    out = out or new_work_dir(spark, "stream-scoring")
+    return streaming.stream_scan_scoring(spark, store, out)
+
+
+def refresh_vulnerability_statistics(spark: SparkSession, store: str, out: str | None = None,
+                                     as_of=None) -> DataFrame:
+    """Recompute and publish the daily statistics of the last 90 days under ``out``."""
+    s = _store(spark, store)
+    out = out or new_work_dir(spark, "statistics")
+    return stats_store.refresh_vulnerability_statistics(spark, s.scans, s.findings,
+                                                        f"{out}/vulnerability_statistics", as_of)
+
+
+def stream_vulnerability_statistics(spark: SparkSession, store: str, out: str | None = None,
+                                    as_of=None) -> DataFrame:
+    out = out or new_work_dir(spark, "stream-statistics")
+    return streaming.stream_vulnerability_statistics(spark, store, out, as_of)
+
+
+def purge_scans(spark: SparkSession, store: str, out: str | None = None, cutoff=None) -> DataFrame:
+    """Write the store without scans older than ``cutoff`` (and their child rows) to ``out``."""
+    out = out or new_work_dir(spark, "purged")
+    return maintenance.purge_scans(spark, store, out, cutoff)
+
+
+def export_tables_csv(spark: SparkSession, store: str, out: str | None = None, as_of=None) -> DataFrame:
+    out = out or new_work_dir(spark, "export")
+    return maintenance.export_tables_csv(spark, store, out, as_of)
+
+
+def export_predictions_json(spark: SparkSession, store: str, out: str | None = None) -> DataFrame:
+    out = out or new_work_dir(spark, "export")
+    return maintenance.export_predictions_json(spark, store, out)

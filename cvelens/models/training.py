@@ -72,8 +72,8 @@ def fit_anomaly_detector(spark: SparkSession, rows: DataFrame, n_trees: int = 20
                          approx_accuracy: int | None = None) -> AnomalyDetector:
     """Fit the robust scaler and the isolation forest on all training rows."""
     scaler = fit_robust_scaler(rows, ANOMALY_INPUTS, approx_accuracy)
-    scaled = scaler.transform(rows.select("scan_id", *ANOMALY_INPUTS))
-    forest = fit_isolation_forest(spark, scaled, ANOMALY_INPUTS, "scan_id", n_trees, max_samples, seed)
+    scaled = scaler.transform(rows.select("id", *ANOMALY_INPUTS))
+    forest = fit_isolation_forest(spark, scaled, ANOMALY_INPUTS, "id", n_trees, max_samples, seed)
     detector = AnomalyDetector(scaler, forest, 0.0)
     raw = detector.raw_scores(spark, rows.select("scan_id", *ANOMALY_INPUTS))
     q = (F.percentile_approx("raw_score", contamination, approx_accuracy) if approx_accuracy
@@ -105,7 +105,8 @@ class RiskModel:
 
 
 def split_rows(rows: DataFrame, seed: int = 42, test_share: float = 0.2) -> DataFrame:
-    return stratified_split(rows, "risk_label", "scan_id", test_share, seed)
+    """Stratified 80/20 split keyed by the unique header id."""
+    return stratified_split(rows, "risk_label", "id", test_share, seed)
 
 
 def fit_risk_model(split: DataFrame, params: RiskForestParams | None = None) -> RiskModel:

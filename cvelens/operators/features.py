@@ -285,7 +285,9 @@ def stored_feature_values(features: DataFrame, extra: tuple = ()) -> DataFrame:
     """The 17 typed features rounded half away from zero to their stored types."""
     exact = {"avg_cvss_score": "cvss_avg_dec", "max_cvss_score": "cvss_max_dec",
              "avg_epss_score": "epss_avg_dec"}
-    cols = [F.col(exact.get(name, name)).cast(typ).alias(name) for name, typ in STORED_FEATURES.items()]
+    # A value outside its stored type (a ratio above 9.9999 when a header's
+    # counts exceed its total) is stored as NULL rather than failing the run.
+    cols = [F.col(exact.get(name, name)).try_cast(typ).alias(name) for name, typ in STORED_FEATURES.items()]
     return features.select("scan_id", *cols, *extra)
 
 
