@@ -20,13 +20,13 @@ from cvelens.operators import rules as ru
 from cvelens.operators import statistics as st
 from cvelens.models import risk, split
 from cvelens.models import training as tr
-from cvelens.plans import maintenance, scoring
+from cvelens.plans import documents, maintenance, scoring
 from cvelens.plans import statistics_store as stats_store
 from cvelens.plans import training as pt
 from cvelens.streaming import scoring as streaming
 from cvelens.session import materialize, new_work_dir
 from cvelens.sources import reports as rp
-from cvelens.sources.tables import ScanStore, read_filtered
+from cvelens.sources.tables import ScanStore, read_filtered, read_table_or_empty
 
 
 def _store(spark: SparkSession, store: str) -> ScanStore:
@@ -434,3 +434,23 @@ def export_tables_csv(spark: SparkSession, store: str, out: str | None = None, a
 def export_predictions_json(spark: SparkSession, store: str, out: str | None = None) -> DataFrame:
     out = out or new_work_dir(spark, "export")
     return maintenance.export_predictions_json(spark, store, out)
+
+
+def export_scan_documents(spark: SparkSession, store: str, out: str | None = None) -> DataFrame:
+    """Write one normalised JSON document per scan: header, severity counts, findings."""
+    out = out or new_work_dir(spark, "export")
+    return documents.export_scan_documents(spark, store, out)
+
+
+def export_asff_findings(spark: SparkSession, store: str, out: str | None = None,
+                         account: str = "000000000000", region: str = "us-east-1",
+                         generator: str = "cvelens", as_of=None) -> DataFrame:
+    """Write one AWS Security Finding Format document per finding of the delivered reports."""
+    out = out or new_work_dir(spark, "export")
+    return documents.export_asff_findings(spark, store, out, account, region, generator, as_of)
+
+
+def unprocessed_scans(spark: SparkSession, store: str) -> DataFrame:
+    """Stored scans without a stored feature row (the work list of the next scoring run)."""
+    s = _store(spark, store)
+    return documents.unprocessed_scans(s.scans, read_table_or_empty(spark, store, "ml_features"))

@@ -177,7 +177,7 @@ def score_batch(packed: dict, X: np.ndarray) -> np.ndarray:
 
 def fit_isolation_forest(spark: SparkSession, df: DataFrame, features: list[str], key: str = "scan_id",
                          n_trees: int = 200, max_samples: int = 256, seed: int = 42,
-                         tree_groups: int = 16) -> IsolationForestModel:
+                         tree_groups: int = 8) -> IsolationForestModel:
     """Grow the forest from the (already scaled) input columns of ``df``."""
     ship_package_code()
     n = df.count()

@@ -75,7 +75,7 @@ def fit_anomaly_detector(spark: SparkSession, rows: DataFrame, n_trees: int = 20
     scaled = scaler.transform(rows.select("id", *ANOMALY_INPUTS))
     forest = fit_isolation_forest(spark, scaled, ANOMALY_INPUTS, "id", n_trees, max_samples, seed)
     detector = AnomalyDetector(scaler, forest, 0.0)
-    raw = detector.raw_scores(spark, rows.select("scan_id", *ANOMALY_INPUTS))
+    raw = detector.raw_scores(spark, rows.select("scan_id", *ANOMALY_INPUTS)).persist()
     q = (F.percentile_approx("raw_score", contamination, approx_accuracy) if approx_accuracy
          else F.percentile("raw_score", contamination))
     stats = raw.agg(q.alias("t"), F.count(F.lit(1)).alias("n")).first()
@@ -83,6 +83,7 @@ def fit_anomaly_detector(spark: SparkSession, rows: DataFrame, n_trees: int = 20
     forest.threshold = detector.threshold
     detector.training_rows = int(stats["n"])
     detector.flagged = raw.filter(F.col("raw_score") < F.lit(detector.threshold)).count()
+    raw.unpersist()
     detector.importances = variance_importance(scaled, ANOMALY_INPUTS)
     return detector
 

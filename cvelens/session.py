@@ -48,11 +48,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that cut lineage or keep streaming state write below this folder so
     that every executor sees the same files.  The setting comes from the
-    cluster; it is an error to run such a job without it.
+    cluster (or, where a test owns the session, from ``setCheckpointDir``); it
+    is an error to run such a job without it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return root.rstrip("/")
