@@ -198,7 +198,10 @@ def finding_changes(scans: DataFrame, findings: DataFrame, bucket_hours: int = 2
     """Findings new since, or resolved since, the previous scan of the same image and tag.
 
     Scans whose header counts findings that were never stored are skipped, so
-    a lost upload is not read as "everything fixed".
+    a lost upload is not read as "everything fixed".  Each (scan, previous)
+    link is fanned out into two lookup rows - the scan's own id tagged "now"
+    and the previous scan's id tagged "before" - so one join with the distinct
+    (scan, advisory, package) pairs and one aggregate compare both sets.
     """
     pairs = findings.filter(F.col("scan_id").isNotNull()).select(
         "scan_id", "cve_id", "package_name").distinct()
@@ -208,13 +211,16 @@ def finding_changes(scans: DataFrame, findings: DataFrame, bucket_hours: int = 2
     links = (previous_scans(eligible, bucket_hours)
              .filter(F.col("previous_scan_id").isNotNull() & F.col("scan_id").isNotNull())
              .select("scan_id", "previous_scan_id", "image_name", "image_tag"))
-    now = links.join(pairs, "scan_id").withColumn("in_now", F.lit(True))
-    before = (links.join(pairs.withColumnRenamed("scan_id", "previous_scan_id"), "previous_scan_id")
-              .withColumn("in_before", F.lit(True)))
+    lookups = links.select(
+        "scan_id", "previous_scan_id", "image_name", "image_tag",
+        F.explode(F.array(F.struct(F.col("scan_id").alias("key"), F.lit(True).alias("now")),
+                          F.struct(F.col("previous_scan_id").alias("key"), F.lit(False).alias("now"))))
+        .alias("l")).select("*", "l.key", "l.now").drop("l")
     keys = ["scan_id", "previous_scan_id", "image_name", "image_tag", "cve_id", "package_name"]
-    both = now.join(before, keys, "full_outer")
-    return (both.filter(F.col("in_now").isNull() | F.col("in_before").isNull())
-            .select(*keys, F.when(F.col("in_before").isNull(), "new").otherwise("resolved").alias("change")))
+    seen = (lookups.join(pairs.withColumnRenamed("scan_id", "key"), "key")
+            .groupBy(*keys).agg(F.bool_or("now").alias("in_now"), F.bool_or(~F.col("now")).alias("in_before")))
+    return (seen.filter(F.col("in_now") != F.col("in_before"))
+            .select(*keys, F.when(F.col("in_now"), "new").otherwise("resolved").alias("change")))
 
 
 FINDING_CHANGES_SQL = """
