@@ -25,6 +25,8 @@ class RiskForestParams:
     min_instances_per_node: int = 2
     max_bins: int = 64
     seed: int = 42
+    # Larger node groups mean fewer passes over the data per tree level.
+    max_memory_mb: int = 1024
 
 
 def assemble(df: DataFrame, inputs: list[str] = RISK_INPUTS) -> DataFrame:
@@ -52,7 +54,8 @@ def fit_risk_forest(train: DataFrame, params: RiskForestParams | None = None,
     rf = RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="weight",
                                 numTrees=p.num_trees, maxDepth=p.max_depth,
                                 minInstancesPerNode=p.min_instances_per_node, maxBins=p.max_bins,
-                                featureSubsetStrategy="sqrt", seed=p.seed)
+                                featureSubsetStrategy="sqrt", seed=p.seed,
+                                maxMemoryInMB=p.max_memory_mb, cacheNodeIds=True)
     return rf.fit(data)
 
 
