@@ -57,6 +57,12 @@ def utc_day_start(ts) -> Column:
     return F.timestamp_seconds(utc_day_number(ts).cast("long") * F.lit(86_400))
 
 
+def utc_iso(ts) -> Column:
+    """ISO 8601 text of a timestamp in UTC (``...Z``), whatever the session time zone."""
+    wall = F.to_utc_timestamp(col_of(ts), F.current_timezone())
+    return F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+
+
 def whole_days_between(later, earlier) -> Column:
     """Whole elapsed 24-hour periods from ``earlier`` to ``later`` (floored)."""
     diff = F.unix_micros(col_of(later)) - F.unix_micros(col_of(earlier))
@@ -139,8 +145,8 @@ def uuid_from(*cols) -> Column:
 
 
 def id_from(*cols) -> Column:
-    """A deterministic non-negative BIGINT id from the given values."""
-    return F.abs(F.xxhash64(*[col_of(c) for c in cols]))
+    """A deterministic non-negative BIGINT id from the given values (sign bit masked)."""
+    return F.xxhash64(*[col_of(c) for c in cols]).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
 
 
 def split_image_ref(ref="image_ref") -> tuple[Column, Column]:

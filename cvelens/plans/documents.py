@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cvelens.functions.columns import asff_severity_label
+from cvelens.functions.columns import asff_severity_label, utc_iso
 from cvelens.session import as_utc
 from cvelens.sources import reports as rp
 from cvelens.sources.tables import read_table, read_table_or_empty
@@ -41,7 +41,7 @@ def scan_documents(scans: DataFrame, findings: DataFrame) -> DataFrame:
     return (scans.filter(F.col("scan_id").isNotNull())
             .join(items, "scan_id", "left")
             .select("scan_id", "image_name", "image_tag",
-                    F.date_format("scan_timestamp", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias("scan_timestamp"),
+                    utc_iso("scan_timestamp").alias("scan_timestamp"),
                     "scan_duration_seconds", "total_vulnerabilities", counts.alias("severity_counts"),
                     F.coalesce("vulnerabilities", F.array().cast(items.schema["vulnerabilities"].dataType))
                     .alias("vulnerabilities")))

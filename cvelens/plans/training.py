@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from cvelens.functions.columns import id_from
 from cvelens.models.registry import save_model_set
 from cvelens.models.risk import RiskForestParams, classification_metrics, cross_validate
 from cvelens.models.training import (
@@ -23,7 +24,7 @@ METRICS_COLUMNS = ["model_name", "model_version", "training_samples", "validatio
 def append_metrics(metrics: DataFrame, out_store: str) -> None:
     """Append metrics rows to ``model_metrics`` with ids derived from name and version."""
     cols = [c.split(" ")[0] for c in TABLE_SCHEMAS["model_metrics"].split(", ")]
-    rows = (metrics.withColumn("id", F.abs(F.xxhash64("model_name", "model_version")))
+    rows = (metrics.withColumn("id", id_from("model_name", "model_version"))
             .withColumn("data_drift_score", F.lit(None).cast("decimal(5,4)"))
             .withColumn("concept_drift_detected", F.lit(None).cast("boolean"))
             .select(*cols))
