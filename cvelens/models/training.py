@@ -30,6 +30,8 @@ MIN_TRAINING_ROWS = 10
 CONTAMINATION = 0.1
 PREDICTION_MODEL_VERSION = "v1.0"
 TOP_FEATURES = 10
+# Largest training set whose anomaly threshold is an exact percentile.
+EXACT_THRESHOLD_ROWS = 10_000_000
 
 
 def training_rows(scans: DataFrame, findings: DataFrame) -> DataFrame:
@@ -76,6 +78,11 @@ def fit_anomaly_detector(spark: SparkSession, rows: DataFrame, n_trees: int = 20
     forest = fit_isolation_forest(spark, scaled, ANOMALY_INPUTS, "id", n_trees, max_samples, seed)
     detector = AnomalyDetector(scaler, forest, 0.0)
     raw = detector.raw_scores(spark, rows.select("scan_id", *ANOMALY_INPUTS)).persist()
+    n = raw.count()
+    if approx_accuracy is None and n > EXACT_THRESHOLD_ROWS:
+        # Exact percentiles keep every distinct score; past this size a sketch with a
+        # rank error of one in a million rows is used instead.
+        approx_accuracy = 1_000_000
     q = (F.percentile_approx("raw_score", contamination, approx_accuracy) if approx_accuracy
          else F.percentile("raw_score", contamination))
     stats = raw.agg(q.alias("t"), F.count(F.lit(1)).alias("n")).first()

@@ -110,10 +110,12 @@ def scan_histories(scans: DataFrame, days: int = HISTORY_DAYS, size: int = HISTO
     timed = base.filter(F.col("scan_timestamp").isNotNull())
     bucket = F.floor(F.unix_micros("scan_timestamp") / F.lit(bucket_days * MICROS_PER_DAY))
     halo = -(-days // bucket_days)
-    owners = timed.withColumn("bucket", bucket).withColumn("owner", F.lit(True))
-    context = (timed.withColumn("bucket", F.explode(F.sequence(bucket + 1, bucket + halo)))
-               .withColumn("owner", F.lit(False)))
-    rows = owners.unionByName(context)
+    # Each scan lands in its own bucket (as owner) and, as context, in the
+    # ``halo`` following buckets whose look-back window can reach it.
+    rows = (timed.withColumn("own_bucket", bucket)
+            .withColumn("bucket", F.explode(F.sequence(F.col("own_bucket"), F.col("own_bucket") + halo)))
+            .withColumn("owner", F.col("bucket") == F.col("own_bucket"))
+            .drop("own_bucket"))
     frame = (Window.partitionBy("image_name", "image_tag", "bucket")
              .orderBy("scan_timestamp", "id").rowsBetween(-size, -1))
     ties = Window.partitionBy("image_name", "image_tag", "bucket", "scan_timestamp").orderBy("id")
