@@ -454,3 +454,15 @@ def unprocessed_scans(spark: SparkSession, store: str) -> DataFrame:
     """Stored scans without a stored feature row (the work list of the next scoring run)."""
     s = _store(spark, store)
     return documents.unprocessed_scans(s.scans, read_table_or_empty(spark, store, "ml_features"))
+
+
+def remediation_times(spark: SparkSession, store: str) -> DataFrame:
+    """Per image, tag, advisory and package that was fixed: first seen, resolved at, days open."""
+    s = _store(spark, store)
+    return fl.remediation_times(s.scans, s.findings)
+
+
+def mean_time_to_remediate(spark: SparkSession, store: str) -> DataFrame:
+    """Per worst severity: resolved findings and their mean, median and 90th-percentile days open."""
+    s = _store(spark, store)
+    return fl.mean_time_to_remediate(s.scans, s.findings)

@@ -12,7 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from cvelens.functions.columns import MICROS_PER_DAY, fix_available, priority_score
+from cvelens.functions.columns import (
+    fix_available, priority_score, severity_rank, whole_days_between,
+)
 from cvelens.operators.reporting import current_predictions, newest_scan_per_series
 
 
@@ -169,29 +171,33 @@ def previous_scans(scans: DataFrame, bucket_hours: int = 24) -> DataFrame:
     """Each timed scan with its predecessor in the same image and tag (no time limit).
 
     The predecessor has the newest time strictly before the scan's (ties:
-    larger id).  It is found in two levels: a window inside (image, tag, time
-    bucket), and, for the first scan of a bucket, the last scan of the
-    nearest earlier bucket from a per-bucket summary.  No task ever holds more
-    than one bucket of one series.
+    larger id); ``previous_scan_id`` and ``previous_ts`` describe it.  It is
+    found in two levels: a window inside (image, tag, time bucket), and, for
+    the first scans of a bucket, the last scan of the nearest earlier bucket
+    from a per-bucket summary.  No task ever holds more than one bucket of one
+    series.
     """
     bucket_micros = bucket_hours * 3_600 * 1_000_000
     timed = (scans.filter(F.col("scan_timestamp").isNotNull())
              .withColumn("bucket", F.floor(F.unix_micros("scan_timestamp") / F.lit(bucket_micros))))
     in_bucket = Window.partitionBy("image_name", "image_tag", "bucket").orderBy("scan_timestamp", "id")
     ties = Window.partitionBy("image_name", "image_tag", "bucket", "scan_timestamp").orderBy("id")
-    local = (timed.withColumn("prev_local", F.lag("scan_id").over(in_bucket))
+    prev = F.struct(F.col("scan_id").alias("scan_id"), F.col("scan_timestamp").alias("ts"))
+    local = (timed.withColumn("prev_local", F.lag(prev).over(in_bucket))
              .withColumn("first_of_bucket", F.lag("id").over(in_bucket).isNull())
              .withColumn("prev_local", F.first("prev_local").over(ties))
              .withColumn("first_of_bucket", F.first("first_of_bucket").over(ties)))
     last = (timed.groupBy("image_name", "image_tag", "bucket")
             .agg(F.max(F.struct("scan_timestamp", "id", "scan_id")).alias("last")))
-    carry = (last.withColumn("prev_bucket_last", F.lag("last.scan_id").over(
-        Window.partitionBy("image_name", "image_tag").orderBy("bucket"))).drop("last"))
+    carry = last.withColumn("prev_bucket_last", F.lag(F.struct(
+        F.col("last.scan_id").alias("scan_id"), F.col("last.scan_timestamp").alias("ts"))).over(
+        Window.partitionBy("image_name", "image_tag").orderBy("bucket"))).drop("last")
+    chosen = F.when(F.col("first_of_bucket"), F.col("prev_bucket_last")).otherwise(F.col("prev_local"))
     return (local.join(carry, ["image_name", "image_tag", "bucket"])
-            .withColumn("previous_scan_id",
-                        F.when(F.col("first_of_bucket"), F.col("prev_bucket_last"))
-                        .otherwise(F.col("prev_local")))
-            .drop("prev_local", "first_of_bucket", "prev_bucket_last", "bucket"))
+            .withColumn("previous", chosen)
+            .withColumn("previous_scan_id", F.col("previous.scan_id"))
+            .withColumn("previous_ts", F.col("previous.ts"))
+            .drop("prev_local", "first_of_bucket", "prev_bucket_last", "bucket", "previous"))
 
 
 def finding_changes(scans: DataFrame, findings: DataFrame, bucket_hours: int = 24) -> DataFrame:
@@ -205,10 +211,7 @@ def finding_changes(scans: DataFrame, findings: DataFrame, bucket_hours: int = 2
     """
     pairs = findings.filter(F.col("scan_id").isNotNull()).select(
         "scan_id", "cve_id", "package_name").distinct()
-    stored = pairs.select("scan_id").distinct().withColumn("has_rows", F.lit(True))
-    eligible = (scans.join(stored, "scan_id", "left")
-                .filter(~((F.coalesce("total_vulnerabilities", F.lit(0)) > 0) & F.col("has_rows").isNull())))
-    links = (previous_scans(eligible, bucket_hours)
+    links = (previous_scans(eligible_scans(scans, findings), bucket_hours)
              .filter(F.col("previous_scan_id").isNotNull() & F.col("scan_id").isNotNull())
              .select("scan_id", "previous_scan_id", "image_name", "image_tag"))
     lookups = links.select(
@@ -277,3 +280,60 @@ SELECT image_name, image_tag, cve_id, package_name, MIN(scan_timestamp) AS first
        BOOL_OR(scan_id IN (SELECT n.scan_id FROM n WHERE n.scan_id IS NOT NULL)) AS open_in_latest
 FROM r GROUP BY image_name, image_tag, cve_id, package_name
 """
+
+
+def eligible_scans(scans: DataFrame, findings: DataFrame) -> DataFrame:
+    """Timed scans whose findings were stored (a header counting findings without rows is skipped)."""
+    stored = (findings.filter(F.col("scan_id").isNotNull()).select("scan_id").distinct()
+              .withColumn("has_rows", F.lit(True)))
+    return (scans.filter(F.col("scan_timestamp").isNotNull()).join(stored, "scan_id", "left")
+            .filter(~((F.coalesce("total_vulnerabilities", F.lit(0)) > 0) & F.col("has_rows").isNull()))
+            .drop("has_rows"))
+
+
+def remediation_times(scans: DataFrame, findings: DataFrame, bucket_hours: int = 24) -> DataFrame:
+    """Per image, tag, advisory and package that is no longer open: how long it stayed open.
+
+    ``resolved_at`` is the time of the first scan strictly after the last
+    sighting (the earliest scan whose predecessor has the sighting's time);
+    ``days_open`` counts whole days from the first sighting to it.  Only scans
+    with stored findings count, so a lost upload is not read as a fix.
+    """
+    elig = eligible_scans(scans, findings)
+    sightings = (findings.select("scan_id", "cve_id", "package_name", "severity")
+                 .join(elig.select("scan_id", "id", "scan_timestamp", "image_name", "image_tag"), "scan_id"))
+    keys = ["image_name", "image_tag", "cve_id", "package_name"]
+    spans = sightings.groupBy(*keys).agg(
+        F.min("scan_timestamp").alias("first_seen"),
+        F.max(F.struct("scan_timestamp", "id", "scan_id")).alias("last"),
+        F.min(severity_rank_expr()).alias("worst_rank"))
+    series = ["image_name", "image_tag"]
+    links = (previous_scans(elig, bucket_hours).filter(F.col("previous_ts").isNotNull())
+             .groupBy(*series, "previous_ts").agg(F.min("scan_timestamp").alias("resolved_at")))
+    resolved = (spans.withColumn("previous_ts", F.col("last.scan_timestamp"))
+                .join(links, series + ["previous_ts"]))
+    return resolved.select(
+        *keys, "first_seen", F.col("last.scan_timestamp").alias("last_seen"), "resolved_at",
+        whole_days_between("resolved_at", "first_seen").alias("days_open"),
+        rank_to_severity("worst_rank").alias("severity"))
+
+
+def severity_rank_expr():
+    return severity_rank("severity")
+
+
+def rank_to_severity(rank_col: str):
+    r = F.col(rank_col)
+    return (F.when(r == 1, "CRITICAL").when(r == 2, "HIGH").when(r == 3, "MEDIUM").when(r == 4, "LOW")
+            .otherwise("UNKNOWN"))
+
+
+def mean_time_to_remediate(scans: DataFrame, findings: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per worst severity: resolved findings, mean days open, and approximate median and 90th percentile."""
+    times = remediation_times(scans, findings)
+    return (times.groupBy("severity").agg(
+        F.count(F.lit(1)).alias("resolved"),
+        F.avg("days_open").alias("mean_days_open"),
+        F.percentile_approx("days_open", 0.5, accuracy).alias("median_days_open"),
+        F.percentile_approx("days_open", 0.9, accuracy).alias("p90_days_open"))
+        .orderBy("severity"))

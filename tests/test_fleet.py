@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 
 import pytest
@@ -45,3 +46,50 @@ def test_finding_changes_independent_of_bucket_size(spark, odd):
     a = fl.finding_changes(s.scans, s.findings, bucket_hours=24)
     b = fl.finding_changes(s.scans, s.findings, bucket_hours=1)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def _brute_remediation(store):
+    import collections
+    con = duck(store)
+    scans = con.sql("SELECT id, scan_id, scan_timestamp, image_name, image_tag, total_vulnerabilities "
+                    "FROM scan_results WHERE scan_timestamp IS NOT NULL").fetchall()
+    rows = con.sql("SELECT scan_id, cve_id, package_name, severity FROM vulnerabilities").fetchall()
+    by_scan = collections.defaultdict(list)
+    for sid, cve, pkg, sev in rows:
+        if sid is not None:
+            by_scan[sid].append((cve, pkg, sev))
+    elig = [s for s in scans if not ((s[5] or 0) > 0 and s[1] not in by_scan)]
+    series = collections.defaultdict(list)
+    for s in elig:
+        series[(s[3], s[4])].append(s)
+    rank = {"CRITICAL": 1, "HIGH": 2, "MEDIUM": 3, "LOW": 4}
+    names = {1: "CRITICAL", 2: "HIGH", 3: "MEDIUM", 4: "LOW", 5: "UNKNOWN"}
+    out = {}
+    for (img, tag), ss in series.items():
+        seen = {}
+        for s in ss:
+            for cve, pkg, sev in by_scan.get(s[1], []):
+                first, last, worst = seen.get((cve, pkg), (s[2], (s[2], s[0]), 5))
+                seen[(cve, pkg)] = (min(first, s[2]), max(last, (s[2], s[0])), min(worst, rank.get(sev, 5)))
+        for (cve, pkg), (first, last, worst) in seen.items():
+            later = [s[2] for s in ss if s[2] > last[0]]
+            if later:
+                resolved = min(later)
+                days = int((resolved - first).total_seconds() // 86400)
+                out[(img, tag, cve, pkg)] = (resolved, days, names[worst])
+    return out
+
+
+@pytest.mark.parametrize("store_name", ["sf0.01", "odd"])
+def test_remediation_times_brute_force(spark, store_name):
+    store = os.path.join(data_root(), store_name)
+    from cvelens.sources.tables import ScanStore
+    s = ScanStore(spark, store)
+    want = _brute_remediation(store)
+    got = {(r.image_name, r.image_tag, r.cve_id, r.package_name): (r.resolved_at, r.days_open, r.severity)
+           for r in fl.remediation_times(s.scans, s.findings).collect()}
+    assert got.keys() == want.keys()
+    for k, (resolved, days, sev) in want.items():
+        g = got[k]
+        assert g[0].replace(tzinfo=None) == resolved.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        assert (g[1], g[2]) == (days, sev)
