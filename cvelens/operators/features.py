@@ -8,10 +8,10 @@ the scan's own report, instead of the row-multiplying ``Expand`` that several
 Trend features compare a scan with the 10 newest earlier scans of its image and
 tag within 30 days.  A window over (image, tag) alone would send the whole
 history of a hot image to one task, so the window is partitioned by
-(image, tag, time bucket): each scan is also copied, as read-only context, into
-the buckets whose 30-day look-back reaches it.  Every candidate of a scan then
-sits in its own partition, the result is exact, and a hot image is split
-across as many tasks as its history has buckets.
+(image, tag, day): each day also receives, as read-only context, the 10 newest
+scans of the 30 days before it, taken from a small per-day summary.  Every
+candidate of a scan then sits in its partition, the result is exact, and a hot
+image is split into one task per day of its history.
 """
 
 from __future__ import annotations
@@ -95,30 +95,45 @@ def _history_struct() -> Column:
 
 
 def scan_histories(scans: DataFrame, days: int = HISTORY_DAYS, size: int = HISTORY_SIZE,
-                   bucket_days: int = HISTORY_DAYS) -> DataFrame:
+                   bucket_days: int = 1) -> DataFrame:
     """Header rows with ``history``: earlier scans of the same image and tag.
 
     ``history`` holds up to ``size`` scans with ``t - days < ts < t``, newest
     first (ties: larger id first), as structs (ts, id, scan_id, total,
     critical).  Scans at the same instant share one history, so they are never
     each other's predecessor.  A NULL time gives an empty history.
+
+    The window runs per (image, tag, ``bucket_days`` bucket).  A bucket only
+    needs, as context, the ``size`` newest scans before it within the look-back
+    horizon; they come from a per-bucket summary of each bucket's ``size``
+    newest scans, combined over the preceding buckets by a window over that
+    small summary.  A hot image is thereby split into one task per bucket and
+    each bucket receives at most ``size`` extra rows.
     """
     base = scans.select("id", "scan_id", "scan_timestamp", "image_name", "image_tag",
                         "high_count", "medium_count", "low_count",
                         F.coalesce("total_vulnerabilities", F.lit(0)).alias("h_total"),
                         F.coalesce("critical_count", F.lit(0)).alias("h_critical"))
-    timed = base.filter(F.col("scan_timestamp").isNotNull())
-    bucket = F.floor(F.unix_micros("scan_timestamp") / F.lit(bucket_days * MICROS_PER_DAY))
+    series = ["image_name", "image_tag"]
+    timed = (base.filter(F.col("scan_timestamp").isNotNull())
+             .withColumn("bucket", F.floor(F.unix_micros("scan_timestamp")
+                                           / F.lit(bucket_days * MICROS_PER_DAY))))
     halo = -(-days // bucket_days)
-    # Each scan lands in its own bucket (as owner) and, as context, in the
-    # ``halo`` following buckets whose look-back window can reach it.
-    rows = (timed.withColumn("own_bucket", bucket)
-            .withColumn("bucket", F.explode(F.sequence(F.col("own_bucket"), F.col("own_bucket") + halo)))
-            .withColumn("owner", F.col("bucket") == F.col("own_bucket"))
-            .drop("own_bucket"))
-    frame = (Window.partitionBy("image_name", "image_tag", "bucket")
+    newest = Window.partitionBy(*series, "bucket").orderBy(F.desc("scan_timestamp"), F.desc("id"))
+    tails = (timed.withColumn("_rn", F.row_number().over(newest)).filter(F.col("_rn") <= size)
+             .groupBy(*series, "bucket").agg(F.collect_list(_history_struct()).alias("tail")))
+    earlier = Window.partitionBy(*series).orderBy("bucket").rangeBetween(-halo, -1)
+    context = (tails.withColumn("ctx", F.flatten(F.collect_list("tail").over(earlier)))
+               .select(*series, "bucket",
+                       F.explode(F.slice(F.sort_array("ctx", asc=False), 1, size)).alias("c"))
+               .select(*series, "bucket", F.col("c.ts").alias("scan_timestamp"), F.col("c.id").alias("id"),
+                       F.col("c.scan_id").alias("scan_id"), F.col("c.total").alias("h_total"),
+                       F.col("c.critical").alias("h_critical"), F.lit(False).alias("owner")))
+    owners = timed.withColumn("owner", F.lit(True))
+    rows = owners.unionByName(context, allowMissingColumns=True)
+    frame = (Window.partitionBy(*series, "bucket")
              .orderBy("scan_timestamp", "id").rowsBetween(-size, -1))
-    ties = Window.partitionBy("image_name", "image_tag", "bucket", "scan_timestamp").orderBy("id")
+    ties = Window.partitionBy(*series, "bucket", "scan_timestamp").orderBy("id")
     cutoff = F.col("scan_timestamp") - F.expr(f"INTERVAL {int(days)} DAYS")
     hist = (rows.withColumn("raw", F.collect_list(_history_struct()).over(frame))
             .withColumn("raw", F.first("raw").over(ties))
