@@ -13,7 +13,8 @@ from cvelens.session import as_utc
 from cvelens.sources import reports as rp
 from cvelens.sources.tables import read_table, read_table_or_empty
 
-# Fixed fields of an AWS Security Finding Format document.
+# Fixed fields of an AWS Security Finding Format document, including the
+# identity of the scanner that produced the findings.
 ASFF_SCHEMA_VERSION = "2018-10-08"
 ASFF_RECORD_STATE = "ACTIVE"
 ASFF_TYPES = ["Software and Configuration Checks/Vulnerabilities/CVE"]
