@@ -16,10 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cvelens.functions.columns import risk_category, round_half_up
 from cvelens.models.isolation_forest import IsolationForestModel, fit_isolation_forest
-from cvelens.models.risk import (
-    RiskForestParams, classification_metrics, cross_validate, feature_importances, fit_risk_forest,
-    score_risk_forest,
-)
+from cvelens.models.risk import RiskForestParams, feature_importances, fit_risk_forest, score_risk_forest
 from cvelens.models.scaling import RobustScaler, fit_robust_scaler, variance_importance
 from cvelens.models.split import stratified_split
 from cvelens.operators.features import ANOMALY_INPUTS, RISK_INPUTS, all_stored_features

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, functions as F
 
 from cvelens.functions.columns import (
-    midnight_minus_days, round_half_up, split_image_ref, ts_lit, utc_date,
+    midnight_minus_days, round_half_up, split_image_ref, utc_date,
 )
 from cvelens.session import as_utc
 

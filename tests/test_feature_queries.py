@@ -1,11 +1,9 @@
 """Feature-derived queries checked against brute-force computations."""
 
 import math
-import os
 from decimal import ROUND_HALF_EVEN, ROUND_HALF_UP, Decimal
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 

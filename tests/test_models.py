@@ -5,10 +5,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from cvelens import jobs
 from cvelens.models import isolation_forest as iso
 from cvelens.models.registry import latest_version, load_model_set, save_model_set
-from cvelens.models.split import stratified_split, holdout_quotas
+from cvelens.models.split import holdout_quotas
 from cvelens.models.training import (
     checked_rows, fit_anomaly_detector, fit_risk_model, split_rows, training_rows,
 )
