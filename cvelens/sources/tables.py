@@ -75,7 +75,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one stored table with its declared schema."""
     if name not in TABLE_SCHEMAS:
         raise KeyError(f"unknown table {name!r}")
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(root, name))
+    schema = TABLE_SCHEMAS[name]
+    # Partition folders (such as scan_day=...) add columns; readers get the declared ones.
+    return spark.read.schema(schema).parquet(table_path(root, name)).select(*columns_of(schema))
+
+
+def columns_of(schema: str) -> list[str]:
+    """Column names of a DDL schema string."""
+    return [c.strip().split(" ")[0] for c in schema.split(", ")]
 
 
 def read_table_or_empty(spark: SparkSession, root: str, name: str) -> DataFrame:

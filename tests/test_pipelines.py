@@ -153,3 +153,14 @@ def test_predictions_json_export(spark, odd, scratch_dir):
     assert len(docs) == preds.count()
     with_contrib = [d for d in docs if "top_contributing_features" in d]
     assert with_contrib and all(isinstance(d["top_contributing_features"], dict) for d in with_contrib)
+
+
+def test_retried_findings_append_adds_nothing(spark, odd, scratch_dir):
+    from cvelens.sources import reports as rp
+    s = ScanStore(spark, odd)
+    finds = rp.finding_rows(rp.accepted_reports(s.manifest, s.reports))
+    scoring.append_findings(spark, finds, scratch_dir)
+    first = read_table(spark, scratch_dir, "vulnerabilities").count()
+    scoring.append_findings(spark, finds, scratch_dir)
+    assert read_table(spark, scratch_dir, "vulnerabilities").count() == first == finds.count()
+    assert glob.glob(f"{scratch_dir}/vulnerabilities.parquet/scan_day=*")
