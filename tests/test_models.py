@@ -130,3 +130,11 @@ def test_model_set_round_trip(spark, rows, detector, scratch_dir):
 def test_too_few_rows_is_an_error(spark, rows):
     with pytest.raises(ValueError):
         checked_rows(spark, rows.limit(5))
+
+
+def test_held_out_accuracy(spark, rows):
+    from cvelens.models.risk import classification_metrics
+    parts = materialize(spark, split_rows(rows))
+    model = fit_risk_model(parts, SMALL_FOREST)
+    held_out = classification_metrics(model.score(parts.filter("part = 'test'")))
+    assert held_out["accuracy"] >= 0.9 and held_out["samples"] == -(-rows.count() // 5)
