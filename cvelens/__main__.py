@@ -46,7 +46,9 @@ def main(argv: list[str] | None = None) -> int:
 
     names = job_names()
     if args.job == "list":
-        print("\n".join(names))
+        for name in names:
+            doc = (getattr(jobs, name).__doc__ or "").strip().split("\n")[0]
+            print(f"{name:34} {doc}")
         return 0
     if args.job not in names or not args.store:
         parser.error(f"unknown job {args.job!r} or missing store; run 'python -m cvelens list'")

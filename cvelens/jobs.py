@@ -36,144 +36,175 @@ def _store(spark: SparkSession, store: str) -> ScanStore:
 # Findings -----------------------------------------------------------------
 
 def flag_fix_available(spark: SparkSession, store: str) -> DataFrame:
+    """Per finding, whether a fixed version is published."""
     return fo.flag_fix_available(_store(spark, store).findings)
 
 
 def finding_age(spark: SparkSession, store: str, as_of=None) -> DataFrame:
+    """Per finding, calendar days from publication to ``as_of`` (UTC dates)."""
     return fo.finding_age(_store(spark, store).findings, as_of)
 
 
 def priority_score(spark: SparkSession, store: str) -> DataFrame:
+    """Remediation priority (0-100, exact decimal) of every finding."""
     return fo.priority_scores(_store(spark, store).findings)
 
 
 def prioritized_vulnerabilities(spark: SparkSession, store: str, as_of=None) -> DataFrame:
+    """Findings of completed scans with image, fix flag, priority and age: what to fix first."""
     s = _store(spark, store)
     return fo.prioritized_vulnerabilities(s.findings, s.scans, as_of)
 
 
 def high_risk_vulnerabilities(spark: SparkSession, store: str) -> DataFrame:
+    """Critical/high, exploitable or likely-exploited findings with image, scan time and risk."""
     s = _store(spark, store)
     return fo.high_risk_vulnerabilities(s.findings, s.scans, s.predictions)
 
 
 def filter_findings(spark: SparkSession, store: str, severities=("CRITICAL", "HIGH")) -> DataFrame:
+    """Findings of the chosen severities (default critical and high)."""
     return fo.filter_findings(_store(spark, store).findings, severities)
 
 
 def findings_by_severity(spark: SparkSession, store: str) -> DataFrame:
+    """Each scan's findings in detail-view order with their position."""
     return fo.findings_by_severity(_store(spark, store).findings)
 
 
 def findings_by_cvss(spark: SparkSession, store: str) -> DataFrame:
+    """Each scan's findings by CVSS, highest first, unscored first."""
     return fo.findings_by_cvss(_store(spark, store).findings)
 
 
 # Scans, predictions and alerts ----------------------------------------------
 
 def current_predictions(spark: SparkSession, store: str) -> DataFrame:
+    """The latest prediction of every scored scan, so re-runs do not inflate reports."""
     return ro.current_predictions(_store(spark, store).predictions)
 
 
 def latest_scans(spark: SparkSession, store: str) -> DataFrame:
+    """The newest scan of every image and tag with its latest prediction."""
     s = _store(spark, store)
     return ro.latest_scans(s.scans, s.predictions)
 
 
 def newest_scans(spark: SparkSession, store: str, n: int | None = 10) -> DataFrame:
+    """The newest ``n`` scan headers, or all of them."""
     return ro.newest_scans(_store(spark, store).scans, n)
 
 
 def recent_scans(spark: SparkSession, store: str, limit: int | None = 10) -> DataFrame:
+    """The newest scan rows with their predictions (overview list)."""
     s = _store(spark, store)
     return ro.recent_scans(s.scans, s.predictions, limit)
 
 
 def recent_predictions(spark: SparkSession, store: str, limit: int | None = 10) -> DataFrame:
+    """The newest predictions of known scans with image name and finding total."""
     s = _store(spark, store)
     return ro.recent_predictions(s.predictions, s.scans, limit)
 
 
 def active_alerts(spark: SparkSession, store: str) -> DataFrame:
+    """Open or acknowledged alerts with the image, tag and time of their scan."""
     s = _store(spark, store)
     return ro.active_alerts(s.alerts, s.scans)
 
 
 def recent_active_alerts(spark: SparkSession, store: str, limit: int | None = 20) -> DataFrame:
+    """The newest open or acknowledged alerts (overview list)."""
     return ro.recent_active_alerts(_store(spark, store).alerts, limit)
 
 
 def open_critical_alerts(spark: SparkSession, store: str, limit: int = 10) -> DataFrame:
+    """The newest open alerts of critical or high severity (security report)."""
     return ro.open_critical_alerts(_store(spark, store).alerts, limit)
 
 
 def filter_alerts(spark: SparkSession, store: str, statuses=ro.ACTIVE_STATUSES, types=None) -> DataFrame:
+    """Alerts of the chosen statuses and types."""
     return ro.filter_alerts(_store(spark, store).alerts, statuses, types)
 
 
 def riskiest_images(spark: SparkSession, store: str, as_of=None, limit: int = 10) -> DataFrame:
+    """The highest-risk scans of the last 30 days (security report)."""
     s = _store(spark, store)
     return ro.riskiest_images(s.scans, s.predictions, as_of, limit=limit)
 
 
 def executive_summary(spark: SparkSession, store: str, as_of=None) -> DataFrame:
+    """One-row summary of the last 30 days: images, scans, findings, criticals, mean risk."""
     s = _store(spark, store)
     return ro.executive_summary(s.scans, s.predictions, as_of)
 
 
 def vulnerability_trends(spark: SparkSession, store: str, as_of=None, days: int = 30) -> DataFrame:
+    """Daily mean findings per scan over the last ``days`` days (trend chart)."""
     return ro.vulnerability_trends(_store(spark, store).scans, as_of, days)
 
 
 def quick_stats(spark: SparkSession, store: str, scan_limit: int = 100, alert_limit: int = 20) -> DataFrame:
+    """Side-panel figures over the newest scans and alerts."""
     s = _store(spark, store)
     return ro.quick_stats(s.scans, s.predictions, s.alerts, scan_limit, alert_limit)
 
 
 def overview_kpis(spark: SparkSession, store: str, limit: int = 50) -> DataFrame:
+    """Findings, criticals, anomalies and mean risk over the newest scan rows."""
     s = _store(spark, store)
     return ro.overview_kpis(s.scans, s.predictions, limit)
 
 
 def severity_distribution(spark: SparkSession, store: str, as_of=None, limit: int = 200,
                           days: int = 30) -> DataFrame:
+    """Finding counts by severity over the newest scans of the time range."""
     s = _store(spark, store)
     return ro.severity_distribution(s.scans, s.predictions, as_of, limit, days)
 
 
 def risk_category_distribution(spark: SparkSession, store: str, as_of=None, limit: int = 200,
                                days: int = 30) -> DataFrame:
+    """Scored rows per risk category over the newest scans of the time range."""
     s = _store(spark, store)
     return ro.risk_category_distribution(s.scans, s.predictions, as_of, limit, days)
 
 
 def vulnerability_timeline(spark: SparkSession, store: str, as_of=None, limit: int = 200,
                            days: int = 30) -> DataFrame:
+    """Daily sums of total, critical and high findings over the newest scans of the time range."""
     s = _store(spark, store)
     return ro.vulnerability_timeline(s.scans, s.predictions, as_of, limit, days)
 
 
 def scan_statistics(spark: SparkSession, store: str) -> DataFrame:
+    """Whole-table scan figures."""
     return ro.scan_statistics(_store(spark, store).scans)
 
 
 def prediction_statistics(spark: SparkSession, store: str) -> DataFrame:
+    """Whole-table prediction figures."""
     return ro.prediction_statistics(_store(spark, store).predictions)
 
 
 def alert_statistics(spark: SparkSession, store: str) -> DataFrame:
+    """Whole-table alert figures."""
     return ro.alert_statistics(_store(spark, store).alerts)
 
 
 def recent_activity(spark: SparkSession, store: str, as_of=None) -> DataFrame:
+    """Scans per day over the last week."""
     return ro.recent_activity(_store(spark, store).scans, as_of)
 
 
 def model_performance_summary(spark: SparkSession, store: str) -> DataFrame:
+    """Per model name and version: last evaluation, mean accuracy and F1, evaluations."""
     return ro.model_performance_summary(_store(spark, store).metrics)
 
 
 def table_counts(spark: SparkSession, store: str) -> DataFrame:
+    """Row counts of the stored tables: is there data to report on or train with?"""
     s = _store(spark, store)
     return ro.table_counts({name: s.table(name) for name in
                             ("scan_results", "vulnerabilities", "ml_predictions",
@@ -194,10 +225,12 @@ def scan_details(spark: SparkSession, store: str, scan_ids=None) -> DataFrame:
 
 
 def release_gate(spark: SparkSession, store: str) -> DataFrame:
+    """Per scan, pass or block for pushing the image: any finding blocks it."""
     return ro.release_gate(_store(spark, store).scans)
 
 
 def split_image_refs(spark: SparkSession, store: str) -> DataFrame:
+    """Requested image references split into name and tag (tag defaults to latest)."""
     return ro.split_image_refs(_store(spark, store).requests)
 
 
@@ -215,11 +248,13 @@ def read_table(spark: SparkSession, store: str, name: str = "scan_results", wher
 # Ingestion ------------------------------------------------------------------
 
 def flatten_report_findings(spark: SparkSession, store: str) -> DataFrame:
+    """Every finding of every accepted raw report as one typed row."""
     s = _store(spark, store)
     return rp.flatten_report_findings(s.manifest, s.reports)
 
 
 def rejected_reports(spark: SparkSession, store: str) -> DataFrame:
+    """The quarantine list: delivered reports or manifest rows that cannot be ingested, with the reason."""
     s = _store(spark, store)
     return rp.rejected_reports(s.manifest, s.reports)
 
@@ -227,25 +262,30 @@ def rejected_reports(spark: SparkSession, store: str) -> DataFrame:
 # Features -------------------------------------------------------------------
 
 def build_scan_features(spark: SparkSession, store: str) -> DataFrame:
+    """The 30 model features of every stored scan (flagship job)."""
     s = _store(spark, store)
     return fe.scan_features(s.scans, s.findings)
 
 
 def scan_history(spark: SparkSession, store: str) -> DataFrame:
+    """Per scan, the earlier scans of its image and tag within 30 days that trends compare against."""
     return fe.scan_history(_store(spark, store).scans)
 
 
 def recent_features(spark: SparkSession, store: str, limit: int | None = 1000) -> DataFrame:
+    """The 17 stored features of the newest ``limit`` scans, rounded to their stored types."""
     s = _store(spark, store)
     return fe.recent_features(s.scans, s.findings, limit)
 
 
 def feature_profile(spark: SparkSession, store: str, limit: int | None = 1000) -> DataFrame:
+    """count, mean, std, min, quartiles and max of each stored feature over the recent rows."""
     s = _store(spark, store)
     return fe.feature_profile(s.scans, s.findings, limit)
 
 
 def approx_feature_quantiles(spark: SparkSession, store: str) -> DataFrame:
+    """Approximate quartiles and IQR of the anomaly inputs over every scan."""
     s = _store(spark, store)
     return fe.approx_feature_quantiles(s.scans, s.findings)
 
@@ -253,41 +293,49 @@ def approx_feature_quantiles(spark: SparkSession, store: str) -> DataFrame:
 # Fleet posture and statistics -------------------------------------------------
 
 def fleet_cve_exposure(spark: SparkSession, store: str) -> DataFrame:
+    """Per advisory, how much of the current fleet it affects."""
     s = _store(spark, store)
     return fl.fleet_cve_exposure(s.scans, s.findings)
 
 
 def fix_backlog_by_package(spark: SparkSession, store: str) -> DataFrame:
+    """Per package, open advisories in the current fleet and how many have a fix."""
     s = _store(spark, store)
     return fl.fix_backlog_by_package(s.scans, s.findings)
 
 
 def exploitable_without_fix(spark: SparkSession, store: str) -> DataFrame:
+    """Current-fleet findings with a known exploit and no fix: mitigate rather than patch."""
     s = _store(spark, store)
     return fl.exploitable_without_fix(s.scans, s.findings)
 
 
 def latest_image_posture(spark: SparkSession, store: str) -> DataFrame:
+    """One posture line per image and tag from its newest scan."""
     s = _store(spark, store)
     return fl.latest_image_posture(s.scans, s.findings, s.predictions)
 
 
 def finding_changes(spark: SparkSession, store: str) -> DataFrame:
+    """Findings new since, or resolved since, the previous scan of the same image and tag."""
     s = _store(spark, store)
     return fl.finding_changes(s.scans, s.findings)
 
 
 def finding_lifetimes(spark: SparkSession, store: str) -> DataFrame:
+    """Per image, tag, advisory and package: first and last sighting, scans seen, still open."""
     s = _store(spark, store)
     return fl.finding_lifetimes(s.scans, s.findings)
 
 
 def vulnerability_statistics(spark: SparkSession, store: str, as_of=None) -> DataFrame:
+    """Daily vulnerability statistics of the last 90 days of scans."""
     s = _store(spark, store)
     return st.vulnerability_statistics(s.scans, s.findings, as_of)
 
 
 def approx_daily_unique_cves(spark: SparkSession, store: str, as_of=None) -> DataFrame:
+    """Per scan day of the last 90 days: findings and an approximate distinct advisory count."""
     s = _store(spark, store)
     return st.approx_daily_unique_cves(s.scans, s.findings, as_of)
 
@@ -295,21 +343,25 @@ def approx_daily_unique_cves(spark: SparkSession, store: str, as_of=None) -> Dat
 # Rules and quality ------------------------------------------------------------
 
 def risk_label(spark: SparkSession, store: str) -> DataFrame:
+    """Per scan, the rule-based high-risk label the risk model learns."""
     s = _store(spark, store)
     return ru.risk_label(s.scans, s.findings)
 
 
 def scan_recommendations(spark: SparkSession, store: str) -> DataFrame:
+    """Per stored prediction, the ordered recommendation codes its flag, risk and features trigger."""
     s = _store(spark, store)
     return ru.scan_recommendations(s.predictions, s.scans, s.findings)
 
 
 def generate_alerts(spark: SparkSession, store: str) -> DataFrame:
+    """Per stored prediction, the alerts its three rules fire."""
     s = _store(spark, store)
     return ru.generate_alerts(s.predictions, s.scans, s.findings)
 
 
 def validate_tables(spark: SparkSession, store: str) -> DataFrame:
+    """Stored rows that break the declared constraints, one row per violation."""
     s = _store(spark, store)
     return qu.validate_tables({name: s.table(name) for name in
                                ("scan_results", "vulnerabilities", "ml_predictions",
@@ -324,6 +376,7 @@ def _training_rows(spark: SparkSession, store: str):
 
 
 def stratified_split(spark: SparkSession, store: str, test_share: float = 0.2, seed: int = 42) -> DataFrame:
+    """Every scan's label with its 80/20 stratified train/test part."""
     s = _store(spark, store)
     labelled = ru.risk_label(s.scans, s.findings, keep_id=True)
     return split.stratified_split(labelled, "risk_label", "id", test_share, seed).select(
@@ -345,6 +398,7 @@ def fit_anomaly_detector(spark: SparkSession, store: str, model_dir: str | None
 
 
 def score_anomalies(spark: SparkSession, store: str) -> DataFrame:
+    """Isolation-forest raw score, 0-1 anomaly score and flag of every scan."""
     rows = _training_rows(spark, store)
     detector = tr.fit_anomaly_detector(spark, rows)
     return detector.score(spark, rows).select("scan_id", "raw_score", "anomaly_score", "threshold",
@@ -358,23 +412,27 @@ def _risk(spark: SparkSession, store: str, params=None):
 
 
 def score_risk(spark: SparkSession, store: str) -> DataFrame:
+    """Risk score (0-100) and confidence of every scan from the random-forest classifier."""
     rows, _, model = _risk(spark, store)
     return model.score(rows).select("scan_id", "risk_label", "risk_score", "confidence_score")
 
 
 def risk_feature_importance(spark: SparkSession, store: str) -> DataFrame:
+    """Impurity importance of each risk-model input, ranked, top five marked."""
     _, _, model = _risk(spark, store)
     data = [(name, imp, rank, rank <= 5) for name, imp, rank in model.importances]
     return spark.createDataFrame(data, "feature STRING, importance DOUBLE, rank INT, top5 BOOLEAN")
 
 
 def cross_validate_risk_model(spark: SparkSession, store: str, folds: int = 5) -> DataFrame:
+    """Five-fold cross-validated accuracy (mean and std) of the risk classifier."""
     _, parts, _ = _risk(spark, store)
     mean, std, _ = risk.cross_validate(parts.filter("part = 'train'"), None, folds)
     return spark.createDataFrame([(folds, mean, std)], "folds INT, mean_accuracy DOUBLE, std_accuracy DOUBLE")
 
 
 def predict_scans(spark: SparkSession, store: str) -> DataFrame:
+    """Full prediction row for every stored scan."""
     rows = _training_rows(spark, store)
     detector = tr.fit_anomaly_detector(spark, rows)
     model = tr.fit_risk_model(materialize(spark, tr.split_rows(rows)))
@@ -416,6 +474,7 @@ def refresh_vulnerability_statistics(spark: SparkSession, store: str, out: str |
 
 def stream_vulnerability_statistics(spark: SparkSession, store: str, out: str | None = None,
                                     as_of=None) -> DataFrame:
+    """Streaming upkeep of the daily statistics as scans arrive; rewrites only touched days."""
     out = out or new_work_dir(spark, "stream-statistics")
     return streaming.stream_vulnerability_statistics(spark, store, out, as_of)
 
@@ -427,11 +486,13 @@ def purge_scans(spark: SparkSession, store: str, out: str | None = None, cutoff=
 
 
 def export_tables_csv(spark: SparkSession, store: str, out: str | None = None, as_of=None) -> DataFrame:
+    """Write the four scan tables as CSV with a header under a folder named by ``as_of``."""
     out = out or new_work_dir(spark, "export")
     return maintenance.export_tables_csv(spark, store, out, as_of)
 
 
 def export_predictions_json(spark: SparkSession, store: str, out: str | None = None) -> DataFrame:
+    """Write every prediction as one JSON document per line; returns the predictions."""
     out = out or new_work_dir(spark, "export")
     return maintenance.export_predictions_json(spark, store, out)
 
