@@ -8,10 +8,10 @@ the scan's own report, instead of the row-multiplying ``Expand`` that several
 Trend features compare a scan with the 10 newest earlier scans of its image and
 tag within 30 days.  A window over (image, tag) alone would send the whole
 history of a hot image to one task, so the window is partitioned by
-(image, tag, day): each day also receives, as read-only context, the 10 newest
-scans of the 30 days before it, taken from a small per-day summary.  Every
-candidate of a scan then sits in its partition, the result is exact, and a hot
-image is split into one task per day of its history.
+(image, tag, hour): each hour also receives, as read-only context, the 10 scans
+just before it, found with a small window over each hour's 10 newest scans.
+Every candidate of a scan then sits in its partition, the result is exact, and
+a hot image is split into one task per hour of its history.
 """
 
 from __future__ import annotations
@@ -95,7 +95,7 @@ def _history_struct() -> Column:
 
 
 def scan_histories(scans: DataFrame, days: int = HISTORY_DAYS, size: int = HISTORY_SIZE,
-                   bucket_days: int = 1) -> DataFrame:
+                   bucket_hours: int = 1) -> DataFrame:
     """Header rows with ``history``: earlier scans of the same image and tag.
 
     ``history`` holds up to ``size`` scans with ``t - days < ts < t``, newest
@@ -103,11 +103,11 @@ def scan_histories(scans: DataFrame, days: int = HISTORY_DAYS, size: int = HISTO
     critical).  Scans at the same instant share one history, so they are never
     each other's predecessor.  A NULL time gives an empty history.
 
-    The window runs per (image, tag, ``bucket_days`` bucket).  A bucket only
-    needs, as context, the ``size`` newest scans before it within the look-back
-    horizon; they come from a per-bucket summary of each bucket's ``size``
-    newest scans, combined over the preceding buckets by a window over that
-    small summary.  A hot image is thereby split into one task per bucket and
+    The window runs per (image, tag, ``bucket_hours`` bucket).  A bucket only
+    needs, as context, the ``size`` scans just before it: they are the rows
+    preceding the bucket's oldest "tail" row in the per-series list of bucket
+    tails (each bucket's ``size`` newest scans), found by one small window over
+    those tails.  A hot image is thereby split into one task per bucket and
     each bucket receives at most ``size`` extra rows.
     """
     base = scans.select("id", "scan_id", "scan_timestamp", "image_name", "image_tag",
@@ -115,17 +115,16 @@ def scan_histories(scans: DataFrame, days: int = HISTORY_DAYS, size: int = HISTO
                         F.coalesce("total_vulnerabilities", F.lit(0)).alias("h_total"),
                         F.coalesce("critical_count", F.lit(0)).alias("h_critical"))
     series = ["image_name", "image_tag"]
+    bucket_micros = bucket_hours * 3_600 * 1_000_000
     timed = (base.filter(F.col("scan_timestamp").isNotNull())
-             .withColumn("bucket", F.floor(F.unix_micros("scan_timestamp")
-                                           / F.lit(bucket_days * MICROS_PER_DAY))))
-    halo = -(-days // bucket_days)
+             .withColumn("bucket", F.floor(F.unix_micros("scan_timestamp") / F.lit(bucket_micros))))
     newest = Window.partitionBy(*series, "bucket").orderBy(F.desc("scan_timestamp"), F.desc("id"))
-    tails = (timed.withColumn("_rn", F.row_number().over(newest)).filter(F.col("_rn") <= size)
-             .groupBy(*series, "bucket").agg(F.collect_list(_history_struct()).alias("tail")))
-    earlier = Window.partitionBy(*series).orderBy("bucket").rangeBetween(-halo, -1)
-    context = (tails.withColumn("ctx", F.flatten(F.collect_list("tail").over(earlier)))
-               .select(*series, "bucket",
-                       F.explode(F.slice(F.sort_array("ctx", asc=False), 1, size)).alias("c"))
+    tails = timed.withColumn("_rn", F.row_number().over(newest)).filter(F.col("_rn") <= size)
+    before = Window.partitionBy(*series).orderBy("scan_timestamp", "id").rowsBetween(-size, -1)
+    context = (tails.withColumn("_before", F.collect_list(_history_struct()).over(before))
+               .groupBy(*series, "bucket")
+               .agg(F.min_by("_before", F.struct("scan_timestamp", "id")).alias("_ctx"))
+               .select(*series, "bucket", F.explode("_ctx").alias("c"))
                .select(*series, "bucket", F.col("c.ts").alias("scan_timestamp"), F.col("c.id").alias("id"),
                        F.col("c.scan_id").alias("scan_id"), F.col("c.total").alias("h_total"),
                        F.col("c.critical").alias("h_critical"), F.lit(False).alias("owner")))

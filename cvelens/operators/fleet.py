@@ -167,7 +167,7 @@ FROM c LEFT JOIN f ON c.scan_id = f.scan_id LEFT JOIN p ON c.scan_id = p.scan_id
 """
 
 
-def previous_scans(scans: DataFrame, bucket_hours: int = 24) -> DataFrame:
+def previous_scans(scans: DataFrame, bucket_hours: int = 1) -> DataFrame:
     """Each timed scan with its predecessor in the same image and tag (no time limit).
 
     The predecessor has the newest time strictly before the scan's (ties:
@@ -200,7 +200,7 @@ def previous_scans(scans: DataFrame, bucket_hours: int = 24) -> DataFrame:
             .drop("prev_local", "first_of_bucket", "prev_bucket_last", "bucket", "previous"))
 
 
-def finding_changes(scans: DataFrame, findings: DataFrame, bucket_hours: int = 24) -> DataFrame:
+def finding_changes(scans: DataFrame, findings: DataFrame, bucket_hours: int = 1) -> DataFrame:
     """Findings new since, or resolved since, the previous scan of the same image and tag.
 
     Scans whose header counts findings that were never stored are skipped, so
@@ -291,7 +291,7 @@ def eligible_scans(scans: DataFrame, findings: DataFrame) -> DataFrame:
             .drop("has_rows"))
 
 
-def remediation_times(scans: DataFrame, findings: DataFrame, bucket_hours: int = 24) -> DataFrame:
+def remediation_times(scans: DataFrame, findings: DataFrame, bucket_hours: int = 1) -> DataFrame:
     """Per image, tag, advisory and package that is no longer open: how long it stayed open.
 
     ``resolved_at`` is the time of the first scan strictly after the last

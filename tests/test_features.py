@@ -25,6 +25,6 @@ def test_scan_history_matches_sql(spark, store_name):
 def test_small_buckets_give_the_same_history(spark, odd):
     s = ScanStore(spark, odd)
     a = fe.scan_histories(s.scans).select("id", "history")
-    for days in (4, 30, 45):
-        b = fe.scan_histories(s.scans, bucket_days=days).select("id", "history")
+    for hours in (24, 96, 720, 1080):
+        b = fe.scan_histories(s.scans, bucket_hours=hours).select("id", "history")
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
