@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from cvelens.functions.columns import MICROS_PER_DAY, whole_days_between
+from cvelens.functions.columns import whole_days_between
 
 HISTORY_DAYS = 30
 HISTORY_SIZE = 10

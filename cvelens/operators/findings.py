@@ -1,17 +1,19 @@
 """Finding-level projections, filters, rankings and the remediation views.
 
 All of these are narrow transformations of the findings table or equi-joins to
-the scan headers on ``scan_id``; rankings use windows partitioned by scan, so
-each scan's findings are ordered inside one task without a global sort.
+the scan headers on ``scan_id``.  Rankings use a window per scan; a group too
+large for one task (such as all findings without a scan id) is ranked by a
+distributed sort instead (``functions/ranking.py``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from cvelens.functions.columns import (
     days_since_published, fix_available, priority_score, severity_rank,
 )
+from cvelens.functions.ranking import positions
 
 
 def flag_fix_available(findings: DataFrame) -> DataFrame:
@@ -148,9 +150,8 @@ def findings_by_severity(findings: DataFrame) -> DataFrame:
     """Each scan's findings in detail-view order: severity rank, CVSS (NULLs last), id."""
     ranked = findings.select("scan_id", "id", "severity", "cvss_score",
                              severity_rank().alias("severity_rank"))
-    w = Window.partitionBy("scan_id").orderBy(
-        F.col("severity_rank"), F.desc_nulls_last("cvss_score"), F.asc("id"))
-    return ranked.withColumn("position", F.row_number().over(w).cast("int"))
+    out = positions(ranked, "scan_id", [F.asc("severity_rank"), F.desc_nulls_last("cvss_score")], "id")
+    return out.withColumn("position", F.col("position").cast("int"))
 
 
 FINDINGS_BY_SEVERITY_SQL = """
@@ -165,9 +166,9 @@ FROM (SELECT *, CAST(CASE severity WHEN 'CRITICAL' THEN 1 WHEN 'HIGH' THEN 2 WHE
 
 def findings_by_cvss(findings: DataFrame) -> DataFrame:
     """Each scan's findings by CVSS descending with unscored findings first."""
-    w = Window.partitionBy("scan_id").orderBy(F.desc_nulls_first("cvss_score"), F.desc("id"))
-    return (findings.select("scan_id", "id", "cve_id", "package_name", "severity", "cvss_score")
-            .withColumn("position", F.row_number().over(w).cast("int")))
+    rows = findings.select("scan_id", "id", "cve_id", "package_name", "severity", "cvss_score")
+    out = positions(rows, "scan_id", [F.desc_nulls_first("cvss_score")], "id", id_desc=True)
+    return out.withColumn("position", F.col("position").cast("int"))
 
 
 FINDINGS_BY_CVSS_SQL = """
