@@ -31,6 +31,7 @@ def positions(df: DataFrame, group: str, keys: list[Column], id_col: str, id_des
     gkey = F.coalesce(F.col(group).cast("string"), F.lit("\u0000null"))
     tagged = df.withColumn("_g", gkey)
     sizes = tagged.groupBy("_g").agg(F.count(F.lit(1)).alias("_n"))
+    # Kept cached (it is tiny) because the ranked result reads it again when it runs.
     hot = sizes.filter(F.col("_n") > hot_rows).persist()
     hot_total = hot.agg(F.sum("_n")).first()[0] or 0
     # Hot groups number at most rows / hot_rows, so their keys are a bounded broadcast.
@@ -40,7 +41,6 @@ def positions(df: DataFrame, group: str, keys: list[Column], id_col: str, id_des
     w = Window.partitionBy("_g").orderBy(*keys, id_order)
     normal = normal.withColumn(out, F.row_number().over(w).cast("long"))
     if hot_total == 0:
-        hot.unpersist()
         return normal.drop("_g")
 
     parts = int(hot_total // hot_rows) + 1
@@ -56,5 +56,4 @@ def positions(df: DataFrame, group: str, keys: list[Column], id_col: str, id_des
     ranked = (heavy.join(F.broadcast(offsets), ["_p", "_g"])
               .withColumn(out, (F.col("_o") + (F.col("_m") - F.col("_first")) + 1).cast("long"))
               .drop("_m", "_p", "_o", "_first"))
-    hot.unpersist()
     return normal.unionByName(ranked).drop("_g")
