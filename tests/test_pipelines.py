@@ -164,3 +164,13 @@ def test_retried_findings_append_adds_nothing(spark, odd, scratch_dir):
     scoring.append_findings(spark, finds, scratch_dir)
     assert read_table(spark, scratch_dir, "vulnerabilities").count() == first == finds.count()
     assert glob.glob(f"{scratch_dir}/vulnerabilities.parquet/scan_day=*")
+
+
+def test_every_stored_scan_gets_features(spark, odd, run):
+    store = f"{run['root']}/batch"
+    feats = spark.read.parquet(f"{store}/ml_features.parquet")
+    stored_ids = read_table(spark, odd, "scan_results").filter("scan_id IS NOT NULL").select("scan_id")
+    new_ids = run["batch"].select("scan_id")
+    want = stored_ids.unionByName(new_ids).distinct()
+    assert feats.select("scan_id").exceptAll(want).count() == 0
+    assert want.exceptAll(feats.select("scan_id")).count() == 0
