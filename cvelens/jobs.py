@@ -9,6 +9,8 @@ below the cluster's ``spark.checkpoint.dir`` when none is given.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cvelens.operators import features as fe
@@ -24,7 +26,7 @@ from cvelens.plans import documents, maintenance, scoring
 from cvelens.plans import statistics_store as stats_store
 from cvelens.plans import training as pt
 from cvelens.streaming import scoring as streaming
-from cvelens.session import materialize, new_work_dir
+from cvelens.session import as_utc, materialize, new_work_dir
 from cvelens.sources import reports as rp
 from cvelens.sources.tables import ScanStore, read_filtered, read_table_or_empty
 
@@ -431,14 +433,21 @@ def cross_validate_risk_model(spark: SparkSession, store: str, folds: int = 5) -
     return spark.createDataFrame([(folds, mean, std)], "folds INT, mean_accuracy DOUBLE, std_accuracy DOUBLE")
 
 
-def predict_scans(spark: SparkSession, store: str) -> DataFrame:
-    """Full prediction row for every stored scan."""
+def predict_scans(spark: SparkSession, store: str, out: str | None = None, now=None) -> DataFrame:
+    """Full prediction row for every stored scan, also appended to ``out``'s ml_predictions.
+
+    Stored rows get an id per scan and model version; ids already in ``store``
+    or ``out`` are skipped, so rerunning with the same models adds nothing.
+    """
     rows = _training_rows(spark, store)
     detector = tr.fit_anomaly_detector(spark, rows)
     model = tr.fit_risk_model(materialize(spark, tr.split_rows(rows)))
-    return tr.predict(spark, detector, model, rows).select(
+    pred = materialize(spark, tr.predict(spark, detector, model, rows).select(
         "scan_id", "model_version", "is_anomaly", "anomaly_score", "risk_score", "risk_category",
-        "confidence_score", "top_contributing_features", "recommendations")
+        "confidence_score", "top_contributing_features", "recommendations"))
+    out = out or new_work_dir(spark, "predictions")
+    scoring.append_predictions(spark, pred, [store, out], out, as_utc(now) if now else dt.datetime.now(dt.timezone.utc))
+    return pred
 
 
 def train_security_models(spark: SparkSession, store: str, out: str | None = None) -> DataFrame:

@@ -118,6 +118,17 @@ def test_predict_scans_laws(spark, sf001):
         assert r.recommendations
 
 
+def test_predict_scans_appends_once(spark, tiny, scratch_dir):
+    first = jobs.predict_scans(spark, tiny, scratch_dir)
+    stored = spark.read.parquet(f"{scratch_dir}/ml_predictions.parquet")
+    expected = first.filter(F.col("scan_id").isNotNull()).count()
+    assert stored.count() == expected == stored.select("id").distinct().count()
+    jobs.predict_scans(spark, tiny, scratch_dir).count()
+    again = spark.read.parquet(f"{scratch_dir}/ml_predictions.parquet")
+    assert again.count() == expected
+    assert again.filter(F.col("model_version") != "v1.0").count() == 0
+
+
 def test_read_table_binds_parameters(spark, sf001):
     df = jobs.read_table(spark, sf001, "vulnerabilities", "severity = :sev AND cvss_score >= :min",
                          {"sev": "CRITICAL", "min": 9.0}, ["id", "severity", "cvss_score"])
