@@ -255,17 +255,30 @@ def flatten_report_findings(spark: SparkSession, store: str) -> DataFrame:
     return rp.flatten_report_findings(s.manifest, s.reports)
 
 
-def rejected_reports(spark: SparkSession, store: str) -> DataFrame:
-    """The quarantine list: delivered reports or manifest rows that cannot be ingested, with the reason."""
+def rejected_reports(spark: SparkSession, store: str, out: str | None = None) -> DataFrame:
+    """The quarantine list: delivered reports or manifest rows that cannot be ingested, with the reason.
+
+    With ``out``, each rejected report's text and reason are also kept once
+    in ``out``'s quarantine table.
+    """
     s = _store(spark, store)
+    if out is not None:
+        scoring.append_quarantine(spark, rp.rejected_reports(s.manifest, s.reports, keep_text=True), out)
     return rp.rejected_reports(s.manifest, s.reports)
 
 
 # Features -------------------------------------------------------------------
 
-def build_scan_features(spark: SparkSession, store: str) -> DataFrame:
-    """The 30 model features of every stored scan (flagship job)."""
+def build_scan_features(spark: SparkSession, store: str, out: str | None = None) -> DataFrame:
+    """The 30 model features of every stored scan (flagship job).
+
+    With ``out``, scans without stored features (in ``store`` or ``out``) get
+    them appended to ``out``'s ml_features: the 17 stored features rounded to
+    their decimal types, all 30 as JSON text, and the feature timestamp.
+    """
     s = _store(spark, store)
+    if out is not None:
+        scoring.backfill_features(spark, s.scans, [store, out], None, out)
     return fe.scan_features(s.scans, s.findings)
 
 
@@ -356,9 +369,16 @@ def scan_recommendations(spark: SparkSession, store: str) -> DataFrame:
     return ru.scan_recommendations(s.predictions, s.scans, s.findings)
 
 
-def generate_alerts(spark: SparkSession, store: str) -> DataFrame:
-    """Per stored prediction, the alerts its three rules fire."""
+def generate_alerts(spark: SparkSession, store: str, out: str | None = None) -> DataFrame:
+    """Per stored prediction, the alerts its three rules fire.
+
+    With ``out``, the alerts are also appended to ``out``'s security_alerts
+    with ids from scan, model version and type and the recommendations as
+    actions; a rerun adds nothing.
+    """
     s = _store(spark, store)
+    if out is not None:
+        scoring.store_alerts(spark, s.predictions, s.scans, s.findings, [store, out], out)
     return ru.generate_alerts(s.predictions, s.scans, s.findings)
 
 
