@@ -293,7 +293,7 @@ def build_scan_features(scans: DataFrame, findings: DataFrame) -> DataFrame:
 
 
 def scan_features(scans: DataFrame, findings: DataFrame) -> DataFrame:
-    """The 30 features per scan (contract columns only)."""
+    """The scan id and its 30 features, without the helper columns used for storage."""
     return build_scan_features(scans, findings).select("scan_id", *FEATURE_COLUMNS)
 
 
