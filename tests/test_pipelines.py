@@ -75,6 +75,29 @@ def test_stream_equals_batch_and_restarts_cleanly(spark, odd, run):
     assert _counts(spark, out) == before
 
 
+def test_stream_over_several_deliveries_quarantines_only_judged_reports(spark, odd, run):
+    store = tempfile.mkdtemp(prefix="cvelens-deliveries-")
+    for table in ("scan_reports", "scan_results", "vulnerabilities", "ml_predictions", "security_alerts",
+                  "model_metrics", "scan_requests"):
+        spark.read.parquet(f"{odd}/{table}.parquet").write.parquet(f"{store}/{table}.parquet")
+    # The manifest arrives as three delivery files, so the stream runs three micro-batches.
+    (spark.read.parquet(f"{odd}/scan_manifest.parquet")
+     .repartitionByRange(3, "received_at", "report_path").write.parquet(f"{store}/scan_manifest.parquet"))
+    out = f"{store}/out"
+    scored = streaming.stream_scan_scoring(spark, store, out, model_root=run["models"])
+    expected = run["batch"].select("report_path", "scan_id")
+    assert scored.count() == expected.count()
+    assert scored.select("report_path", "scan_id").exceptAll(expected).count() == 0
+    s = ScanStore(spark, store)
+    from cvelens.sources.reports import rejected_reports
+    judged = rejected_reports(s.manifest, s.reports).filter(F.col("reason") != "no_manifest")
+    kept = spark.read.parquet(f"{out}/quarantine.parquet").select("report_path", "reason")
+    assert kept.count() == judged.count() and kept.exceptAll(judged).count() == 0
+    before = _counts(spark, out)
+    streaming.stream_scan_scoring(spark, store, out, model_root=run["models"]).count()
+    assert _counts(spark, out) == before
+
+
 def test_metrics_rows(run):
     rows = {r.model_name: r for r in run["metrics"].collect()}
     assert set(rows) == {"anomaly_detector", "risk_scorer"}
