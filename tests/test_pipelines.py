@@ -84,7 +84,7 @@ def test_stream_over_several_deliveries_quarantines_only_judged_reports(spark, o
     (spark.read.parquet(f"{odd}/scan_manifest.parquet")
      .repartitionByRange(3, "received_at", "report_path").write.parquet(f"{store}/scan_manifest.parquet"))
     out = f"{store}/out"
-    scored = streaming.stream_scan_scoring(spark, store, out, model_root=run["models"])
+    scored = streaming.stream_scan_scoring(spark, store, out, model_root=run["models"], files_per_batch=1)
     expected = run["batch"].select("report_path", "scan_id")
     assert scored.count() == expected.count()
     assert scored.select("report_path", "scan_id").exceptAll(expected).count() == 0
@@ -94,7 +94,7 @@ def test_stream_over_several_deliveries_quarantines_only_judged_reports(spark, o
     kept = spark.read.parquet(f"{out}/quarantine.parquet").select("report_path", "reason")
     assert kept.count() == judged.count() and kept.exceptAll(judged).count() == 0
     before = _counts(spark, out)
-    streaming.stream_scan_scoring(spark, store, out, model_root=run["models"]).count()
+    streaming.stream_scan_scoring(spark, store, out, model_root=run["models"], files_per_batch=1).count()
     assert _counts(spark, out) == before
 
 
