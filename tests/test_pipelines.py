@@ -58,6 +58,17 @@ def test_rerun_adds_no_rows(spark, odd, run):
     assert ids.count() == ids.select("id").distinct().count()
 
 
+def test_after_a_run_only_reports_missing_a_counterpart_are_pending(spark, odd, run):
+    from cvelens.sources.reports import rejected_reports
+    s = ScanStore(spark, odd)
+    store = f"{run['root']}/batch"
+    scans = scoring.stored(spark, [odd, store], "scan_results")
+    pending = scoring.pending_paths(spark, s.manifest, s.reports, scans, store)
+    waiting = (rejected_reports(s.manifest, s.reports)
+               .filter(F.col("reason").isin("no_manifest", "missing_report")).select("report_path"))
+    assert sorted(pending.collect()) == sorted(waiting.collect())
+
+
 def test_alerts_follow_the_rules(spark, run):
     store = f"{run['root']}/batch"
     alerts = spark.read.parquet(f"{store}/security_alerts.parquet")
