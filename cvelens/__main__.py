@@ -38,7 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("store", nargs="?", help="folder holding the <table>.parquet datasets")
     parser.add_argument("--param", action="append", default=[], metavar="NAME=VALUE",
                         help="keyword argument for the job (JSON values are decoded)")
-    parser.add_argument("--output", help="write the result here instead of showing it")
+    parser.add_argument("--output", help="write the result to this new folder instead of showing it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     parser.add_argument("--master", help="Spark master, e.g. local[8]; the cluster's default otherwise")
@@ -55,7 +55,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(master=args.master)
     result = getattr(jobs, args.job)(spark, args.store, **dict(_parse_param(p) for p in args.param))
     if args.output:
-        writer = result.write.mode("overwrite")
+        writer = result.write.mode("errorifexists")
         if args.format == "csv":
             writer = writer.option("header", True)
         getattr(writer, args.format)(args.output)

@@ -28,16 +28,16 @@ def _fs(spark: SparkSession, path: str):
 def save_model_set(spark: SparkSession, root: str, version: str, detector: AnomalyDetector,
                    risk: RiskModel) -> str:
     base = f"{root.rstrip('/')}/{version}"
-    spark.createDataFrame(detector.scaler.to_pandas()).write.mode("overwrite").parquet(f"{base}/scaler")
-    spark.createDataFrame(detector.forest.nodes).write.mode("overwrite").parquet(f"{base}/forest")
+    spark.createDataFrame(detector.scaler.to_pandas()).write.mode("errorifexists").parquet(f"{base}/scaler")
+    spark.createDataFrame(detector.forest.nodes).write.mode("errorifexists").parquet(f"{base}/forest")
     meta = {"psi": detector.forest.psi, "n_trees": detector.forest.n_trees, "threshold": detector.threshold,
             "training_rows": detector.training_rows, "flagged": detector.flagged,
             "importances": detector.importances, "features": detector.forest.features,
             "risk_importances": [list(t) for t in risk.importances]}
-    spark.createDataFrame([(json.dumps(meta),)], "meta STRING").coalesce(1).write.mode("overwrite") \
+    spark.createDataFrame([(json.dumps(meta),)], "meta STRING").coalesce(1).write.mode("errorifexists") \
         .parquet(f"{base}/meta")
-    risk.forest.write().overwrite().save(f"{base}/risk_forest")
-    spark.createDataFrame([(version,)], "version STRING").coalesce(1).write.mode("overwrite") \
+    risk.forest.write().save(f"{base}/risk_forest")
+    spark.createDataFrame([(version,)], "version STRING").coalesce(1).write.mode("errorifexists") \
         .parquet(f"{root.rstrip('/')}/_published/{version}")
     return base
 

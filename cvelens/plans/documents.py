@@ -50,7 +50,7 @@ def scan_documents(scans: DataFrame, findings: DataFrame) -> DataFrame:
 
 def export_scan_documents(spark: SparkSession, store: str, out_dir: str) -> DataFrame:
     docs = scan_documents(read_table(spark, store, "scan_results"), read_table(spark, store, "vulnerabilities"))
-    docs.write.mode("overwrite").json(f"{out_dir.rstrip('/')}/scan_documents")
+    docs.write.mode("errorifexists").json(f"{out_dir.rstrip('/')}/scan_documents")
     return docs
 
 
@@ -99,7 +99,7 @@ def export_asff_findings(spark: SparkSession, store: str, out_dir: str, account:
     accepted = rp.accepted_reports(read_table_or_empty(spark, store, "scan_manifest"),
                                    read_table_or_empty(spark, store, "scan_reports"))
     docs = asff_findings(accepted, account, region, generator, as_of)
-    docs.drop("report_path", "result_index", "finding_index").write.mode("overwrite") \
+    docs.drop("report_path", "result_index", "finding_index").write.mode("errorifexists") \
         .json(f"{out_dir.rstrip('/')}/asff_findings")
     return docs
 

@@ -35,7 +35,7 @@ def purge_scans(spark: SparkSession, store: str, out_store: str, cutoff=None) ->
             kept = df.filter(~old)
         else:
             kept = df.join(purged_ids, "scan_id", "left_anti").select(*df.columns)
-        kept.write.mode("overwrite").parquet(table_path(out_store, name))
+        kept.write.mode("errorifexists").parquet(table_path(out_store, name))
         before = df.count()
         after = spark.read.parquet(table_path(out_store, name)).count()
         report.append((name, before, before - after, after))
@@ -61,7 +61,7 @@ def export_tables_csv(spark: SparkSession, store: str, out_dir: str, as_of=None)
     report = []
     for name in SCAN_TABLES:
         df = read_table(spark, store, name)
-        (_flat_for_csv(df).write.mode("overwrite")
+        (_flat_for_csv(df).write.mode("errorifexists")
          .option("header", True).option("quote", '"').option("escape", '"')
          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
          .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
@@ -78,6 +78,6 @@ def export_predictions_json(spark: SparkSession, store: str, out_dir: str) -> Da
     preds = read_table(spark, store, "ml_predictions")
     docs = preds.withColumn("top_contributing_features",
                             F.from_json("top_contributing_features", CONTRIBUTIONS_TYPE))
-    docs.write.mode("overwrite").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX") \
+    docs.write.mode("errorifexists").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX") \
         .json(f"{out_dir.rstrip('/')}/predictions")
     return preds

@@ -12,6 +12,7 @@ def test_lists_every_job(capsys):
 
 
 def test_writes_a_job_result(spark, sf001, scratch_dir):
-    assert main(["vulnerability_trends", sf001, "--param", "days=14", "--output", scratch_dir]) == 0
-    assert glob.glob(f"{scratch_dir}/*.parquet")
-    assert spark.read.parquet(scratch_dir).count() > 0
+    target = f"{scratch_dir}/trends"
+    assert main(["vulnerability_trends", sf001, "--param", "days=14", "--output", target]) == 0
+    assert glob.glob(f"{target}/*.parquet")
+    assert spark.read.parquet(target).count() > 0
