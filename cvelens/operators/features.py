@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from cvelens.functions.buckets import HOT_BUCKET_ROWS, with_time_buckets
 from cvelens.functions.columns import whole_days_between
 
 HISTORY_DAYS = 30
@@ -95,7 +96,7 @@ def _history_struct() -> Column:
 
 
 def scan_histories(scans: DataFrame, days: int = HISTORY_DAYS, size: int = HISTORY_SIZE,
-                   bucket_hours: int = 1) -> DataFrame:
+                   bucket_hours: int = 1, hot_rows: int = HOT_BUCKET_ROWS) -> DataFrame:
     """Header rows with ``history``: earlier scans of the same image and tag.
 
     ``history`` holds up to ``size`` scans with ``t - days < ts < t``, newest
@@ -108,16 +109,16 @@ def scan_histories(scans: DataFrame, days: int = HISTORY_DAYS, size: int = HISTO
     preceding the bucket's oldest "tail" row in the per-series list of bucket
     tails (each bucket's ``size`` newest scans), found by one small window over
     those tails.  A hot image is thereby split into one task per bucket and
-    each bucket receives at most ``size`` extra rows.
+    each bucket receives at most ``size`` extra rows; a bucket with more than
+    ``hot_rows`` scans is cut into one-second pieces (``with_time_buckets``).
     """
     base = scans.select("id", "scan_id", "scan_timestamp", "image_name", "image_tag",
                         "high_count", "medium_count", "low_count",
                         F.coalesce("total_vulnerabilities", F.lit(0)).alias("h_total"),
                         F.coalesce("critical_count", F.lit(0)).alias("h_critical"))
     series = ["image_name", "image_tag"]
-    bucket_micros = bucket_hours * 3_600 * 1_000_000
-    timed = (base.filter(F.col("scan_timestamp").isNotNull())
-             .withColumn("bucket", F.floor(F.unix_micros("scan_timestamp") / F.lit(bucket_micros))))
+    timed = with_time_buckets(base.filter(F.col("scan_timestamp").isNotNull()), series, bucket_hours,
+                              hot_rows)
     newest = Window.partitionBy(*series, "bucket").orderBy(F.desc("scan_timestamp"), F.desc("id"))
     tails = timed.withColumn("_rn", F.row_number().over(newest)).filter(F.col("_rn") <= size)
     before = Window.partitionBy(*series).orderBy("scan_timestamp", "id").rowsBetween(-size, -1)

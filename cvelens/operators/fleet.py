@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from cvelens.functions.buckets import HOT_BUCKET_ROWS, with_time_buckets
 from cvelens.functions.columns import (
     fix_available, priority_score, severity_rank, whole_days_between,
 )
@@ -167,7 +168,7 @@ FROM c LEFT JOIN f ON c.scan_id = f.scan_id LEFT JOIN p ON c.scan_id = p.scan_id
 """
 
 
-def previous_scans(scans: DataFrame, bucket_hours: int = 1) -> DataFrame:
+def previous_scans(scans: DataFrame, bucket_hours: int = 1, hot_rows: int = HOT_BUCKET_ROWS) -> DataFrame:
     """Each timed scan with its predecessor in the same image and tag (no time limit).
 
     The predecessor has the newest time strictly before the scan's (ties:
@@ -175,11 +176,10 @@ def previous_scans(scans: DataFrame, bucket_hours: int = 1) -> DataFrame:
     found in two levels: a window inside (image, tag, time bucket), and, for
     the first scans of a bucket, the last scan of the nearest earlier bucket
     from a per-bucket summary.  No task ever holds more than one bucket of one
-    series.
+    series, and busy buckets are cut finer (``with_time_buckets``).
     """
-    bucket_micros = bucket_hours * 3_600 * 1_000_000
-    timed = (scans.filter(F.col("scan_timestamp").isNotNull())
-             .withColumn("bucket", F.floor(F.unix_micros("scan_timestamp") / F.lit(bucket_micros))))
+    timed = with_time_buckets(scans.filter(F.col("scan_timestamp").isNotNull()),
+                              ["image_name", "image_tag"], bucket_hours, hot_rows)
     in_bucket = Window.partitionBy("image_name", "image_tag", "bucket").orderBy("scan_timestamp", "id")
     ties = Window.partitionBy("image_name", "image_tag", "bucket", "scan_timestamp").orderBy("id")
     prev = F.struct(F.col("scan_id").alias("scan_id"), F.col("scan_timestamp").alias("ts"))
@@ -200,7 +200,8 @@ def previous_scans(scans: DataFrame, bucket_hours: int = 1) -> DataFrame:
             .drop("prev_local", "first_of_bucket", "prev_bucket_last", "bucket", "previous"))
 
 
-def finding_changes(scans: DataFrame, findings: DataFrame, bucket_hours: int = 1) -> DataFrame:
+def finding_changes(scans: DataFrame, findings: DataFrame, bucket_hours: int = 1,
+                    hot_rows: int = HOT_BUCKET_ROWS) -> DataFrame:
     """Findings new since, or resolved since, the previous scan of the same image and tag.
 
     Scans whose header counts findings that were never stored are skipped, so
@@ -211,7 +212,7 @@ def finding_changes(scans: DataFrame, findings: DataFrame, bucket_hours: int = 1
     """
     pairs = findings.filter(F.col("scan_id").isNotNull()).select(
         "scan_id", "cve_id", "package_name").distinct()
-    links = (previous_scans(eligible_scans(scans, findings), bucket_hours)
+    links = (previous_scans(eligible_scans(scans, findings), bucket_hours, hot_rows)
              .filter(F.col("previous_scan_id").isNotNull() & F.col("scan_id").isNotNull())
              .select("scan_id", "previous_scan_id", "image_name", "image_tag"))
     lookups = links.select(
@@ -291,7 +292,8 @@ def eligible_scans(scans: DataFrame, findings: DataFrame) -> DataFrame:
             .drop("has_rows"))
 
 
-def remediation_times(scans: DataFrame, findings: DataFrame, bucket_hours: int = 1) -> DataFrame:
+def remediation_times(scans: DataFrame, findings: DataFrame, bucket_hours: int = 1,
+                      hot_rows: int = HOT_BUCKET_ROWS) -> DataFrame:
     """Per image, tag, advisory and package that is no longer open: how long it stayed open.
 
     ``resolved_at`` is the time of the first scan strictly after the last
@@ -308,7 +310,7 @@ def remediation_times(scans: DataFrame, findings: DataFrame, bucket_hours: int =
         F.max(F.struct("scan_timestamp", "id", "scan_id")).alias("last"),
         F.min(severity_rank_expr()).alias("worst_rank"))
     series = ["image_name", "image_tag"]
-    links = (previous_scans(elig, bucket_hours).filter(F.col("previous_ts").isNotNull())
+    links = (previous_scans(elig, bucket_hours, hot_rows).filter(F.col("previous_ts").isNotNull())
              .groupBy(*series, "previous_ts").agg(F.min("scan_timestamp").alias("resolved_at")))
     resolved = (spans.withColumn("previous_ts", F.col("last.scan_timestamp"))
                 .join(links, series + ["previous_ts"]))

@@ -48,6 +48,15 @@ def test_finding_changes_independent_of_bucket_size(spark, odd):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+@pytest.mark.parametrize("store_name", ["sf0.01", "odd"])
+def test_finding_changes_with_cut_busy_buckets_match_sql(spark, store_name):
+    from cvelens.sources.tables import ScanStore
+    store = os.path.join(data_root(), store_name)
+    s = ScanStore(spark, store)
+    changes = fl.finding_changes(s.scans, s.findings, bucket_hours=24, hot_rows=1)
+    assert_same_rows(changes, duck(store), fl.FINDING_CHANGES_SQL)
+
+
 def _brute_remediation(store):
     import collections
     con = duck(store)
