@@ -172,32 +172,35 @@ def previous_scans(scans: DataFrame, bucket_hours: int = 1, hot_rows: int = HOT_
     """Each timed scan with its predecessor in the same image and tag (no time limit).
 
     The predecessor has the newest time strictly before the scan's (ties:
-    larger id); ``previous_scan_id`` and ``previous_ts`` describe it.  It is
-    found in two levels: a window inside (image, tag, time bucket), and, for
-    the first scans of a bucket, the last scan of the nearest earlier bucket
-    from a per-bucket summary.  No task ever holds more than one bucket of one
-    series, and busy buckets are cut finer (``with_time_buckets``).
+    larger id); ``previous_scan_id`` and ``previous_ts`` describe it.  All
+    scans at one instant share it, so the search runs over instants: the
+    newest scan per (image, tag, time) is a map-side ``max`` (many scans at
+    one instant reduce in parallel), and each instant's predecessor is the
+    instant before it, found by a window inside (image, tag, time bucket) and,
+    for the first instant of a bucket, the last instant of the nearest earlier
+    bucket from a per-bucket summary.  No task holds more than one bucket of
+    one series, and busy buckets are cut finer (``with_time_buckets``).
     """
-    timed = with_time_buckets(scans.filter(F.col("scan_timestamp").isNotNull()),
-                              ["image_name", "image_tag"], bucket_hours, hot_rows)
-    in_bucket = Window.partitionBy("image_name", "image_tag", "bucket").orderBy("scan_timestamp", "id")
-    ties = Window.partitionBy("image_name", "image_tag", "bucket", "scan_timestamp").orderBy("id")
-    prev = F.struct(F.col("scan_id").alias("scan_id"), F.col("scan_timestamp").alias("ts"))
-    local = (timed.withColumn("prev_local", F.lag(prev).over(in_bucket))
-             .withColumn("first_of_bucket", F.lag("id").over(in_bucket).isNull())
-             .withColumn("prev_local", F.first("prev_local").over(ties))
-             .withColumn("first_of_bucket", F.first("first_of_bucket").over(ties)))
-    last = (timed.groupBy("image_name", "image_tag", "bucket")
-            .agg(F.max(F.struct("scan_timestamp", "id", "scan_id")).alias("last")))
-    carry = last.withColumn("prev_bucket_last", F.lag(F.struct(
-        F.col("last.scan_id").alias("scan_id"), F.col("last.scan_timestamp").alias("ts"))).over(
-        Window.partitionBy("image_name", "image_tag").orderBy("bucket"))).drop("last")
+    series = ["image_name", "image_tag"]
+    timed = scans.filter(F.col("scan_timestamp").isNotNull())
+    instants = with_time_buckets(
+        timed.groupBy(*series, "scan_timestamp").agg(F.max(F.struct("id", "scan_id")).alias("newest")),
+        series, bucket_hours, hot_rows)
+    in_bucket = Window.partitionBy(*series, "bucket").orderBy("scan_timestamp")
+    # Time first, so ``max`` over these structs picks the latest instant.
+    prev = F.struct(F.col("scan_timestamp").alias("ts"), F.col("newest.scan_id").alias("scan_id"))
+    local = (instants.withColumn("prev_local", F.lag(prev).over(in_bucket))
+             .withColumn("first_of_bucket", F.lag("scan_timestamp").over(in_bucket).isNull()))
+    last = instants.groupBy(*series, "bucket").agg(F.max(prev).alias("last"))
+    carry = last.withColumn("prev_bucket_last", F.lag("last").over(
+        Window.partitionBy(*series).orderBy("bucket"))).drop("last")
     chosen = F.when(F.col("first_of_bucket"), F.col("prev_bucket_last")).otherwise(F.col("prev_local"))
-    return (local.join(carry, ["image_name", "image_tag", "bucket"])
-            .withColumn("previous", chosen)
+    links = (local.join(carry, [*series, "bucket"])
+             .select(*series, "scan_timestamp", chosen.alias("previous")))
+    return (timed.join(links, [*series, "scan_timestamp"])
             .withColumn("previous_scan_id", F.col("previous.scan_id"))
             .withColumn("previous_ts", F.col("previous.ts"))
-            .drop("prev_local", "first_of_bucket", "prev_bucket_last", "bucket", "previous"))
+            .drop("previous"))
 
 
 def finding_changes(scans: DataFrame, findings: DataFrame, bucket_hours: int = 1,
