@@ -102,7 +102,9 @@ def scan_histories(scans: DataFrame, days: int = HISTORY_DAYS, size: int = HISTO
     ``history`` holds up to ``size`` scans with ``t - days < ts < t``, newest
     first (ties: larger id first), as structs (ts, id, scan_id, total,
     critical).  Scans at the same instant share one history, so they are never
-    each other's predecessor.  A NULL time gives an empty history.
+    each other's predecessor; it is computed once per instant from that
+    instant's ``size`` newest scans and joined back to all of them.  A NULL
+    time gives an empty history.
 
     The window runs per (image, tag, ``bucket_hours`` bucket).  A bucket only
     needs, as context, the ``size`` scans just before it: they are the rows
@@ -117,8 +119,14 @@ def scan_histories(scans: DataFrame, days: int = HISTORY_DAYS, size: int = HISTO
                         F.coalesce("total_vulnerabilities", F.lit(0)).alias("h_total"),
                         F.coalesce("critical_count", F.lit(0)).alias("h_critical"))
     series = ["image_name", "image_tag"]
-    timed = with_time_buckets(base.filter(F.col("scan_timestamp").isNotNull()), series, bucket_hours,
-                              hot_rows)
+    timed_all = base.filter(F.col("scan_timestamp").isNotNull())
+    # An instant adds at most ``size`` entries to any history: its newest scans.
+    # The limit is applied map-side before the shuffle (WindowGroupLimit), so
+    # many scans at one instant never meet in one task.
+    per_instant = Window.partitionBy(*series, "scan_timestamp").orderBy(F.desc("id"))
+    kept = (timed_all.withColumn("_k", F.row_number().over(per_instant))
+            .filter(F.col("_k") <= size).drop("_k"))
+    timed = with_time_buckets(kept, series, bucket_hours, hot_rows)
     newest = Window.partitionBy(*series, "bucket").orderBy(F.desc("scan_timestamp"), F.desc("id"))
     tails = timed.withColumn("_rn", F.row_number().over(newest)).filter(F.col("_rn") <= size)
     before = Window.partitionBy(*series).orderBy("scan_timestamp", "id").rowsBetween(-size, -1)
@@ -135,11 +143,14 @@ def scan_histories(scans: DataFrame, days: int = HISTORY_DAYS, size: int = HISTO
              .orderBy("scan_timestamp", "id").rowsBetween(-size, -1))
     ties = Window.partitionBy(*series, "bucket", "scan_timestamp").orderBy("id")
     cutoff = F.col("scan_timestamp") - F.expr(f"INTERVAL {int(days)} DAYS")
-    hist = (rows.withColumn("raw", F.collect_list(_history_struct()).over(frame))
-            .withColumn("raw", F.first("raw").over(ties))
-            .filter("owner")
-            .withColumn("history", F.reverse(F.filter("raw", lambda e: e["ts"] > cutoff)))
-            .drop("raw", "owner", "bucket"))
+    # The first kept scan of an instant sees exactly the rows before the
+    # instant; its list is the history of every scan at that instant.
+    instant_hist = (rows.withColumn("raw", F.collect_list(_history_struct()).over(frame))
+                    .withColumn("_first", F.row_number().over(ties) == 1)
+                    .filter(F.col("owner") & F.col("_first"))
+                    .select(*series, "scan_timestamp",
+                            F.reverse(F.filter("raw", lambda e: e["ts"] > cutoff)).alias("history")))
+    hist = timed_all.join(instant_hist, [*series, "scan_timestamp"])
     empty = F.array().cast(hist.schema["history"].dataType)
     untimed = base.filter(F.col("scan_timestamp").isNull()).withColumn("history", empty)
     return hist.unionByName(untimed)
