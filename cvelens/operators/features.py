@@ -126,7 +126,7 @@ def scan_histories(scans: DataFrame, days: int = HISTORY_DAYS, size: int = HISTO
     per_instant = Window.partitionBy(*series, "scan_timestamp").orderBy(F.desc("id"))
     kept = (timed_all.withColumn("_k", F.row_number().over(per_instant))
             .filter(F.col("_k") <= size).drop("_k"))
-    timed = with_time_buckets(kept, series, bucket_hours, hot_rows)
+    timed = with_time_buckets(kept, series, bucket_hours, hot_rows, counted=scans)
     newest = Window.partitionBy(*series, "bucket").orderBy(F.desc("scan_timestamp"), F.desc("id"))
     tails = timed.withColumn("_rn", F.row_number().over(newest)).filter(F.col("_rn") <= size)
     before = Window.partitionBy(*series).orderBy("scan_timestamp", "id").rowsBetween(-size, -1)

@@ -185,7 +185,7 @@ def previous_scans(scans: DataFrame, bucket_hours: int = 1, hot_rows: int = HOT_
     timed = scans.filter(F.col("scan_timestamp").isNotNull())
     instants = with_time_buckets(
         timed.groupBy(*series, "scan_timestamp").agg(F.max(F.struct("id", "scan_id")).alias("newest")),
-        series, bucket_hours, hot_rows)
+        series, bucket_hours, hot_rows, counted=scans)
     in_bucket = Window.partitionBy(*series, "bucket").orderBy("scan_timestamp")
     # Time first, so ``max`` over these structs picks the latest instant.
     prev = F.struct(F.col("scan_timestamp").alias("ts"), F.col("newest.scan_id").alias("scan_id"))
