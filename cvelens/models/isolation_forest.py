@@ -2,7 +2,8 @@
 
 Fitting.  Each tree sees ``psi = min(max_samples, n)`` rows.  Rows are ranked
 by a seeded hash of their key; the ``n_trees * psi`` lowest form a bounded
-pool (a global top-k, never more rows than the forest can use), and tree ``t``
+pool (never more rows than the forest can use, found without funnelling
+every partition's candidates into one task), and tree ``t``
 takes the ``psi`` pool rows with the lowest hash of (key, t).  Trees are grown
 with NumPy inside ``applyInPandas``, a fixed number of trees per group, so the
 work spreads over executors and the forest does not depend on partitioning.
@@ -175,6 +176,30 @@ def score_batch(packed: dict, X: np.ndarray) -> np.ndarray:
     return -np.power(2.0, -depth / packed["norm"])
 
 
+# Rows kept below the hash bound, relative to the rows wanted; the surplus
+# makes a second, wider pass practically never needed.
+HASH_BOUND_SURPLUS = 1.5
+
+
+def lowest_hashes(df: DataFrame, hash_col: str, tie_col: str, k: int, n: int) -> DataFrame:
+    """The ``k`` rows with the lowest (hash, tie) values of ``n`` rows.
+
+    A global ``orderBy().limit(k)`` would send every partition's ``k`` best
+    rows to one merging task.  The hashes are uniform over the 64-bit range,
+    so rows below a bound covering about ``HASH_BOUND_SURPLUS * k / n`` of it
+    are kept first (doubled until at least ``k`` rows pass); only those meet
+    in the final sort, and the result is the same ``k`` rows.
+    """
+    share = HASH_BOUND_SURPLUS * k / max(n, 1)
+    while share < 1.0:
+        bound = min(-(1 << 63) + int(share * float(1 << 64)), (1 << 63) - 1)
+        below = df.filter(F.col(hash_col) < F.lit(bound))
+        if below.count() >= min(k, n):
+            return below.orderBy(hash_col, tie_col).limit(k)
+        share *= 2
+    return df.orderBy(hash_col, tie_col).limit(k)
+
+
 def fit_isolation_forest(spark: SparkSession, df: DataFrame, features: list[str], key: str = "scan_id",
                          n_trees: int = 200, max_samples: int = 256, seed: int = 42,
                          tree_groups: int = 8) -> IsolationForestModel:
@@ -188,7 +213,7 @@ def fit_isolation_forest(spark: SparkSession, df: DataFrame, features: list[str]
     keyed = df.select(F.xxhash64(F.lit(seed), F.col(key)).alias("hash_key"),
                       F.col(key).cast("string").alias("key_id"),
                       *[F.col(c).cast("double").alias(c) for c in features])
-    pool = keyed.orderBy("hash_key", "key_id").limit(pool_size)
+    pool = lowest_hashes(keyed, "hash_key", "key_id", pool_size, n)
     groups = min(tree_groups, n_trees)
     fanned = pool.withColumn("tree_group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
     nodes = (fanned.groupBy("tree_group")
