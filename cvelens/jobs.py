@@ -409,13 +409,13 @@ def fit_anomaly_detector(spark: SparkSession, store: str, model_dir: str | None
     """Fit scaler and forest on every scan; save them; report scaling and importance."""
     detector = tr.fit_anomaly_detector(spark, _training_rows(spark, store))
     model_dir = model_dir or new_work_dir(spark, "anomaly-model")
-    spark.createDataFrame(detector.scaler.to_pandas()).write.mode("errorifexists").parquet(f"{model_dir}/scaler")
-    spark.createDataFrame(detector.forest.nodes).write.mode("errorifexists").parquet(f"{model_dir}/forest")
+    spark.createDataFrame(detector.scaler.to_pandas()).write.parquet(f"{model_dir}/scaler")
+    spark.createDataFrame(detector.forest.nodes).write.parquet(f"{model_dir}/forest")
     spark.createDataFrame(
         [(detector.training_rows, len(detector.scaler.features), detector.flagged,
           detector.flagged / max(detector.training_rows, 1), detector.threshold, detector.forest.psi)],
         "training_rows LONG, features INT, flagged LONG, flagged_share DOUBLE, threshold DOUBLE, psi INT",
-    ).write.mode("errorifexists").parquet(f"{model_dir}/summary")
+    ).write.parquet(f"{model_dir}/summary")
     return tr.anomaly_fit_report(spark, detector)
 
 
@@ -466,7 +466,8 @@ def predict_scans(spark: SparkSession, store: str, out: str | None = None, now=N
         "scan_id", "model_version", "is_anomaly", "anomaly_score", "risk_score", "risk_category",
         "confidence_score", "top_contributing_features", "recommendations"))
     out = out or new_work_dir(spark, "predictions")
-    scoring.append_predictions(spark, pred, [store, out], out, as_utc(now) if now else dt.datetime.now(dt.timezone.utc))
+    when = as_utc(now) if now else dt.datetime.now(dt.timezone.utc)
+    scoring.append_predictions(spark, pred, [store, out], out, when)
     return pred
 
 
