@@ -21,6 +21,7 @@ from cvelens.operators import reporting as ro
 from cvelens.operators import rules as ru
 from cvelens.operators import statistics as st
 from cvelens.models import risk, split
+from cvelens.models.registry import latest_version, load_model_set
 from cvelens.models import training as tr
 from cvelens.plans import documents, maintenance, scoring
 from cvelens.plans import statistics_store as stats_store
@@ -453,15 +454,22 @@ def cross_validate_risk_model(spark: SparkSession, store: str, folds: int = 5) -
     return spark.createDataFrame([(folds, mean, std)], "folds INT, mean_accuracy DOUBLE, std_accuracy DOUBLE")
 
 
-def predict_scans(spark: SparkSession, store: str, out: str | None = None, now=None) -> DataFrame:
+def predict_scans(spark: SparkSession, store: str, out: str | None = None, now=None,
+                  model_root: str | None = None) -> DataFrame:
     """Full prediction row for every stored scan, also appended to ``out``'s ml_predictions.
 
-    Stored rows get an id per scan and model version; ids already in ``store``
-    or ``out`` are skipped, so rerunning with the same models adds nothing.
+    The models are the latest set published under ``model_root`` when there
+    is one (as saved by ``train_security_models``), otherwise both are fitted
+    on the stored scans.  Stored rows get an id per scan and model version;
+    ids already in ``store`` or ``out`` are skipped, so rerunning with the
+    same models adds nothing.
     """
     rows = _training_rows(spark, store)
-    detector = tr.fit_anomaly_detector(spark, rows)
-    model = tr.fit_risk_model(materialize(spark, tr.split_rows(rows)))
+    if model_root is not None and latest_version(spark, model_root) is not None:
+        detector, model, _ = load_model_set(spark, model_root)
+    else:
+        detector = tr.fit_anomaly_detector(spark, rows)
+        model = tr.fit_risk_model(materialize(spark, tr.split_rows(rows)))
     pred = materialize(spark, tr.predict(spark, detector, model, rows).select(
         "scan_id", "model_version", "is_anomaly", "anomaly_score", "risk_score", "risk_category",
         "confidence_score", "top_contributing_features", "recommendations"))

@@ -72,3 +72,11 @@ def test_generate_alerts_stores_one_set_per_scan_and_version(spark, odd, scratch
         assert alert.recommended_actions == newest[(scan, version)][1].recommendations
     jobs.generate_alerts(spark, odd, scratch_dir).count()
     assert _read(spark, scratch_dir, "security_alerts").count() == len(expected)
+
+
+def test_predict_scans_with_saved_models_equals_fitting(spark, tiny, scratch_dir):
+    jobs.train_security_models(spark, tiny, f"{scratch_dir}/train").count()
+    saved = jobs.predict_scans(spark, tiny, f"{scratch_dir}/a", model_root=f"{scratch_dir}/train/models")
+    fitted = jobs.predict_scans(spark, tiny, f"{scratch_dir}/b")
+    assert saved.count() == fitted.count() > 0
+    assert saved.exceptAll(fitted).count() == 0 and fitted.exceptAll(saved).count() == 0
