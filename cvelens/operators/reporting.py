@@ -143,15 +143,36 @@ RECENT_SCANS_SQL = _recent_scans_sql(10)
 
 
 def recent_predictions(predictions: DataFrame, scans: DataFrame, limit: int | None = 10) -> DataFrame:
-    """The newest predictions of known scans with image name and finding total."""
+    """The newest predictions of known scans with image name and finding total.
+
+    With a limit, only the newest predictions meet the headers.  A prediction
+    matches at most one header, so when the newest ``k`` predictions yield
+    ``limit`` matches, those are the answer; ``k`` starts at ``limit`` and
+    grows fourfold while predictions of unknown scans leave it short.
+    """
     heads = scans.filter(F.col("scan_id").isNotNull()).select(
         "scan_id", "image_name", "total_vulnerabilities")
-    joined = (predictions.join(heads, "scan_id")
-              .select(F.col("id").alias("prediction_id"), "image_name", "total_vulnerabilities",
-                      "risk_score", "risk_category", "is_anomaly", "confidence_score",
-                      "prediction_timestamp")
-              .orderBy(F.desc_nulls_first("prediction_timestamp"), F.desc("prediction_id")))
-    return joined if limit is None else joined.limit(limit)
+
+    def with_heads(preds: DataFrame) -> DataFrame:
+        return (preds.join(heads, "scan_id")
+                .select(F.col("id").alias("prediction_id"), "image_name", "total_vulnerabilities",
+                        "risk_score", "risk_category", "is_anomaly", "confidence_score",
+                        "prediction_timestamp")
+                .orderBy(F.desc_nulls_first("prediction_timestamp"), F.desc("prediction_id")))
+
+    if limit is None:
+        return with_heads(predictions)
+    newest = [F.desc_nulls_first("prediction_timestamp"), F.desc("id")]
+    k, total = limit, None
+    while True:
+        joined = with_heads(_maybe_broadcast(predictions.orderBy(*newest).limit(k), k))
+        if joined.count() >= limit:
+            break
+        total = predictions.count() if total is None else total
+        if k >= total:
+            break
+        k *= 4
+    return joined.limit(limit)
 
 
 RECENT_PREDICTIONS_SQL = """

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from cvelens import jobs
 from cvelens.operators import findings as fo
@@ -49,3 +50,20 @@ def test_matches_sql(spark, name, job, sql, store_name):
     import os
     store = os.path.join(data_root(), store_name)
     assert_same_rows(job(spark, store), duck(store), sql)
+
+
+def test_recent_predictions_skip_predictions_of_unknown_scans(spark):
+    import datetime as dt
+    t0 = dt.datetime(2025, 6, 1)
+    scans = spark.createDataFrame(
+        [(f"s{i}", f"img{i}", i) for i in range(3)],
+        "scan_id STRING, image_name STRING, total_vulnerabilities INT")
+    # Eight newest predictions point at scans that were never stored.
+    rows = [(100 + i, f"gone{i}", t0 + dt.timedelta(hours=10 + i)) for i in range(8)]
+    rows += [(i, f"s{i}", t0 + dt.timedelta(hours=i)) for i in range(3)]
+    preds = spark.createDataFrame(rows, "id BIGINT, scan_id STRING, prediction_timestamp TIMESTAMP").select(
+        "*", F.lit(50.0).cast("decimal(5,2)").alias("risk_score"), F.lit("medium").alias("risk_category"),
+        F.lit(False).alias("is_anomaly"), F.lit(0.5).cast("decimal(5,4)").alias("confidence_score"))
+    got = [r.prediction_id for r in ro.recent_predictions(preds, scans, 2).collect()]
+    assert got == [2, 1]
+    assert [r.prediction_id for r in ro.recent_predictions(preds, scans, 5).collect()] == [2, 1, 0]
