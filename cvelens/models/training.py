@@ -82,10 +82,9 @@ def fit_anomaly_detector(spark: SparkSession, rows: DataFrame, n_trees: int = 20
         approx_accuracy = 1_000_000
     q = (F.percentile_approx("raw_score", contamination, approx_accuracy) if approx_accuracy
          else F.percentile("raw_score", contamination))
-    stats = raw.agg(q.alias("t"), F.count(F.lit(1)).alias("n")).first()
-    detector.threshold = float(stats["t"])
+    detector.threshold = float(raw.agg(q.alias("t")).first()["t"])
     forest.threshold = detector.threshold
-    detector.training_rows = int(stats["n"])
+    detector.training_rows = n
     detector.flagged = raw.filter(F.col("raw_score") < F.lit(detector.threshold)).count()
     raw.unpersist()
     detector.importances = variance_importance(scaled, ANOMALY_INPUTS)
