@@ -175,12 +175,14 @@ def repeated_ranges(spark: SparkSession, documents: DataFrame, window: int = WIN
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("text_hash"), "text")
     known = texts.filter("doc_id is not null and text is not null")
     spans = stored(spark, known.mapInArrow(_find_spans(window, limits), _SPANS), "spans")
-    shared = (spans.groupBy("symbol")
-              .agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.min("h1").alias("c"), F.max("h1").alias("d"))
-              .filter("a < b").select("symbol", (F.col("c") != F.col("d")).alias("mixed")))
+    # Grouped minima are stored before the join: read back, they let it split the rows of a very common symbol.
+    shared = stored(spark, spans.groupBy("symbol")
+                    .agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"),
+                         F.min("h1").alias("c"), F.max("h1").alias("d"))
+                    .filter("a < b").select("symbol", (F.col("c") != F.col("d")).alias("mixed")), "shared-symbols")
     candidates = stored(spark, spans.join(shared, "symbol"), "shared-spans")
-    owners = (candidates.groupBy("h1", "h2", "windows")
-              .agg(F.min("doc_id").alias("owner_id"), F.max("mixed").alias("compare")))
+    owners = stored(spark, candidates.groupBy("h1", "h2", "windows")
+                    .agg(F.min("doc_id").alias("owner_id"), F.max("mixed").alias("compare")), "span-owners")
     owned = candidates.join(owners, ["h1", "h2", "windows"])
     copies = (owned.filter("doc_id > owner_id")
               .select("doc_id", "text_hash", "first", (F.col("windows") + F.lit(window - 1)).alias("size")))
@@ -190,8 +192,9 @@ def repeated_ranges(spark: SparkSession, documents: DataFrame, window: int = WIN
     windows = stored(spark, known.join(borders.hint("shuffle_hash"), ["doc_id", "text_hash"])
                      .select("doc_id", "text_hash", "text", "spans")
                      .mapInArrow(_expand_windows(window), _WINDOWS), "windows")
-    earliest = windows.groupBy("h1", "h2").agg(F.min("doc_id").alias("owner_id"), F.max("doc_id").alias("last_id"))
-    again = (windows.join(earliest.filter("owner_id < last_id"), ["h1", "h2"]).filter("doc_id > owner_id")
+    earliest = stored(spark, windows.groupBy("h1", "h2").agg(F.min("doc_id").alias("owner_id"), F.max("doc_id").alias("b"))
+                      .filter("owner_id < b").drop("b"), "window-owners")
+    again = (windows.join(earliest, ["h1", "h2"]).filter("doc_id > owner_id")
              .select("doc_id", "text_hash", "first", F.lit(window).alias("size")))
     return copies.unionByName(again)
 
