@@ -132,9 +132,16 @@ def round_half_up(c, scale: int, precision: int = 10) -> Column:
     return F.round(col_of(c), scale).cast(f"decimal({precision},{scale})")
 
 
-def exact_mean(c) -> Column:
-    """Mean of an integer or decimal column computed in decimal arithmetic."""
-    return F.avg(col_of(c).cast("decimal(38,6)"))
+def mean_in_cents(c) -> Column:
+    """Mean of non-negative numbers with at most two decimals, rounded once, half up, to DECIMAL(10,2).
+
+    The quotient of the exact sum and the count is taken in whole numbers, since
+    Spark rounds a decimal average by itself before ``round`` sees it.
+    """
+    cents = (F.sum(col_of(c).cast("decimal(20,2)")) * 100).cast("bigint")
+    twice = F.nullif(2 * F.count(col_of(c)), F.lit(0).cast("bigint"))
+    raised = 2 * cents + F.count(col_of(c))
+    return (((raised - F.pmod(raised, twice)) / twice).cast("decimal(20,0)") / 100).cast("decimal(10,2)")
 
 
 def uuid_from(*cols) -> Column:

@@ -239,12 +239,7 @@ def split_image_refs(spark: SparkSession, store: str) -> DataFrame:
 
 def read_table(spark: SparkSession, store: str, name: str = "scan_results", where: str | None = None,
                args: dict | None = None, columns: list[str] | None = None) -> DataFrame:
-    """Read a stored table with a caller's filter and bound parameters.
-
-    The default shows completed scans, as the scan list screen reads them.
-    """
-    if where is None and name == "scan_results":
-        where, args = "scan_status = :status", {"status": "completed"}
+    """Read a stored table with a caller's filter and bound parameters; every row without a filter."""
     return read_filtered(spark, store, name, where, args, columns)
 
 

@@ -208,7 +208,8 @@ def finding_changes(scans: DataFrame, findings: DataFrame, bucket_hours: int = 1
     """Findings new since, or resolved since, the previous scan of the same image and tag.
 
     Scans whose header counts findings that were never stored are skipped, so
-    a lost upload is not read as "everything fixed".  Each (scan, previous)
+    a lost upload is not read as "everything fixed".  A clean previous scan
+    counts even if it has no scan_id; all findings are then new.  Each (scan, previous)
     link is fanned out into two lookup rows - the scan's own id tagged "now"
     and the previous scan's id tagged "before" - so one join with the distinct
     (scan, advisory, package) pairs and one aggregate compare both sets.
@@ -216,7 +217,7 @@ def finding_changes(scans: DataFrame, findings: DataFrame, bucket_hours: int = 1
     pairs = findings.filter(F.col("scan_id").isNotNull()).select(
         "scan_id", "cve_id", "package_name").distinct()
     links = (previous_scans(eligible_scans(scans, findings), bucket_hours, hot_rows)
-             .filter(F.col("previous_scan_id").isNotNull() & F.col("scan_id").isNotNull())
+             .filter(F.col("previous_ts").isNotNull() & F.col("scan_id").isNotNull())
              .select("scan_id", "previous_scan_id", "image_name", "image_tag"))
     lookups = links.select(
         "scan_id", "previous_scan_id", "image_name", "image_tag",
@@ -235,15 +236,16 @@ WITH stored AS (SELECT DISTINCT scan_id FROM vulnerabilities),
 e AS (SELECT s.* FROM scan_results s LEFT JOIN stored d ON s.scan_id = d.scan_id
       WHERE s.scan_timestamp IS NOT NULL
         AND NOT (COALESCE(s.total_vulnerabilities, 0) > 0 AND d.scan_id IS NULL)),
-l AS (SELECT e.scan_id, e.image_name, e.image_tag,
-             (SELECT p.scan_id FROM e p WHERE p.image_name = e.image_name AND p.image_tag = e.image_tag
-                AND p.scan_timestamp < e.scan_timestamp
-              ORDER BY p.scan_timestamp DESC, p.id DESC LIMIT 1) AS previous_scan_id
+linked AS (SELECT e.scan_id, e.image_name, e.image_tag,
+             (SELECT {'id': p.id, 'scan_id': p.scan_id} FROM e p
+              WHERE p.image_name = e.image_name AND p.image_tag = e.image_tag AND p.scan_timestamp < e.scan_timestamp
+              ORDER BY p.scan_timestamp DESC, p.id DESC LIMIT 1) AS previous
       FROM e),
+l AS (SELECT *, struct_extract(previous, 'scan_id') AS previous_scan_id FROM linked),
 pr AS (SELECT DISTINCT scan_id, cve_id, package_name FROM vulnerabilities)
 SELECT l.scan_id, l.previous_scan_id, l.image_name, l.image_tag, n.cve_id, n.package_name, 'new' AS change
 FROM l JOIN pr n ON n.scan_id = l.scan_id
-WHERE l.previous_scan_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM pr o WHERE o.scan_id = l.previous_scan_id
+WHERE l.previous IS NOT NULL AND NOT EXISTS (SELECT 1 FROM pr o WHERE o.scan_id = l.previous_scan_id
   AND o.cve_id = n.cve_id AND o.package_name = n.package_name)
 UNION ALL
 SELECT l.scan_id, l.previous_scan_id, l.image_name, l.image_tag, o.cve_id, o.package_name, 'resolved'

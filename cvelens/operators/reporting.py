@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, functions as F
 
 from cvelens.functions.columns import (
-    midnight_minus_days, round_half_up, split_image_ref, utc_date,
+    mean_in_cents, midnight_minus_days, round_half_up, split_image_ref, utc_date,
 )
 from cvelens.session import as_utc
 
@@ -292,7 +292,7 @@ def executive_summary(scans: DataFrame, predictions: DataFrame, as_of=None, days
                  F.count(F.lit(1)).alias("total_scans"),
                  F.sum("total_vulnerabilities").cast("bigint").alias("total_vulnerabilities"),
                  F.sum("critical_count").cast("bigint").alias("critical_vulnerabilities"),
-                 round_half_up(F.avg("risk_score"), 2).alias("avg_risk_score")))
+                 mean_in_cents("risk_score").alias("avg_risk_score")))
 
 
 EXECUTIVE_SUMMARY_SQL = """
@@ -437,8 +437,7 @@ def scan_statistics(scans: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total_scans"),
         F.count_distinct("image_name").alias("unique_images"),
         F.sum("total_vulnerabilities").cast("bigint").alias("total_vulns"),
-        round_half_up(F.avg(F.col("total_vulnerabilities").cast("decimal(20,0)")), 2)
-        .alias("avg_vulns_per_scan"),
+        mean_in_cents("total_vulnerabilities").alias("avg_vulns_per_scan"),
         F.sum("critical_count").cast("bigint").alias("total_critical"),
         F.sum("high_count").cast("bigint").alias("total_high"))
 
@@ -459,7 +458,7 @@ def prediction_statistics(predictions: DataFrame) -> DataFrame:
     return predictions.agg(
         F.count(F.lit(1)).alias("total_predictions"),
         F.sum(F.when(F.col("is_anomaly"), 1).otherwise(0)).cast("bigint").alias("anomalies_detected"),
-        round_half_up(F.avg("risk_score"), 2).alias("avg_risk_score"),
+        mean_in_cents("risk_score").alias("avg_risk_score"),
         F.count_if(F.col("risk_score") >= 80).cast("bigint").alias("critical_risk_scans"))
 
 
