@@ -254,12 +254,12 @@ def flatten_report_findings(spark: SparkSession, store: str) -> DataFrame:
 def rejected_reports(spark: SparkSession, store: str, out: str | None = None) -> DataFrame:
     """The quarantine list: delivered reports or manifest rows that cannot be ingested, with the reason.
 
-    With ``out``, each rejected report's text and reason are also kept once
-    in ``out``'s quarantine table.
+    Each rejected report's text and reason are also kept once in the
+    quarantine table of ``out`` (by default a fresh folder).
     """
     s = _store(spark, store)
-    if out is not None:
-        scoring.append_quarantine(spark, rp.rejected_reports(s.manifest, s.reports, keep_text=True), out)
+    out = out or new_work_dir(spark, "quarantine")
+    scoring.append_quarantine(spark, rp.rejected_reports(s.manifest, s.reports, keep_text=True), out)
     return rp.rejected_reports(s.manifest, s.reports)
 
 
@@ -368,13 +368,13 @@ def scan_recommendations(spark: SparkSession, store: str) -> DataFrame:
 def generate_alerts(spark: SparkSession, store: str, out: str | None = None) -> DataFrame:
     """Per stored prediction, the alerts its three rules fire.
 
-    With ``out``, the alerts are also appended to ``out``'s security_alerts
-    with ids from scan, model version and type and the recommendations as
-    actions; a rerun adds nothing.
+    The alerts are also appended to the security_alerts of ``out`` (by default
+    a fresh folder) with ids from scan, model version and type and the
+    recommendations as actions; a rerun adds nothing.
     """
     s = _store(spark, store)
-    if out is not None:
-        scoring.store_alerts(spark, s.predictions, s.scans, s.findings, [store, out], out)
+    out = out or new_work_dir(spark, "alerts")
+    scoring.store_alerts(spark, s.predictions, s.scans, s.findings, [store, out], out)
     return ru.generate_alerts(s.predictions, s.scans, s.findings)
 
 
