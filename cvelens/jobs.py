@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cvelens.operators import features as fe
 from cvelens.operators import findings as fo
@@ -20,6 +20,7 @@ from cvelens.operators import quality as qu
 from cvelens.operators import reporting as ro
 from cvelens.operators import rules as ru
 from cvelens.operators import statistics as st
+from cvelens.operators import upkeep as up
 from cvelens.models import risk, split
 from cvelens.models.registry import latest_version, load_model_set
 from cvelens.models import training as tr
@@ -29,7 +30,7 @@ from cvelens.plans import training as pt
 from cvelens.streaming import scoring as streaming
 from cvelens.session import as_utc, materialize, new_work_dir
 from cvelens.sources import reports as rp
-from cvelens.sources.tables import ScanStore, read_filtered, read_table_or_empty
+from cvelens.sources.tables import ScanStore, read_filtered, read_table_or_empty, table_path
 
 
 def _store(spark: SparkSession, store: str) -> ScanStore:
@@ -80,6 +81,22 @@ def findings_by_cvss(spark: SparkSession, store: str) -> DataFrame:
     return fo.findings_by_cvss(_store(spark, store).findings)
 
 
+def scan_findings(spark: SparkSession, store: str, scan_ids: list[str] | None = None) -> DataFrame:
+    """Findings of the chosen scans, most severe first; by default of the newest scan."""
+    s = _store(spark, store)
+    if scan_ids is None:
+        scan_ids = [r.scan_id for r in ro.newest_scans(s.scans, 1).collect()]
+    return fo.scan_findings(s.findings, scan_ids)
+
+
+def refresh_epss_scores(spark: SparkSession, store: str, out: str | None = None) -> DataFrame:
+    """Write the findings with up-to-date exploit probabilities to ``out``; returns the new values."""
+    s = _store(spark, store)
+    out = out or new_work_dir(spark, "epss")
+    up.refresh_epss_scores(s.findings, s.scans).write.parquet(table_path(out, "vulnerabilities"))
+    return _store(spark, out).findings.select("id", "cve_id", "epss_score", "epss_percentile", "epss_updated_at")
+
+
 # Scans, predictions and alerts ----------------------------------------------
 
 def current_predictions(spark: SparkSession, store: str) -> DataFrame:
@@ -243,6 +260,12 @@ def read_table(spark: SparkSession, store: str, name: str = "scan_results", wher
     return read_filtered(spark, store, name, where, args, columns)
 
 
+def scan_request_status(spark: SparkSession, store: str) -> DataFrame:
+    """For every requested image, the first scan that answered and how long it took."""
+    s = _store(spark, store)
+    return up.scan_request_status(s.requests, s.scans)
+
+
 # Ingestion ------------------------------------------------------------------
 
 def flatten_report_findings(spark: SparkSession, store: str) -> DataFrame:
@@ -251,6 +274,18 @@ def flatten_report_findings(spark: SparkSession, store: str) -> DataFrame:
     return rp.flatten_report_findings(s.manifest, s.reports)
 
 
+def ingest_scan_reports(spark: SparkSession, store: str, out: str | None = None,
+                        report_files: str | None = None) -> DataFrame:
+    """Store delivered reports as scan headers with their findings; returns the headers.
+
+    ``report_files`` names a folder of JSON report files to read instead of the
+    scan_reports table; a file belongs to the manifest row of the same file name.
+    """
+    s = _store(spark, store)
+    reports = s.reports if report_files is None else rp.match_files(rp.read_report_files(spark, report_files), s.manifest)
+    return scoring.ingest_scan_reports(spark, s.manifest, reports, out or new_work_dir(spark, "ingested"))
+
+
 def rejected_reports(spark: SparkSession, store: str, out: str | None = None) -> DataFrame:
     """The quarantine list: delivered reports or manifest rows that cannot be ingested, with the reason.
 
@@ -301,6 +336,12 @@ def approx_feature_quantiles(spark: SparkSession, store: str) -> DataFrame:
     return fe.approx_feature_quantiles(s.scans, s.findings)
 
 
+def feature_drift(spark: SparkSession, store: str, as_of=None, days: int = 30) -> DataFrame:
+    """Per feature, how far recent scans have moved from the earlier ones: is it time to retrain?"""
+    s = _store(spark, store)
+    return up.feature_drift(s.scans, s.findings, as_of, days)
+
+
 # Fleet posture and statistics -------------------------------------------------
 
 def fleet_cve_exposure(spark: SparkSession, store: str) -> DataFrame:
@@ -444,7 +485,7 @@ def risk_feature_importance(spark: SparkSession, store: str) -> DataFrame:
 
 def cross_validate_risk_model(spark: SparkSession, store: str, folds: int = 5) -> DataFrame:
     """Five-fold cross-validated accuracy (mean and std) of the risk classifier."""
-    _, parts, _ = _risk(spark, store)
+    parts = materialize(spark, tr.split_rows(_training_rows(spark, store)))
     mean, std, _ = risk.cross_validate(parts.filter("part = 'train'"), None, folds)
     return spark.createDataFrame([(folds, mean, std)], "folds INT, mean_accuracy DOUBLE, std_accuracy DOUBLE")
 
@@ -474,6 +515,23 @@ def predict_scans(spark: SparkSession, store: str, out: str | None = None, now=N
     return pred
 
 
+def score_with_saved_models(spark: SparkSession, store: str, model_root: str | None = None,
+                            cutoff=dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc), out: str | None = None) -> DataFrame:
+    """Score the scans since ``cutoff`` with saved models, next to the label the risk model learns.
+
+    Without ``model_root``, a set is trained on the scans before ``cutoff`` and saved under ``out``/models.
+    """
+    s, since = _store(spark, store), F.lit(as_utc(cutoff)).cast("timestamp")
+    if model_root is None:
+        out = out or new_work_dir(spark, "training")
+        model_root = f"{out}/models"
+        pt.train_security_models(spark, s.scans.filter(F.col("scan_timestamp") < since), s.findings, out, model_root)
+    detector, model, _ = load_model_set(spark, model_root)
+    rows = tr.training_rows(s.scans, s.findings).filter(F.col("scan_timestamp") >= since)
+    return tr.predict(spark, detector, model, rows, extra=("risk_label",)).select(
+        "scan_id", "is_anomaly", "anomaly_score", "risk_score", "risk_category", "confidence_score", "risk_label")
+
+
 def train_security_models(spark: SparkSession, store: str, out: str | None = None) -> DataFrame:
     """Train, evaluate and save both models; metrics rows go to ``out``'s model_metrics."""
     s = _store(spark, store)
@@ -484,10 +542,14 @@ def train_security_models(spark: SparkSession, store: str, out: str | None = Non
 
 # Pipelines, storage and exports ------------------------------------------------
 
-def score_new_scans(spark: SparkSession, store: str, out: str | None = None) -> DataFrame:
-    """Batch scoring run over the delivered reports; new rows are appended to ``out``."""
+def score_new_scans(spark: SparkSession, store: str, out: str | None = None,
+                    model_root: str | None = None) -> DataFrame:
+    """Batch scoring run over the delivered reports; new rows are appended to ``out``.
+
+    Uses the latest model set under ``model_root`` (default ``out``/models), trained first if there is none.
+    """
     out = out or new_work_dir(spark, "scoring")
-    return scoring.score_new_scans(spark, store, out)
+    return scoring.score_new_scans(spark, store, out, model_root)
 
 
 def stream_scan_scoring(spark: SparkSession, store: str, out: str | None = None) -> DataFrame:

@@ -1,12 +1,10 @@
 """Isolation forest (Liu, Ting and Zhou, ICDM 2008) on Spark.
 
-Fitting.  Each tree sees ``psi = min(max_samples, n)`` rows.  Rows are ranked
-by a seeded hash of their key; the ``n_trees * psi`` lowest form a bounded
-pool (never more rows than the forest can use, found without funnelling
-every partition's candidates into one task), and tree ``t``
-takes the ``psi`` pool rows with the lowest hash of (key, t).  Trees are grown
-with NumPy inside ``applyInPandas``, a fixed number of trees per group, so the
-work spreads over executors and the forest does not depend on partitioning.
+Fitting.  Each tree sees ``psi = min(max_samples, n)`` rows: those with the
+lowest seeded hash of (key, tree), so every row can enter every tree and the
+forest does not depend on partitioning.  Only rows below a hash bound that holds
+a few more than ``psi`` rows are shuffled, one group per tree, and the trees are
+grown with NumPy inside ``applyInPandas``.
 A tree splits a uniformly chosen non-constant input at a uniform point until
 depth ``ceil(log2(psi))``.
 
@@ -25,7 +23,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from cvelens.session import ship_package_code
+from cvelens.session import materialize, ship_package_code
 
 EULER_GAMMA = 0.5772156649
 
@@ -43,28 +41,6 @@ def average_path_length(n) -> np.ndarray:
     return out
 
 
-_M1 = np.uint64(0xBF58476D1CE4E5B9)
-_M2 = np.uint64(0x94D049BB133111EB)
-_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-
-
-def _mix64(x: np.ndarray) -> np.ndarray:
-    """splitmix64 finaliser: a fast, well-spread 64-bit hash."""
-    with np.errstate(over="ignore"):
-        x = (x ^ (x >> np.uint64(30))) * _M1
-        x = (x ^ (x >> np.uint64(27))) * _M2
-        return x ^ (x >> np.uint64(31))
-
-
-def tree_sample(keys: np.ndarray, ids: np.ndarray, tree: int, seed: int, psi: int) -> np.ndarray:
-    """Indices of the ``psi`` rows with the lowest hash of (key, tree), ties by id."""
-    with np.errstate(over="ignore"):
-        salt = _mix64(np.array([np.uint64(tree + 1) * _GOLDEN ^ np.uint64(seed)], dtype=np.uint64))[0]
-    h = _mix64(keys.astype(np.uint64) ^ salt)
-    order = np.lexsort((ids, h))
-    return order[:psi]
-
-
 def grow_tree(X: np.ndarray, rng: np.random.Generator, max_depth: int) -> dict[str, list]:
     """One isolation tree as flat node arrays (leaves have feature -1)."""
     nodes = {"feature": [], "threshold": [], "left": [], "right": [], "size": [], "depth": []}
@@ -98,26 +74,17 @@ def grow_tree(X: np.ndarray, rng: np.random.Generator, max_depth: int) -> dict[s
     return nodes
 
 
-def _grow_group_fn(features: list[str], n_trees: int, n_groups: int, psi: int, seed: int):
+def _grow_fn(features: list[str], psi: int, seed: int):
     max_depth = int(math.ceil(math.log2(max(psi, 2))))
 
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
-        group = int(pdf["tree_group"].iloc[0])
-        pdf = pdf.sort_values(["hash_key", "key_id"], kind="mergesort").reset_index(drop=True)
-        X = pdf[features].to_numpy(dtype=float)
-        keys = pdf["hash_key"].to_numpy().astype(np.int64).view(np.uint64)
-        ids = pdf["key_id"].to_numpy()
-        out = []
-        for tree in range(group, n_trees, n_groups):
-            sel = tree_sample(keys, ids, tree, seed, psi)
-            rng = np.random.default_rng([seed, tree])
-            nodes = grow_tree(X[sel], rng, max_depth)
-            frame = pd.DataFrame(nodes)
-            frame.insert(0, "node", np.arange(len(frame), dtype=np.int32))
-            frame.insert(0, "tree", np.int32(tree))
-            out.append(frame)
-        return pd.concat(out, ignore_index=True) if out else pd.DataFrame(
-            columns=["tree", "node", "feature", "threshold", "left", "right", "size", "depth"])
+        tree = int(pdf["tree"].iloc[0])
+        sample = pdf.sort_values(["hash", "key_id"], kind="mergesort").head(psi)
+        nodes = pd.DataFrame(grow_tree(sample[features].to_numpy(dtype=float), np.random.default_rng([seed, tree]),
+                                       max_depth))
+        nodes.insert(0, "node", np.arange(len(nodes), dtype=np.int32))
+        nodes.insert(0, "tree", np.int32(tree))
+        return nodes
     return grow
 
 
@@ -176,47 +143,35 @@ def score_batch(packed: dict, X: np.ndarray) -> np.ndarray:
     return -np.power(2.0, -depth / packed["norm"])
 
 
-# Rows kept below the hash bound, relative to the rows wanted; the surplus
-# makes a second, wider pass practically never needed.
-HASH_BOUND_SURPLUS = 1.5
-
+# Rows drawn for a tree, relative to the rows wanted; the surplus makes a
+# second, wider draw practically never needed.
+DRAW_SURPLUS = 1.5
 
-def lowest_hashes(df: DataFrame, hash_col: str, tie_col: str, k: int, n: int) -> DataFrame:
-    """The ``k`` rows with the lowest (hash, tie) values of ``n`` rows.
 
-    A global ``orderBy().limit(k)`` would send every partition's ``k`` best
-    rows to one merging task.  The hashes are uniform over the 64-bit range,
-    so rows below a bound covering about ``HASH_BOUND_SURPLUS * k / n`` of it
-    are kept first (doubled until at least ``k`` rows pass); only those meet
-    in the final sort, and the result is the same ``k`` rows.
-    """
-    share = HASH_BOUND_SURPLUS * k / max(n, 1)
-    while share < 1.0:
-        bound = min(-(1 << 63) + int(share * float(1 << 64)), (1 << 63) - 1)
-        below = df.filter(F.col(hash_col) < F.lit(bound))
-        if below.count() >= min(k, n):
-            return below.orderBy(hash_col, tie_col).limit(k)
+def draw_samples(spark: SparkSession, df: DataFrame, key: str, n_trees: int, psi: int, n: int,
+                 seed: int) -> DataFrame:
+    """At least ``psi`` of the ``n`` rows for each tree, those with the lowest ``hash`` of (key, tree)."""
+    share = DRAW_SURPLUS * psi / n
+    while True:
+        bound = (1 << 63) - 1 if share >= 1 else -(1 << 63) + int(share * float(1 << 64))
+        trees = F.filter(F.sequence(F.lit(0), F.lit(n_trees - 1)),
+                         lambda t: F.xxhash64(F.lit(seed), F.col(key), t) <= F.lit(bound))
+        drawn = materialize(spark, df.withColumn("tree", F.explode(trees)).withColumn(
+            "hash", F.xxhash64(F.lit(seed), F.col(key), F.col("tree"))))
+        if share >= 1 or drawn.groupBy("tree").count().filter(F.col("count") >= psi).count() == n_trees:
+            return drawn
         share *= 2
-    return df.orderBy(hash_col, tie_col).limit(k)
 
 
 def fit_isolation_forest(spark: SparkSession, df: DataFrame, features: list[str], key: str = "scan_id",
-                         n_trees: int = 200, max_samples: int = 256, seed: int = 42,
-                         tree_groups: int = 8) -> IsolationForestModel:
+                         n_trees: int = 200, max_samples: int = 256, seed: int = 42) -> IsolationForestModel:
     """Grow the forest from the (already scaled) input columns of ``df``."""
     ship_package_code()
     n = df.count()
     if n == 0:
         raise ValueError("no training rows")
     psi = int(min(max_samples, n))
-    pool_size = n_trees * psi
-    keyed = df.select(F.xxhash64(F.lit(seed), F.col(key)).alias("hash_key"),
-                      F.col(key).cast("string").alias("key_id"),
-                      *[F.col(c).cast("double").alias(c) for c in features])
-    pool = lowest_hashes(keyed, "hash_key", "key_id", pool_size, n)
-    groups = min(tree_groups, n_trees)
-    fanned = pool.withColumn("tree_group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-    nodes = (fanned.groupBy("tree_group")
-             .applyInPandas(_grow_group_fn(features, n_trees, groups, psi, seed), NODE_SCHEMA)
-             .toPandas())
+    keyed = df.select(F.col(key).cast("string").alias("key_id"), *[F.col(c).cast("double").alias(c) for c in features])
+    nodes = (draw_samples(spark, keyed, "key_id", n_trees, psi, n, seed).groupBy("tree")
+             .applyInPandas(_grow_fn(features, psi, seed), NODE_SCHEMA).toPandas())
     return IsolationForestModel(list(features), nodes, psi, n_trees)

@@ -1,9 +1,7 @@
 """Robust scaling of model inputs: centre on the median, divide by the IQR.
 
-The quartiles of all inputs come from one global aggregation (exact
-``percentile`` by default, mergeable ``percentile_approx`` sketches for very
-large inputs), so the statistics cost one pass and a handful of numbers.  A
-zero IQR divides by 1, keeping rare counts visible to the anomaly detector.
+The quartiles are exact at every size and no task holds all values of an input
+(``functions/percentiles.py``).  A zero IQR divides by 1, keeping rare counts visible to the anomaly detector.
 """
 
 from __future__ import annotations
@@ -13,6 +11,8 @@ from dataclasses import dataclass
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
+from cvelens.functions.percentiles import exact_percentiles
+
 
 @dataclass
 class RobustScaler:
@@ -40,17 +40,11 @@ class RobustScaler:
         return cls(list(pdf["feature"]), [float(x) for x in pdf["median"]], [float(x) for x in pdf["iqr"]])
 
 
-def fit_robust_scaler(df: DataFrame, features: list[str], approx_accuracy: int | None = None) -> RobustScaler:
-    """Quartiles of each input (linear interpolation), from one aggregation."""
-    qs = [0.25, 0.5, 0.75]
-    if approx_accuracy:
-        aggs = [F.percentile_approx(F.col(c).cast("double"), qs, approx_accuracy).alias(c) for c in features]
-    else:
-        aggs = [F.percentile(F.col(c).cast("double"), qs).alias(c) for c in features]
-    row = df.agg(*aggs).first()
-    meds = [float(row[c][1]) for c in features]
-    iqrs = [float(row[c][2]) - float(row[c][0]) for c in features]
-    return RobustScaler(list(features), meds, iqrs)
+def fit_robust_scaler(df: DataFrame, features: list[str]) -> RobustScaler:
+    """Median and interquartile range of each input (linear interpolation)."""
+    quartiles = exact_percentiles(df, features, [0.25, 0.5, 0.75])
+    return RobustScaler(list(features), [quartiles[c][1] for c in features],
+                        [quartiles[c][2] - quartiles[c][0] for c in features])
 
 
 def variance_importance(scaled: DataFrame, features: list[str]) -> list[float]:

@@ -15,6 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cvelens.functions.columns import risk_category, round_half_up
+from cvelens.functions.percentiles import exact_percentiles
 from cvelens.models.isolation_forest import IsolationForestModel, fit_isolation_forest
 from cvelens.models.risk import RiskForestParams, feature_importances, fit_risk_forest, score_risk_forest
 from cvelens.models.scaling import RobustScaler, fit_robust_scaler, variance_importance
@@ -27,8 +28,6 @@ MIN_TRAINING_ROWS = 10
 CONTAMINATION = 0.1
 PREDICTION_MODEL_VERSION = "v1.0"
 TOP_FEATURES = 10
-# Largest training set whose anomaly threshold is an exact percentile.
-EXACT_THRESHOLD_ROWS = 10_000_000
 
 
 def training_rows(scans: DataFrame, findings: DataFrame) -> DataFrame:
@@ -67,26 +66,17 @@ class AnomalyDetector:
 
 
 def fit_anomaly_detector(spark: SparkSession, rows: DataFrame, n_trees: int = 200,
-                         max_samples: int = 256, seed: int = 42, contamination: float = CONTAMINATION,
-                         approx_accuracy: int | None = None) -> AnomalyDetector:
+                         max_samples: int = 256, seed: int = 42, contamination: float = CONTAMINATION) -> AnomalyDetector:
     """Fit the robust scaler and the isolation forest on all training rows."""
-    scaler = fit_robust_scaler(rows, ANOMALY_INPUTS, approx_accuracy)
+    scaler = fit_robust_scaler(rows, ANOMALY_INPUTS)
     scaled = scaler.transform(rows.select("id", *ANOMALY_INPUTS))
     forest = fit_isolation_forest(spark, scaled, ANOMALY_INPUTS, "id", n_trees, max_samples, seed)
     detector = AnomalyDetector(scaler, forest, 0.0)
-    raw = detector.raw_scores(spark, rows.select("scan_id", *ANOMALY_INPUTS)).persist()
-    n = raw.count()
-    if approx_accuracy is None and n > EXACT_THRESHOLD_ROWS:
-        # Exact percentiles keep every distinct score; past this size a sketch with a
-        # rank error of one in a million rows is used instead.
-        approx_accuracy = 1_000_000
-    q = (F.percentile_approx("raw_score", contamination, approx_accuracy) if approx_accuracy
-         else F.percentile("raw_score", contamination))
-    detector.threshold = float(raw.agg(q.alias("t")).first()["t"])
+    raw = materialize(spark, detector.raw_scores(spark, rows.select(*ANOMALY_INPUTS)).select("raw_score"))
+    detector.threshold = exact_percentiles(raw, ["raw_score"], [contamination])["raw_score"][0]
     forest.threshold = detector.threshold
-    detector.training_rows = n
-    detector.flagged = raw.filter(F.col("raw_score") < F.lit(detector.threshold)).count()
-    raw.unpersist()
+    detector.training_rows, detector.flagged = raw.agg(
+        F.count(F.lit(1)), F.count_if(F.col("raw_score") < F.lit(detector.threshold))).first()
     detector.importances = variance_importance(scaled, ANOMALY_INPUTS)
     return detector
 
@@ -133,8 +123,11 @@ def top_features_column(importances: list[tuple[str, float, int]], inputs: list[
 
 
 def predict(spark: SparkSession, detector: AnomalyDetector, risk: RiskModel, rows: DataFrame,
-            model_version: str = PREDICTION_MODEL_VERSION) -> DataFrame:
-    """Full prediction rows: flag, scores, category, confidence, top inputs, recommendations."""
+            model_version: str = PREDICTION_MODEL_VERSION, extra: tuple = ()) -> DataFrame:
+    """Full prediction rows: flag, scores, category, confidence, top inputs, recommendations.
+
+    ``extra`` names further columns of ``rows`` to keep.
+    """
     scored = risk.score(detector.score(spark, rows))
     return scored.select(
         "scan_id", F.lit(model_version).alias("model_version"), "is_anomaly",
@@ -146,7 +139,7 @@ def predict(spark: SparkSession, detector: AnomalyDetector, risk: RiskModel, row
         recommendation_codes("is_anomaly", "risk_score", "critical_count", "exploitable_count",
                              "vuln_growth_rate", "avg_epss_score").alias("recommendations"),
         F.col("raw_score"), F.col("risk_score").alias("risk_score_unrounded"),
-        "critical_count", "high_count", "exploitable_count", "vuln_growth_rate")
+        "critical_count", "high_count", "exploitable_count", "vuln_growth_rate", *extra)
 
 
 def new_model_version(now: dt.datetime | None = None) -> str:

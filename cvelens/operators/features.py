@@ -327,14 +327,20 @@ def features_json(features: DataFrame) -> Column:
 def recent_features(scans: DataFrame, findings: DataFrame, limit: int | None = 1000) -> DataFrame:
     """The 17 stored features of the newest ``limit`` scans (NULL times last, ties larger id).
 
-    Only the chosen scans' findings are aggregated: the top-``limit`` header ids
-    (a bounded set) are broadcast into a semi-join on the findings scan.
+    Only the chosen scans' findings are aggregated, and only scans of their
+    images and tags that can be in their history are compared.
     """
     order = [F.desc_nulls_last("scan_timestamp"), F.desc("id")]
     if limit is not None:
-        chosen = scans.orderBy(*order).limit(limit).select("scan_id")
-        findings = findings.join(F.broadcast(chosen) if limit <= 100_000 else chosen,
-                                 "scan_id", "left_semi")
+        small = F.broadcast if limit <= 100_000 else lambda df: df
+        newest = scans.orderBy(*order).limit(limit)
+        findings = findings.join(small(newest.select("scan_id")), "scan_id", "left_semi")
+        series = newest.groupBy(F.col("image_name").alias("_name"), F.col("image_tag").alias("_tag")).agg(
+            F.min("scan_timestamp").alias("_oldest"))
+        start = F.col("_oldest") - F.expr(f"INTERVAL '{24 * (HISTORY_DAYS + 1)}' HOUR")
+        scans = (scans.join(small(series), F.col("image_name").eqNullSafe(F.col("_name"))
+                            & F.col("image_tag").eqNullSafe(F.col("_tag")))
+                 .filter(F.col("scan_timestamp").isNull() | (F.col("scan_timestamp") >= start)).select(*scans.columns))
     feats = build_scan_features(scans, findings).orderBy(*order)
     if limit is not None:
         feats = feats.limit(limit)

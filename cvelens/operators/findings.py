@@ -177,3 +177,21 @@ SELECT scan_id, id, cve_id, package_name, severity, cvss_score,
             AS INTEGER) AS position
 FROM vulnerabilities
 """
+
+
+def scan_findings(findings: DataFrame, scan_ids: list[str]) -> DataFrame:
+    """The findings of the chosen scans, each with its place in the order of ``findings_by_severity``."""
+    rows = findings.filter(F.col("scan_id").isin(*[i for i in scan_ids if i is not None])).select(
+        "scan_id", "id", "cve_id", "package_name", "installed_version", "fixed_version", "severity", "cvss_score",
+        "description")
+    out = positions(rows, "scan_id", [F.asc(severity_rank()), F.desc_nulls_last("cvss_score")], "id")
+    return out.select("scan_id", F.col("position").cast("int").alias("position"), *rows.columns[1:])
+
+
+SCAN_FINDINGS_SQL = """
+SELECT scan_id, CAST(row_number() OVER (ORDER BY CASE severity WHEN 'CRITICAL' THEN 1 WHEN 'HIGH' THEN 2
+         WHEN 'MEDIUM' THEN 3 WHEN 'LOW' THEN 4 ELSE 5 END, cvss_score DESC NULLS LAST, id) AS INTEGER) AS position,
+       id, cve_id, package_name, installed_version, fixed_version, severity, cvss_score, description
+FROM vulnerabilities
+WHERE scan_id = (SELECT scan_id FROM scan_results ORDER BY scan_timestamp DESC NULLS FIRST, id DESC LIMIT 1)
+"""

@@ -2,8 +2,8 @@
 
 Parquet enforces no constraints, so the ones the tables declare are checked
 as queries: required values, text length limits (in characters), a unique
-``scan_id`` and child rows that point at an existing scan.  Each rule is a
-filter or an anti-join; the violations of all rules are one union.
+``scan_id`` and child rows that point at an existing scan.  All column rules of
+a table are checked in one pass over it; keys are checked with joins.
 """
 
 from __future__ import annotations
@@ -43,12 +43,13 @@ def _violations(df: DataFrame, table: str, rule: str, column: str) -> DataFrame:
 def validate_tables(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per (row, rule, column) that breaks a declared constraint."""
     parts = []
-    for table, cols in REQUIRED.items():
-        for c in cols:
-            parts.append(_violations(tables[table].filter(F.col(c).isNull()), table, "not_null", c))
-    for table, limits in MAX_LENGTH.items():
-        for c, n in limits.items():
-            parts.append(_violations(tables[table].filter(F.length(c) > n), table, "too_long", c))
+    for table in dict.fromkeys([*REQUIRED, *MAX_LENGTH]):
+        broken = [F.when(F.col(c).isNull(), F.struct(F.lit("not_null").alias("rule"), F.lit(c).alias("column_name")))
+                  for c in REQUIRED.get(table, ())]
+        broken += [F.when(F.length(c) > n, F.struct(F.lit("too_long").alias("rule"), F.lit(c).alias("column_name")))
+                   for c, n in MAX_LENGTH.get(table, {}).items()]
+        parts.append(tables[table].select(F.lit(table).alias("table_name"), F.col("id").cast("bigint").alias("id"),
+                                          F.inline(F.array_compact(F.array(*broken)))))
     scans = tables["scan_results"]
     dup_ids = (scans.filter(F.col("scan_id").isNotNull()).groupBy("scan_id").count()
                .filter(F.col("count") > 1).select("scan_id"))

@@ -165,6 +165,8 @@ def recent_predictions(predictions: DataFrame, scans: DataFrame, limit: int | No
     newest = [F.desc_nulls_first("prediction_timestamp"), F.desc("id")]
     k, total = limit, None
     while True:
+        if k > BROADCAST_TOP_N:  # few predictions match: let every partition find its own newest
+            return with_heads(predictions).limit(limit)
         joined = with_heads(_maybe_broadcast(predictions.orderBy(*newest).limit(k), k))
         if joined.count() >= limit:
             break

@@ -140,15 +140,12 @@ def test_held_out_accuracy(spark, rows):
     assert held_out["accuracy"] >= 0.9 and held_out["samples"] == -(-rows.count() // 5)
 
 
-def test_lowest_hashes_equal_a_global_sort(spark):
-    from pyspark.sql import functions as F
-    from cvelens.models.isolation_forest import lowest_hashes
-    df = spark.range(20_000).select(F.xxhash64(F.lit(7), "id").alias("h"), F.col("id").cast("string").alias("k"))
-    for k in (1, 500, 20_000, 30_000):
-        got = [tuple(r) for r in lowest_hashes(df, "h", "k", k, 20_000).collect()]
-        want = [tuple(r) for r in df.orderBy("h", "k").limit(k).collect()]
-        assert sorted(got) == sorted(want)
-    # Hashes crowded at the top of the range: the first bound keeps too few rows and is widened.
-    top = df.select((F.lit((1 << 63) - 1) - F.col("k").cast("long")).alias("h"), "k")
-    got = sorted(tuple(r) for r in lowest_hashes(top, "h", "k", 300, 20_000).collect())
-    assert got == sorted(tuple(r) for r in top.orderBy("h", "k").limit(300).collect())
+def test_every_tree_draws_enough_of_all_rows(spark):
+    from cvelens.models.isolation_forest import draw_samples
+    df = spark.range(20_000).selectExpr("CAST(id AS STRING) AS key_id")
+    drawn = draw_samples(spark, df, "key_id", 50, 256, 20_000, 42)
+    sizes = [r["count"] for r in drawn.groupBy("tree").count().collect()]
+    assert len(sizes) == 50 and min(sizes) >= 256 and max(sizes) < 600
+    # 50 draws of about 384 rows: without a common pool, most rows of them differ.
+    assert drawn.select("key_id").distinct().count() > 10_000
+    assert draw_samples(spark, df.limit(300), "key_id", 5, 256, 300, 42).count() == 5 * 300
