@@ -20,14 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cvelens.llm.samples import labelled_texts
 from cvelens.llm.storage import stored
 from cvelens.session import ship_package_code
 
-SAMPLE_ROWS = 1000
-#: Labels that fewer rows carry are not languages to learn.
-LEAST_ROWS = 20
-MAX_LANGUAGES = 200
 #: Sequences of a text that count at most: neighbours overlap, so longer texts are no surer than this.
 FULL_EVIDENCE = 60.0
 #: Rows that a table's parent counts as, where a host or site has few of its own.
@@ -55,23 +50,46 @@ def _sequences(data: np.ndarray) -> np.ndarray:
     return np.where(code == 0, 0, bucket).astype(np.int32)
 
 
-def fit(documents: DataFrame, rows: int = SAMPLE_ROWS) -> tuple[list[str], np.ndarray]:
-    """Languages and the log probability of every sequence in each, from documents (doc_id, text, lang).
-
-    Up to ``rows`` texts per language are used. The last column belongs to *other*.
+def _count_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each label's texts have each sequence, batch by batch."""
+    for batch in batches:
+        labels, keys, counts = batch.column("lang").dictionary_encode(), [], []
+        for label, text in zip(labels.indices.to_pylist(), batch.column("text").cast(pa.binary()).to_pylist(), strict=True):
+            data = np.frombuffer(text, np.uint8)
+            for low in range(0, len(data), 1 << 16):
+                seen = np.bincount(_sequences(data[low:low + (1 << 16)]))
+                seen[0] = 0
+                found = np.flatnonzero(seen)
+                keys.append(found + label * _BUCKETS)
+                counts.append(seen[found])
+        if keys:
+            key, place = np.unique(np.concatenate(keys), return_inverse=True)
+            n = np.bincount(place, np.concatenate(counts), len(key)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([labels.dictionary.take(pa.array(key // _BUCKETS)), pa.array(key % _BUCKETS),
+                                              pa.array(n)], names=["lang", "bucket", "n"])
+
+
+def fit(documents: DataFrame) -> tuple[list[str], np.ndarray]:
+    """Languages and the log probability of every sequence in each, from documents (text, lang).
+
+    Every label whose texts have letters is a language, however few they are: each sequence counts as
+    seen a little more often than it was, so the fewer texts there are, the closer their language is to
+    *other* in what they don't show. The last column belongs to *other*.
     """
-    counts = documents.filter("lang is not null and text is not null").groupBy("lang").count()
-    names = sorted(r.lang for r in counts.filter(F.col("count") >= LEAST_ROWS)
-                   .orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect())
-    texts = labelled_texts(documents, documents.select("doc_id", F.col("lang").alias("label")), names, rows)
-    table = np.full((_BUCKETS, len(names) + 1), -np.log(_BUCKETS - 1))
-    for k, name in enumerate(names):
-        seen = np.bincount(_sequences(np.frombuffer("\n".join(texts[name]).encode(), np.uint8)), minlength=_BUCKETS)
-        seen = seen.astype(float)
-        seen[0] = 0
-        table[:, k] = np.log((seen + 0.05) / (seen.sum() + 0.05 * _BUCKETS))
+    ship_package_code()
+    texts = documents.filter("lang is not null and text is not null").select(
+        F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
+    counts = (texts.mapInArrow(_count_sequences, "lang string, bucket long, n long")
+              .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow())
+    labels = counts["lang"].combine_chunks().dictionary_encode()
+    names = sorted(labels.dictionary.to_pylist())
+    column = np.array([names.index(name) for name in labels.dictionary.to_pylist()], int)[labels.indices.to_numpy()]
+    seen = np.zeros((_BUCKETS, len(names)), np.float32)
+    seen[counts["bucket"].to_numpy(), column] = counts["n"].to_numpy()
+    table = np.full((_BUCKETS, len(names) + 1), -np.log(_BUCKETS - 1), np.float32)
+    table[:, :-1] = np.log((seen + 0.05) / (seen.sum(0, dtype=np.float64) + 0.05 * _BUCKETS))
     table[0] = 0
-    return names, table.astype(np.float32)
+    return names, table
 
 
 def evidence(text: bytes, table: np.ndarray) -> np.ndarray:

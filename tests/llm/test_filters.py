@@ -41,6 +41,22 @@ def test_languages_of_held_out_texts_and_other_scripts(spark):
     assert next(r for r in found if r.key == 100).language is None
 
 
+def test_every_label_with_text_is_learned(spark):
+    rng = random.Random(4)
+    parts = [["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=3)) for _ in range(4)] for _ in range(210)]  # made-up languages
+    text = lambda k: " ".join("".join(rng.choices(parts[k], k=3)) for _ in range(30))
+    rows = [(text(k), f"l{k:03}") for k in range(210)] + [(text(0), "l000") for _ in range(50)]
+    known = spark.createDataFrame([*rows, ("", "empty"), (None, "null"), ("12 34", "digits"), (text(1), None)], "text string, lang string")
+    names, table = languages.fit(known)
+    assert names == [f"l{k:03}" for k in range(210)]
+    best = [int(languages.evidence(text(k).encode(), table).argmax()) for k in range(210)]
+    assert np.mean(np.array(best) == np.arange(210)) > 0.95
+
+    few = languages.fit(known.filter("lang in ('l000', 'l001', 'l002')"))
+    asked = spark.createDataFrame([(k, text(k), None, None) for k in range(3)], "key long, text string, declared string, host string")
+    assert {r.key: r.language for r in languages.identify(spark, asked, few).collect()} == {0: "l000", 1: "l001", 2: "l002"}
+
+
 def test_quality_of_held_out_texts(spark):
     rng = random.Random(2)
     word = lambda: "".join(rng.choices("abcdefgh", k=4))
