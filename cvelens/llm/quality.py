@@ -1,8 +1,9 @@
 """Text quality by compression: does a text share more with good or with bad examples?
 
 Two zstandard dictionaries are built, one from texts labelled good and one from texts labelled bad.
-Every text is compressed with both; the difference of the two sizes, as a part of the larger one,
-says which examples it resembles. A logistic curve, fitted on labelled texts that no dictionary has seen and
+Every text is compressed with both, in short pieces: a compressor that has seen a few KB of a text finds
+its matches there and no longer in the dictionary. The difference of the two summed sizes, as a part of the
+larger one, says which examples the text resembles, however long it is. A logistic curve, fitted on labelled texts that no dictionary has seen and
 weighted to the labels' true shares, turns that into the probability of the good label.
 """
 
@@ -24,6 +25,8 @@ from cvelens.session import ship_package_code
 SAMPLE_ROWS = 2000
 DICTIONARY_BYTES = 112_640
 THRESHOLD = 0.3
+#: Bytes of a text that are compressed at a time.
+PIECE_BYTES = 2048
 
 _LEVEL = 3
 
@@ -53,7 +56,8 @@ def size_difference(text: bytes, bad, good) -> float:
     """Bytes that the good dictionary saves against the bad one, as a part of the larger result; 0 for no text."""
     if not text:
         return 0.0
-    sizes = len(bad.compress(text)), len(good.compress(text))
+    pieces = [text[at:at + PIECE_BYTES] for at in range(0, len(text), PIECE_BYTES)]
+    sizes = [sum(len(c.compress(piece)) for piece in pieces) for c in (bad, good)]
     return (sizes[0] - sizes[1]) / max(sizes)
 
 

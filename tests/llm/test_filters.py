@@ -67,6 +67,9 @@ def test_quality_of_held_out_texts(spark):
     scores = {r.doc_id: r.score for r in quality.score(docs, quality.fit(docs, labels)).collect()}
     assert len(scores) == 402 and all(0 <= s <= 1 for s in scores.values())
     assert np.mean([(scores[k] >= 0.5) == (k % 4 > 0) for k in range(200, 400)]) > 0.95
+    long = [(k, "\n".join(make(k > 0) for _ in range(800))) for k in (0, 1)]
+    long = quality.score(spark.createDataFrame(long, "doc_id long, text string"), quality.fit(docs, labels)).collect()
+    assert all((r.score >= quality.THRESHOLD) == (r.doc_id > 0) for r in long)
     nothing = quality.fit(docs, labels.limit(0))
     assert {r.score for r in quality.score(docs, nothing).collect()} == {0.5}
 
