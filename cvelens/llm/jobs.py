@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from cvelens.llm import (contamination, credentials, inner_products, language_model, languages, quality, simhash,
                          substrings, subwords, url_filters)
+from cvelens.llm.storage import stored
 
-#: URL rules of host and path, and sites whose pages are unwanted where no rule fits.
+#: URL rules of host and path, and names of sites whose pages are unwanted, under any suffix, where no rule fits.
 BLOCK_RULES = ["net/", "example.com/de/"]
 ALLOW_RULES = ["example.net/en/", "org/fr/"]
-BLOCKED_SITES = ["spam-farm.example.org", "cheap-pills.example.net", "casino-win.example.net",
-                 "adult-x.example.com", "free-bets.example.net", "ads-track.example.com"]
+BLOCKED_SITES = ["spam-farm", "cheap-pills", "casino-win", "adult-x", "free-bets", "ads-track"]
 
 #: One row in this many, by a checksum of its doc_id, is kept from the classifier to measure it.
 HELD_OUT_FOLDS = 5
@@ -38,7 +38,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Host, path, deciding rule and verdict of every page's URL."""
-    return url_filters.judge_urls(_table(spark, folder, "pages"), BLOCK_RULES, ALLOW_RULES, BLOCKED_SITES)
+    pages = _table(spark, folder, "pages")
+    sites = stored(spark, url_filters.hosts_of_sites(pages, BLOCKED_SITES), "unwanted-hosts")
+    return url_filters.judge_urls(pages, BLOCK_RULES, ALLOW_RULES, sites)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -81,24 +81,41 @@ def split_url(url: Column) -> tuple[Column, Column]:
     return lower, F.substr(rest, F.length(host) + 1)
 
 
-def judge_urls(pages: DataFrame, block: list[str], allow: list[str], sites: list[str]) -> DataFrame:
+def _parents(host: Column) -> Column:
+    """The host and every host it belongs to."""
+    labels = F.split(host, r"\.", -1)
+    return F.transform(F.sequence(F.lit(1), F.size(labels)), lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."))
+
+
+def hosts_of_sites(pages: DataFrame, names: list[str]) -> DataFrame:
+    """Every host (column ``key``) among the pages' URLs that starts with one of the names, under any suffix.
+
+    Of ``www.name.example.com`` that is ``name.example.com``, which stands for all its subdomains.
+    """
+    host, _ = split_url(F.col("url"))
+    hosts = pages.select(host.alias("host")).distinct().select(F.explode(_parents(F.col("host"))).alias("key"))
+    return hosts.filter(F.substring_index("key", ".", 1).isin(names)).distinct()
+
+
+def judge_urls(pages: DataFrame, block: list[str], allow: list[str], sites: list[str] | DataFrame) -> DataFrame:
     """The verdict of each page's URL: page_id, host, path, rule, verdict.
 
     ``block`` and ``allow`` are rules of host and path. Where none fits, rule is null and the URL is
-    blocked if its host is or belongs to one of ``sites``. One row per input row.
+    blocked if its host is or belongs to one of ``sites``, a list or a table with a column ``key``. One
+    row per input row.
     """
     host, path = split_url(F.col("url"))
     urls = pages.select("page_id", host.alias("host"), path.alias("path"))
     sizes = sorted({len(r) - r.index("/") for r in (*block, *allow)} | {0})
-    labels = F.split("host", r"\.", -1)
-    hosts = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."))
+    hosts = _parents(F.col("host"))
     paths = F.filter(F.array(*(F.substr(F.col("path"), F.lit(1), F.lit(n)) for n in sizes)), lambda p: p.isNotNull())
     # Every host the URL belongs to with every path start that has a rule's length: the keys it can match.
     keys = F.array_distinct(F.flatten(F.transform(hosts, lambda h: F.transform(paths, lambda p: F.concat(h, p)))))
     urls = urls.withColumn("keys", keys)
     universe = urls.select("keys").distinct().select(F.explode("keys").alias("key"))
     spark = pages.sparkSession
-    listed = {name: build_cascade(spark.createDataFrame([(k,) for k in rows], "key string"), universe)
+    table = lambda rows: rows if isinstance(rows, DataFrame) else spark.createDataFrame([(k,) for k in rows], "key string")
+    listed = {name: build_cascade(table(rows), universe)
               for name, rows in (("block", block), ("allow", allow), ("site", sites))}
     found = {name: F.filter("keys", partial(contains, levels)) for name, levels in listed.items()}
     longest = lambda keys: F.array_max(F.transform(keys, lambda k: F.struct(F.length(k).alias("n"), k.alias("key"))))

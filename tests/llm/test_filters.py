@@ -5,7 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from cvelens.llm import inner_products, languages, quality, url_filters
+from cvelens.llm import inner_products, jobs, languages, quality, url_filters
 
 
 def test_longest_rule_decides_and_sites_follow(spark):
@@ -19,6 +19,15 @@ def test_longest_rule_decides_and_sites_follow(spark):
     assert {r.page_id: tuple(r)[1:] for r in found.collect()} == {k: urls[u] for k, u in rows}
 
 
+def test_unwanted_sites_are_blocked_under_any_suffix(spark, scratch_dir):
+    urls = {"http://casino-win.example.com/": "block", "http://www.Casino-Win.example.org/x": "block", "http://m.spam-farm.io": "block",
+            "http://my-casino-win.example.com/": "allow", "http://example.com/casino-win.example.com": "allow",
+            "http://casino-win.example.net/en/": "allow", "http://casino-win.example.net/": "block", None: "allow"}
+    spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").write.parquet(f"{scratch_dir}/pages.parquet")
+    found = jobs.url_verdicts(spark, scratch_dir).collect()
+    assert {r.page_id: r.verdict for r in found} == dict(enumerate(urls.values()))
+
+
 def test_cascade_is_exact_for_every_key_of_the_universe(spark):
     universe = spark.range(60_000).select(F.concat(F.lit("k"), "id").alias("key"))
     levels = url_filters.build_cascade(universe.filter("key like '%7'"), universe)
