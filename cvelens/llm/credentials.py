@@ -1,10 +1,11 @@
 """Credentials in texts, and how widely each of them is copied.
 
-A value that many owners have is an example from some manual; one that a single owner has looks live.
+A value that stands in many repositories of several owners is an example from some manual; any other one
+looks live, also if somebody else quotes or mirrors it, or if one owner copies it everywhere.
 Every task finds candidates with patterns; their hashes are then counted over the whole corpus by
 distinct repository and owner, and each finding learns its value's counts. Besides the patterns that
 always count as findings there is a weak one, long values mixing letters of both cases and digits:
-these are reported only if a single owner has them.
+these are reported only if they look live.
 """
 
 from __future__ import annotations
@@ -20,8 +21,9 @@ from pyspark.sql import functions as F
 from cvelens.llm.storage import stored
 from cvelens.session import ship_package_code
 
-#: Owners up to which a value looks live.
-LIVE_OWNERS = 1
+#: Distinct repositories and owners from which on, both together, a value is an example.
+EXAMPLE_REPOSITORIES = 10
+EXAMPLE_OWNERS = 3
 
 # A keyword, a sign and a value; a key id; a hexadecimal value; a value mixing cases and digits.
 _ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -67,14 +69,14 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def find_credentials(spark: SparkSession, documents: DataFrame, repository: str = "doc_id", owner: str = "source",
-                     live_owners: int = LIVE_OWNERS) -> DataFrame:
+                     example_repositories: int = EXAMPLE_REPOSITORIES, example_owners: int = EXAMPLE_OWNERS) -> DataFrame:
     """Every document's credentials with the reach of their values.
 
     Returns one row per input row: doc_id, text_hash (Spark's ``hash`` of the text) and spans, an array
     of (kind, start, end, secret_start, owners, repositories, live) by start, then kind. Positions are
     code points, ends exclusive. ``repository`` and ``owner`` name columns; unknown ones (null) count as
-    one. A value is live if at most ``live_owners`` owners have it; weak ``mixed`` values that are not
-    live are left out. A null text has no spans.
+    one. A value is live unless at least ``example_repositories`` repositories and ``example_owners`` owners
+    have it; weak ``mixed`` values that are not live are left out. A null text has no spans.
     """
     ship_package_code()
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("text_hash"),
@@ -89,7 +91,8 @@ def find_credentials(spark: SparkSession, documents: DataFrame, repository: str
              .groupBy("value", "owner").agg(F.count("*").alias("n"))
              .groupBy("value").agg(F.count("*").alias("owners"), F.sum("n").alias("repositories")))
     order = F.when(F.col("kind") == "assign", 0).when(F.col("kind") == "access", 1).when(F.col("kind") == "hex", 2)
-    known = (single.join(reach, "value").withColumn("live", F.col("owners") <= live_owners)
+    example = (F.col("repositories") >= example_repositories) & (F.col("owners") >= example_owners)
+    known = (single.join(reach, "value").withColumn("live", ~example)
              .filter("live or kind != 'mixed'").groupBy("row")
              .agg(F.array_sort(F.collect_list(F.struct(
                  "start", order.otherwise(3).alias("rank"), "kind", "end", "secret_start", "owners", "repositories",

@@ -41,9 +41,11 @@ def test_credentials_are_judged_by_their_owners(spark):
     shared, own, key = "0123456789abcdef01234567", "Zq8rT1vXw2Yp", "AKIA" + "Q1W2E3R4T5Y6U7I8"
     rows = [(1, f'é token = "{own}" end', "a"), (2, f"SECRET:{shared}", "a"), (3, f"x {shared} {key}", "b"),
             (4, "secret=token:abcdef passwd=short", None), (5, None, "a"), (6, "", "a"), (6, "", "a")]
+    rows += [(k, f"as in the manual: {shared}", f"c{k % 4}") for k in range(10, 20)]  # a widely copied example
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("n_chars", F.length("text"))
     found = credentials.find_credentials(spark, docs)
     spans = {r.doc_id: [(s.kind, s.start, s.end, s.live) for s in r.spans] for r in found.collect()}
+    assert all(spans.pop(k) == [("hex", 18, 42, False)] for k in range(10, 20))
     assert spans == {1: [("assign", 2, 23, True)], 2: [("assign", 0, 31, False), ("hex", 7, 31, False)],
                      3: [("hex", 2, 26, False), ("access", 27, 47, True)], 4: [], 5: [], 6: []}
     masked = {r.doc_id: r for r in credentials.mask_live(spark, docs, found).collect()}
@@ -52,6 +54,18 @@ def test_credentials_are_judged_by_their_owners(spark):
     assert credentials.mask_live(spark, docs, found).count() == len(rows)
 
 
+def test_quoted_and_mirrored_credentials_stay_live(spark):
+    # All credentials here are made up for the test.
+    quoted, inside, example = "Ab3dEf6hIj9lMn2pQr5tUv8x", "0a1b2c3d4e5f60718293a4b5", "Zx9cVb6nMa3sDf0gHj7kLq4w"
+    rows = [(k, f"x {quoted}", f"s{k}") for k in range(3)] + [(k, f"x {inside}", "s0") for k in range(10, 40)]
+    rows += [(k, f"x {example}", f"s{k % 3}") for k in range(50, 60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = credentials.find_credentials(spark, docs)
+    live = {r.doc_id: [s.live for s in r.spans] for r in found.collect()}
+    assert live == {k: [] if k >= 50 else [True] for k, _, _ in rows}
+    assert {r.text for r in credentials.mask_live(spark, docs, found).collect()} == {"x [secret]", f"x {example}"}
+
+
 def test_subwords_equal_the_tokenizers_library(spark, documents, tokenizer_file):
     from tokenizers import Tokenizer
 
