@@ -62,8 +62,8 @@ def _fingerprints(shingle_words: int):
         for batch in batches:
             prints = np.fromiter((fingerprint(text or b"", shingle_words)
                                   for text in batch.column(1).cast(pa.binary()).to_pylist()), np.uint64, len(batch))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))],
-                                             names=["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(prints.view(np.int64))],
+                                             names=["doc_id", "text_hash", "fingerprint"])
     return run
 
 
@@ -107,38 +107,43 @@ def close_pairs(spark: SparkSession, prints: DataFrame, max_bits: int = MAX_BITS
 
 def near_duplicates(spark: SparkSession, documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
                     max_bits: int = MAX_BITS) -> DataFrame:
-    """The near-duplicate group of every document: doc_id, fingerprint (long), component_id.
+    """The near-duplicate group of every document: doc_id, text_hash, fingerprint (long), component_id, component_hash.
 
     Documents are linked if their fingerprints differ in at most ``max_bits`` bits; component_id is the
     smallest doc_id that links reach, the document's own included. One row per input row. Null and
     empty texts have fingerprint 0 and are linked like any other. Rows without a doc_id are grouped
-    but name no group: component_id is null if no member has a doc_id.
+    but name no group: component_id is null if no member has a doc_id. text_hash is Spark's ``hash`` of the
+    text, component_hash that of the row that gives component_id; both together name one group only, even
+    if ids repeat.
     """
     ship_package_code()
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    prints = stored(spark, texts.mapInArrow(_fingerprints(shingle_words), "doc_id long, fingerprint long"),
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.hash("text").alias("text_hash"))
+    prints = stored(spark, texts.mapInArrow(_fingerprints(shingle_words), "doc_id long, text_hash int, fingerprint long"),
                     "fingerprints")
-    distinct = stored(spark, prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")), "distinct-fingerprints")
+    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")).alias("first")
+    distinct = stored(spark, prints.groupBy("fingerprint").agg(first), "distinct-fingerprints")
     groups = connected_components(spark, close_pairs(spark, distinct, max_bits))
     grouped = distinct.join(groups, distinct.fingerprint == groups.node, "left").select(
-        "fingerprint", "doc_id", F.coalesce("component", "fingerprint").alias("component"))
-    names = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return prints.join(grouped.join(names, "component").select("fingerprint", "component_id"), "fingerprint").select(
-        "doc_id", "fingerprint", "component_id")
+        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
+    names = grouped.groupBy("component").agg(F.min("first").alias("name")).select(
+        "component", F.col("name.doc_id").alias("component_id"), F.col("name.text_hash").alias("component_hash"))
+    named = grouped.join(names, "component").select("fingerprint", "component_id", "component_hash")
+    return prints.join(named, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id", "component_hash")
 
 
 def keep_first(spark: SparkSession, documents: DataFrame, groups: DataFrame) -> DataFrame:
     """``documents`` without all but the smallest doc_id of each near-duplicate group; columns stay.
 
-    ``groups`` comes from ``near_duplicates``. Rows without a doc_id stay. Of rows that share
-    a doc_id and name their group, one stays.
+    ``groups`` comes from ``near_duplicates``. Rows are told apart by doc_id and text, so different texts
+    may share a doc_id. Rows without a doc_id come last in their group. Of equal rows that lead it, one stays.
     """
     groups = stored(spark, groups, "near-duplicates")
-    later = groups.filter("doc_id != component_id").select(F.col("doc_id").alias("_id")).distinct()
-    kept = documents.join(later, F.col("doc_id").cast("long") == F.col("_id"), "left_anti")
-    repeated = groups.filter("doc_id = component_id").groupBy(F.col("doc_id").alias("_id")).count().filter("count > 1")
+    leads = F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("text_hash") == F.col("component_hash"))
+    key = F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.hash("text") == F.col("_hash"))
+    kept = documents.join(groups.filter(~leads).select(*key).distinct(), same, "left_anti")
+    repeated = groups.filter(leads).groupBy(*key).count().filter("count > 1")
     if repeated.isEmpty():
         return kept
-    same = F.col("doc_id").cast("long") == F.col("_id")
     return kept.join(repeated, same, "left_anti").unionByName(
-        documents.join(repeated, same, "left_semi").dropDuplicates(["doc_id"]))
+        documents.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -60,6 +60,14 @@ def test_near_duplicates_equal_comparison_of_all_pairs(spark, documents, made_up
     assert sorted(r.doc_id for r in kept.collect()) == sorted({r.component_id for r in found.values()})
 
 
+def test_rows_with_repeated_or_missing_ids_are_told_apart(spark):
+    a, b, c, d, e, f = (" ".join(f"{name}{k}" for k in range(40)) for name in "abcdef")
+    rows = [(1, a), (2, b), (2, a), (3, c), (3, d), (3, d), (None, a), (None, e), (None, e), (None, f), (4, f)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = simhash.keep_first(spark, docs, simhash.near_duplicates(spark, docs)).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, e), (1, a), (2, b), (3, c), (3, d), (4, f)]
+
+
 def test_crowded_parts_are_divided_without_losing_pairs(spark):
     rng = np.random.default_rng(3)
     center = int(rng.integers(1 << 62))
