@@ -19,7 +19,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """Documents in one of the corpus's languages; those in none of them go."""
     texts = docs.select(F.col("doc_id").alias("key"), "text", F.col("lang").alias("declared"), F.col("source").alias("host"))
     unknown = languages.identify(spark, texts, languages.fit(docs)).filter("language is null").select("key", "text_hash")
-    return docs.join(unknown, (F.col("doc_id") == F.col("key")) & (F.hash("text") == F.col("text_hash")), "left_anti")
+    same = F.col("doc_id").eqNullSafe(F.col("key")) & (F.hash("text") == F.col("text_hash"))
+    return docs.join(unknown, same, "left_anti")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

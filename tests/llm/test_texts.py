@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cvelens.llm import contamination, credentials, language_model, subwords
 
 
@@ -66,6 +67,15 @@ def test_quoted_and_mirrored_credentials_stay_live(spark):
     assert {r.text for r in credentials.mask_live(spark, docs, found).collect()} == {"x [secret]", f"x {example}"}
 
 
+def test_rows_without_an_id_are_masked_and_rejected_too(spark):
+    # The credential is made up for the test.
+    rows = [(None, "token=Zq8rT1vXw2Yp and some plain words of this text", "en"), (None, "привет как дела сегодня", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").withColumn("source", F.lit(None).cast("string"))
+    masked = credentials.mask_live(spark, docs, credentials.find_credentials(spark, docs))
+    assert {r.text for r in masked.collect()} == {rows[0][1].replace("Zq8rT1vXw2Yp", "[secret]"), rows[1][1]}
+    assert [r.text for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [rows[0][1]]
+
+
 def test_subwords_equal_the_tokenizers_library(spark, documents, tokenizer_file):
     from tokenizers import Tokenizer
 
