@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from cvelens.llm.words import SPACED, find_words, sequence_hashes, text_bytes
 from cvelens.session import ship_package_code
 
-ORDER = 2
+ORDER = 3
 BACKOFF = 0.4
 SEGMENT_BYTES = 8 << 20
 #: n-grams that one partition of the count table holds, about.

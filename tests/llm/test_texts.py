@@ -89,6 +89,13 @@ def test_subwords_equal_the_tokenizers_library(spark, documents, tokenizer_file)
         assert text == tokenizer.decode(ids, skip_special_tokens=False) == (source or "")
 
 
+def test_scores_depend_on_more_than_the_word_before(spark):
+    texts = ["a b c", "x b d"] * 3 + ["a b c", "a b d"]  # "b c" and "b d" are equally common, "a b c" and "a b d" are not
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.log_score for r in language_model.score_texts(spark, rows).collect()}
+    assert found[6] > found[7] + 0.3
+
+
 @pytest.mark.parametrize("order", [1, 2, 3])
 def test_backoff_scores_equal_direct_counting(spark, documents, made_up_texts, monkeypatch, order):
     monkeypatch.setattr(language_model, "SEGMENT_BYTES", 20_000)
