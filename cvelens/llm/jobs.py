@@ -13,8 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cvelens.llm import (contamination, credentials, inner_products, language_model, languages, quality, simhash,
-                         substrings, subwords, url_filters)
+from cvelens.llm import (contamination, credentials, inner_products, language_model, languages, lexical_search, licenses,
+                         quality, simhash, substrings, subwords, url_filters)
 from cvelens.llm.storage import stored
 
 #: URL rules of host and path, and names of sites whose pages are unwanted, under any suffix, where no rule fits.
@@ -114,3 +114,21 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     found = simhash.near_duplicates(spark, _table(spark, folder, "documents"))
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def license_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Licenses in every document: the three best-known names wherever they stand, and all that the rules find."""
+    found = licenses.find_licenses(spark, _table(spark, folder, "documents"))
+    short, kept = F.filter("detections", lambda d: d["kind"] == "phrase"), F.filter("detections", lambda d: d["kept"])
+    names = lambda detections: F.array_distinct(F.transform(detections, lambda d: d["label"]))
+    starts = F.transform(short, lambda d: d["start"].cast("long"))
+    written = lambda labels: F.array_join(F.array_sort(labels), ",")
+    return found.select("doc_id", "n_words", F.size(short).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+                        F.array_max(starts).alias("last_word"), written(names(short)).alias("base_labels"),
+                        written(F.array_union(names(short), names(kept))).alias("labels"),
+                        F.coalesce(F.array_max(F.transform(kept, lambda d: d["confidence"])), F.lit(0.0)).alias("score"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    return lexical_search.best_documents(spark, _table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
