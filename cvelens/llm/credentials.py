@@ -11,7 +11,9 @@ these are reported only if they look live.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -38,6 +40,13 @@ _FOUND = "kind string, start int, end int, secret_start int, value long"
 _KINDS = ("assign", "access", "hex", "mixed")
 
 
+def _apart(weak: list[tuple], found: list[tuple]) -> list[tuple]:
+    """The weak candidates that no other finding overlaps."""
+    others = sorted((start, end) for _, start, end, _ in found)
+    starts, reach = [start for start, _ in others], [0, *accumulate((end for _, end in others), max)]
+    return [x for x in weak if reach[bisect_left(starts, x[2])] <= x[1]]
+
+
 def scan(text: str) -> list[tuple[str, int, int, int]]:
     """(kind, start, end, start of the secret part) of every candidate, by start, then kind.
 
@@ -51,7 +60,7 @@ def scan(text: str) -> list[tuple[str, int, int, int]]:
     found += [("access", m.start(), m.end(), m.start()) for m in _ACCESS.finditer(text)]
     found += [("hex", m.start(), m.end(), m.start()) for m in _HEX.finditer(text)]
     mixed = [("mixed", m.start(), m.end(), m.start()) for m in _MIXED.finditer(text)]
-    found += [x for x in mixed if not any(x[1] < f[2] and f[1] < x[2] for f in found)]
+    found += _apart(mixed, found)
     return sorted(found, key=lambda x: (x[1], _KINDS.index(x[0])))
 
 
@@ -116,7 +125,8 @@ def mask_live(spark: SparkSession, documents: DataFrame, found: DataFrame, mask:
             .filter("size(spans) > 0").groupBy("doc_id", "text_hash").agg(F.first("spans").alias("spans"))
             .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.transform(
                 "spans", lambda s: F.struct(s["secret_start"].alias("a"), s["end"].alias("b"))).alias("_spans")))
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.hash("text") == F.col("_hash"))
+    same = (F.col("document.doc_id").cast("long").eqNullSafe(F.col("_id"))
+            & (F.hash("document.text") == F.col("_hash")))
 
     @F.pandas_udf("string")
     def masked(texts, spans):
@@ -132,10 +142,10 @@ def mask_live(spark: SparkSession, documents: DataFrame, found: DataFrame, mask:
             out.append(text)
         return type(texts)(out, dtype=object)
 
-    rows = documents.join(live.hint("shuffle_hash"), same, "left")
-    changed = {"text": F.when(F.col("_spans").isNotNull(), masked("text", "_spans")).otherwise(F.col("text"))}
-    rows = rows.withColumns(changed)
-    if "n_chars" in documents.columns:
-        rows = rows.withColumn("n_chars", F.when(F.col("_spans").isNotNull(), F.length("text").cast(
-            documents.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-    return rows.select(*documents.columns)
+    # The documents' own columns can't clash with any other inside the struct.
+    rows = documents.select(F.struct("*").alias("document")).join(live.hint("shuffle_hash"), same, "left")
+    rows = rows.withColumn("_text", F.when(F.col("_spans").isNotNull(), masked("document.text", "_spans")))
+    changed = {"text": F.col("_text"), "n_chars": F.length("_text")}
+    column = lambda name: F.when(F.col("_spans").isNotNull(), changed[name].cast(documents.schema[name].dataType)).otherwise(
+        F.col("document")[name]).alias(name) if name in changed else F.col("document")[name].alias(name)
+    return rows.select(*map(column, documents.columns))

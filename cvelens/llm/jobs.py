@@ -61,6 +61,11 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(F.col("key").alias("page_id"), "language", "probability", "text_language")
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Which of the corpus's languages every document is written in, or that it is in none of them."""
+    return languages.known_languages(spark, _table(spark, folder, "documents"))
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document stand in benchmark passages, and a digest of the items found."""
     found = contamination.find_leaks(spark, _table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

@@ -13,6 +13,7 @@ which every sequence is equally likely: texts in unknown languages or scripts go
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +30,7 @@ FULL_EVIDENCE = 60.0
 PRIOR_ROWS = 10.0
 
 _BUCKETS = 1 << 15
+_HELD_LABELS = 64
 
 
 def _symbols() -> np.ndarray:
@@ -51,22 +53,26 @@ def _sequences(data: np.ndarray) -> np.ndarray:
 
 
 def _count_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each label's texts have each sequence, batch by batch."""
+    """How often each label's texts have each sequence: one table of counts a label, handed on when they are many."""
+    def rows():
+        for label, seen in counts.items():
+            found = np.flatnonzero(seen)
+            yield pa.RecordBatch.from_arrays([pa.array([label] * len(found), pa.string()), pa.array(found, pa.int64()),
+                                              pa.array(seen[found])], names=["lang", "bucket", "n"])
+        counts.clear()
+
+    counts: dict[str, np.ndarray] = {}
     for batch in batches:
-        labels, keys, counts = batch.column("lang").dictionary_encode(), [], []
-        for label, text in zip(labels.indices.to_pylist(), batch.column("text").cast(pa.binary()).to_pylist(), strict=True):
-            data = np.frombuffer(text, np.uint8)
+        for label, text in zip(batch.column("lang").to_pylist(), batch.column("text").cast(pa.binary()), strict=True):
+            if label not in counts:
+                if len(counts) == _HELD_LABELS:
+                    yield from rows()
+                counts[label] = np.zeros(_BUCKETS, np.int64)
+            data = np.frombuffer(text.as_buffer(), np.uint8)
             for low in range(0, len(data), 1 << 16):
-                seen = np.bincount(_sequences(data[low:low + (1 << 16)]))
-                seen[0] = 0
-                found = np.flatnonzero(seen)
-                keys.append(found + label * _BUCKETS)
-                counts.append(seen[found])
-        if keys:
-            key, place = np.unique(np.concatenate(keys), return_inverse=True)
-            n = np.bincount(place, np.concatenate(counts), len(key)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([labels.dictionary.take(pa.array(key // _BUCKETS)), pa.array(key % _BUCKETS),
-                                              pa.array(n)], names=["lang", "bucket", "n"])
+                counts[label] += np.bincount(_sequences(data[low:low + (1 << 16)]), minlength=_BUCKETS)
+            counts[label][0] = 0
+    yield from rows()
 
 
 def fit(documents: DataFrame) -> tuple[list[str], np.ndarray]:
@@ -172,6 +178,65 @@ def identify(spark: SparkSession, texts: DataFrame, model: tuple[list[str], np.n
                 F.array_max("text_evidence") > F.array_min("text_evidence"), best(F.col("p"))).alias("text_language")))
 
 
+class _Letters:
+    """Which characters are letters, and their lower-case forms, looked up once for each character met."""
+
+    def __init__(self):
+        self.folded = np.full(0x110000, -1, np.int32)  # 0: no letter
+
+    def fold(self, text: str) -> np.ndarray:
+        """The lower-case letters of a text, as code points."""
+        points = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
+        folded = self.folded[points]
+        for point in np.unique(points[folded < 0]).tolist():
+            letter = unicodedata.category(chr(point))[0] == "L"
+            self.folded[point] = ord(chr(point).lower()[0]) if letter else 0
+        folded = self.folded[points]
+        return folded[folded > 0]
+
+
+def _alphabet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    letters, seen = _Letters(), np.zeros(0x110000, bool)
+    for batch in batches:
+        for text in batch.column(0):
+            seen[letters.fold(text.as_py())] = True
+    yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(seen), pa.int32())], names=["letter"])
+
+
+def _judge(shared):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        alphabet, names, table = shared.value
+        letters, familiar = _Letters(), np.zeros(0x110000, bool)
+        familiar[alphabet] = True
+        for batch in batches:
+            found = []
+            for text in batch.column("text"):
+                text = text.as_py() or ""
+                own = letters.fold(text)
+                known = len(own) > 0 and 2 * np.count_nonzero(familiar[own]) >= len(own)
+                found.append(names[int(evidence(text.encode(), table)[:-1].argmax())] if known else None)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.string())], names=["doc_id", "language"])
+    return run
+
+
+def known_languages(spark: SparkSession, documents: DataFrame) -> DataFrame:
+    """The language of every document from its text alone: doc_id, in_known_language, language.
+
+    The known languages are the labels (``lang``) of the documents themselves. A text is in none of them, and its language
+    null, if it has no letters, or if fewer than half of them occur in labelled texts, in either case. Null texts have
+    no letters. One row per input row; equal texts get equal languages.
+    """
+    ship_package_code()
+    names, table = fit(documents)
+    labelled = documents.filter("lang is not null and text is not null").select(F.col("text").cast("string").alias("text"))
+    # As many rows as there are different letters, at most.
+    alphabet = labelled.mapInArrow(_alphabet, "letter int").distinct().toArrow()["letter"].to_numpy()
+    shared = spark.sparkContext.broadcast((alphabet, names, table))
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    found = texts.mapInArrow(_judge(shared), "doc_id long, language string")
+    return found.select("doc_id", F.col("language").isNotNull().alias("in_known_language"), "language")
+
+
 def page_texts(pages: DataFrame, host: Column) -> DataFrame:
     """Web pages (page_id, url, html) as input for ``identify``: visible text, declared language and host."""
     html = F.col("html")

@@ -80,7 +80,7 @@ def _fit_curve(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float,
 def fit(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Model:
     """A model from ``labels`` (doc_id, label 0 or 1) of ``documents``.
 
-    Uses up to 2 * ``rows`` texts per label; the shares of the labels are counted over all of them.
+    Uses about 2 * ``rows`` texts per label, of long ones a piece; the shares of the labels are counted over all of them.
     With labels of one kind only, or none, every text gets their share (0.5 without any label).
     """
     counts = dict(labels.filter("label in (0, 1)").groupBy("label").count().collect())

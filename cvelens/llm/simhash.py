@@ -140,10 +140,12 @@ def keep_first(spark: SparkSession, documents: DataFrame, groups: DataFrame) ->
     groups = stored(spark, groups, "near-duplicates")
     leads = F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("text_hash") == F.col("component_hash"))
     key = F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.hash("text") == F.col("_hash"))
-    kept = documents.join(groups.filter(~leads).select(*key).distinct(), same, "left_anti")
+    rows = documents.select(F.struct("*").alias("document"))  # the documents' own columns can't clash with any other
+    same = (F.col("document.doc_id").cast("long").eqNullSafe(F.col("_id"))
+            & (F.hash("document.text") == F.col("_hash")))
+    kept = rows.join(groups.filter(~leads).select(*key).distinct(), same, "left_anti")
     repeated = groups.filter(leads).groupBy(*key).count().filter("count > 1")
     if repeated.isEmpty():
-        return kept
-    return kept.join(repeated, same, "left_anti").unionByName(
-        documents.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
+        return kept.select("document.*")
+    return kept.join(repeated, same, "left_anti").select("document.*").unionByName(
+        rows.join(repeated, same, "left_semi").select("document.*").dropDuplicates(["doc_id", "text"]))
