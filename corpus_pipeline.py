@@ -16,11 +16,15 @@ from cvelens.llm.storage import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in one of the corpus's languages; those in none of them go."""
+    """Documents in one of the corpus's languages; those in none of them go. Without any labelled language all stay."""
+    model = languages.fit(docs)
+    if not model[0]:
+        return docs
     texts = docs.select(F.col("doc_id").alias("key"), "text", F.col("lang").alias("declared"), F.col("source").alias("host"))
-    unknown = languages.identify(spark, texts, languages.fit(docs)).filter("language is null").select("key", "text_hash")
-    same = F.col("doc_id").eqNullSafe(F.col("key")) & (F.hash("text") == F.col("text_hash"))
-    return docs.join(unknown, same, "left_anti")
+    found = languages.identify(spark, texts, model).filter("language is null").select("key", "text_hash").distinct()
+    rows = docs.select(F.struct("*").alias("document"))  # the documents' own columns can't clash with any other
+    same = F.col("document.doc_id").eqNullSafe(F.col("key")) & (F.hash("document.text") == F.col("text_hash"))
+    return rows.join(found, same, "left_anti").select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
