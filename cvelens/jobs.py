@@ -20,13 +20,15 @@ from cvelens.operators import quality as qu
 from cvelens.operators import reporting as ro
 from cvelens.operators import rules as ru
 from cvelens.operators import statistics as st
+from cvelens.operators import upgrades as ug
 from cvelens.operators import upkeep as up
 from cvelens.models import risk, split
 from cvelens.models.registry import latest_version, load_model_set
 from cvelens.models import training as tr
-from cvelens.plans import documents, maintenance, scoring
+from cvelens.plans import alert_upkeep, documents, maintenance, scoring
 from cvelens.plans import statistics_store as stats_store
 from cvelens.plans import training as pt
+from cvelens.streaming import incidents
 from cvelens.streaming import scoring as streaming
 from cvelens.session import as_utc, materialize, new_work_dir
 from cvelens.sources import reports as rp
@@ -294,8 +296,9 @@ def rejected_reports(spark: SparkSession, store: str, out: str | None = None) ->
     """
     s = _store(spark, store)
     out = out or new_work_dir(spark, "quarantine")
-    scoring.append_quarantine(spark, rp.rejected_reports(s.manifest, s.reports, keep_text=True), out)
-    return rp.rejected_reports(s.manifest, s.reports)
+    rejected = materialize(spark, rp.rejected_reports(s.manifest, s.reports, keep_text=True))
+    scoring.append_quarantine(spark, rejected, out)
+    return rejected.select("report_path", "reason")
 
 
 # Features -------------------------------------------------------------------
@@ -622,3 +625,27 @@ def mean_time_to_remediate(spark: SparkSession, store: str) -> DataFrame:
     """Per worst severity: resolved findings and their mean, median and 90th-percentile days open."""
     s = _store(spark, store)
     return fl.mean_time_to_remediate(s.scans, s.findings)
+
+
+def remediation_survival(spark: SparkSession, store: str) -> DataFrame:
+    """Per severity, the share of findings still open after each number of days, unfixed ones included."""
+    s = _store(spark, store)
+    return fl.remediation_survival(s.scans, s.findings)
+
+
+def upgrade_plan(spark: SparkSession, store: str) -> DataFrame:
+    """Per image and tag, which packages to upgrade to which version, most removed priority first."""
+    s = _store(spark, store)
+    return ug.upgrade_plan(s.scans, s.findings)
+
+
+def close_outdated_alerts(spark: SparkSession, store: str, out: str | None = None) -> DataFrame:
+    """Resolve active alerts whose cause is gone from the image's newest scan; the new table goes to ``out``."""
+    s = _store(spark, store)
+    out = out or new_work_dir(spark, "alerts")
+    return alert_upkeep.close_outdated_alerts(spark, s.alerts, s.scans, s.findings, s.predictions, out)
+
+
+def stream_alert_incidents(spark: SparkSession, store: str, out: str | None = None, gap: str = "24 hours") -> DataFrame:
+    """Alerts as incidents per image and tag, kept up to date as alerts stream in."""
+    return incidents.stream_alert_incidents(spark, store, out or new_work_dir(spark, "incidents"), gap)

@@ -148,17 +148,19 @@ def new_model_version(now: dt.datetime | None = None) -> str:
 
 
 def metrics_rows(spark: SparkSession, version: str, detector: AnomalyDetector, risk_eval: dict,
-                 train_eval: dict, cv: tuple[float, float, list[float]], importances, timestamp) -> DataFrame:
-    """One ``model_metrics`` row per model, with parameters and extras as JSON."""
+                 train_eval: dict, cv: tuple[float, float, list[float]], importances, timestamp,
+                 params: RiskForestParams | None = None, contamination: float = CONTAMINATION) -> DataFrame:
+    """One ``model_metrics`` row per model, with the parameters it was trained with and extras as JSON."""
+    params = params or RiskForestParams()
     def dec(x):
         return None if x is None else round(float(x), 4)
-    anomaly_json = json.dumps({"n_estimators": detector.forest.n_trees, "contamination": CONTAMINATION,
+    anomaly_json = json.dumps({"n_estimators": detector.forest.n_trees, "contamination": contamination,
                                "max_samples": detector.forest.psi, "threshold": detector.threshold,
                                "flagged": detector.flagged,
                                "flagged_share": detector.flagged / max(detector.training_rows, 1),
                                "n_features": len(ANOMALY_INPUTS)})
     top5 = [name for name, _, rank in sorted(importances, key=lambda t: t[2]) if rank <= 5]
-    risk_json = json.dumps({"n_estimators": 200, "max_depth": 10, "cv_folds": 5,
+    risk_json = json.dumps({"n_estimators": params.num_trees, "max_depth": params.max_depth, "cv_folds": len(cv[2]),
                             "cv_mean_accuracy": cv[0], "cv_std_accuracy": cv[1], "top_features": top5})
     rows = [
         ("anomaly_detector", version, detector.training_rows, None, None, None, None, None, None, None,

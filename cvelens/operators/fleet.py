@@ -208,8 +208,8 @@ def finding_changes(scans: DataFrame, findings: DataFrame, bucket_hours: int = 1
     """Findings new since, or resolved since, the previous scan of the same image and tag.
 
     Scans whose header counts findings that were never stored are skipped, so
-    a lost upload is not read as "everything fixed".  A clean previous scan
-    counts even if it has no scan_id; all findings are then new.  Each (scan, previous)
+    a lost upload is not read as "everything fixed".  A clean scan counts even
+    if it has no scan_id: what it resolved, and what is new after it.  Each (scan, previous)
     link is fanned out into two lookup rows - the scan's own id tagged "now"
     and the previous scan's id tagged "before" - so one join with the distinct
     (scan, advisory, package) pairs and one aggregate compare both sets.
@@ -217,16 +217,16 @@ def finding_changes(scans: DataFrame, findings: DataFrame, bucket_hours: int = 1
     pairs = findings.filter(F.col("scan_id").isNotNull()).select(
         "scan_id", "cve_id", "package_name").distinct()
     links = (previous_scans(eligible_scans(scans, findings), bucket_hours, hot_rows)
-             .filter(F.col("previous_ts").isNotNull() & F.col("scan_id").isNotNull())
-             .select("scan_id", "previous_scan_id", "image_name", "image_tag"))
+             .filter(F.col("previous_ts").isNotNull())
+             .select("id", "scan_id", "previous_scan_id", "image_name", "image_tag"))
     lookups = links.select(
-        "scan_id", "previous_scan_id", "image_name", "image_tag",
+        "id", "scan_id", "previous_scan_id", "image_name", "image_tag",
         F.explode(F.array(F.struct(F.col("scan_id").alias("key"), F.lit(True).alias("now")),
                           F.struct(F.col("previous_scan_id").alias("key"), F.lit(False).alias("now"))))
         .alias("l")).select("*", "l.key", "l.now").drop("l")
     keys = ["scan_id", "previous_scan_id", "image_name", "image_tag", "cve_id", "package_name"]
     seen = (lookups.join(pairs.withColumnRenamed("scan_id", "key"), "key")
-            .groupBy(*keys).agg(F.bool_or("now").alias("in_now"), F.bool_or(~F.col("now")).alias("in_before")))
+            .groupBy("id", *keys).agg(F.bool_or("now").alias("in_now"), F.bool_or(~F.col("now")).alias("in_before")))
     return (seen.filter(F.col("in_now") != F.col("in_before"))
             .select(*keys, F.when(F.col("in_now"), "new").otherwise("resolved").alias("change")))
 
@@ -250,7 +250,7 @@ WHERE l.previous IS NOT NULL AND NOT EXISTS (SELECT 1 FROM pr o WHERE o.scan_id
 UNION ALL
 SELECT l.scan_id, l.previous_scan_id, l.image_name, l.image_tag, o.cve_id, o.package_name, 'resolved'
 FROM l JOIN pr o ON o.scan_id = l.previous_scan_id
-WHERE l.scan_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM pr n WHERE n.scan_id = l.scan_id
+WHERE NOT EXISTS (SELECT 1 FROM pr n WHERE n.scan_id = l.scan_id
   AND n.cve_id = o.cve_id AND n.package_name = o.package_name)
 """
 
@@ -297,32 +297,93 @@ def eligible_scans(scans: DataFrame, findings: DataFrame) -> DataFrame:
             .drop("has_rows"))
 
 
-def remediation_times(scans: DataFrame, findings: DataFrame, bucket_hours: int = 1,
+def finding_stretches(scans: DataFrame, findings: DataFrame, bucket_hours: int = 1,
                       hot_rows: int = HOT_BUCKET_ROWS) -> DataFrame:
-    """Per image, tag, advisory and package that is no longer open: how long it stayed open.
+    """Per image, tag, advisory and package: each stretch of scans in a row that list it.
+
+    A finding that disappears and comes back starts a new stretch.  ``resolved_at``
+    is the time of the first scan after the stretch, null while it lasts;
+    ``severity`` is the worst one in it.  Only scans with stored findings
+    count, so a lost upload is not read as a fix; scans at one instant count as one.
 
-    ``resolved_at`` is the time of the first scan strictly after the last
-    sighting (the earliest scan whose predecessor has the sighting's time);
-    ``days_open`` counts whole days from the first sighting to it.  Only scans
-    with stored findings count, so a lost upload is not read as a fix.
+    Every sighting marks its own instant and the next one of its image and tag.
+    Where only one of both marks stands, a stretch starts or has ended, so only
+    these few turning points are ordered per finding, never all sightings.
     """
+    series = ["image_name", "image_tag"]
+    keys = [*series, "cve_id", "package_name"]
     elig = eligible_scans(scans, findings)
-    sightings = (findings.select("scan_id", "cve_id", "package_name", "severity")
-                 .join(elig.select("scan_id", "id", "scan_timestamp", "image_name", "image_tag"), "scan_id"))
-    keys = ["image_name", "image_tag", "cve_id", "package_name"]
-    spans = sightings.groupBy(*keys).agg(
-        F.min("scan_timestamp").alias("first_seen"),
-        F.max(F.struct("scan_timestamp", "id", "scan_id")).alias("last"),
-        F.min(severity_rank_expr()).alias("worst_rank"))
+    seen = (findings.select("scan_id", "cve_id", "package_name", "severity")
+            .join(elig.select("scan_id", "scan_timestamp", *series), "scan_id")
+            .groupBy(*keys, "scan_timestamp").agg(F.min(severity_rank_expr()).alias("rank")))
+    following = (previous_scans(elig, bucket_hours, hot_rows).filter(F.col("previous_ts").isNotNull())
+                 .select(*series, F.col("previous_ts").alias("scan_timestamp"), F.col("scan_timestamp").alias("next_ts"))
+                 .distinct())
+    marks = seen.join(following, [*series, "scan_timestamp"], "left").select(*keys, F.explode(F.array(
+        F.struct(F.col("scan_timestamp").alias("at"), F.lit(True).alias("here")),
+        F.struct(F.col("next_ts").alias("at"), F.lit(False).alias("here")))).alias("m"))
+    turns = (marks.filter(F.col("m.at").isNotNull()).groupBy(*keys, F.col("m.at").alias("at"))
+             .agg(F.bool_or("m.here").alias("listed"), F.bool_and("m.here").alias("first"))
+             .filter(F.col("first") | ~F.col("listed")))
+    in_order = Window.partitionBy(*keys).orderBy("at")
+    stretches = turns.withColumn("resolved_at", F.lead("at").over(in_order)).filter("listed").select(
+        *keys, F.col("at").alias("first_seen"), "resolved_at")
+    inside = (F.col("scan_timestamp") >= F.col("first_seen")) & F.coalesce(
+        F.col("scan_timestamp") < F.col("resolved_at"), F.lit(True))
+    return (seen.join(stretches, keys).filter(inside).groupBy(*keys, "first_seen", "resolved_at")
+            .agg(F.max("scan_timestamp").alias("last_seen"), F.min("rank").alias("worst_rank"))
+            .select(*keys, "first_seen", "last_seen", "resolved_at", rank_to_severity("worst_rank").alias("severity")))
+
+
+def remediation_times(scans: DataFrame, findings: DataFrame, bucket_hours: int = 1,
+                      hot_rows: int = HOT_BUCKET_ROWS) -> DataFrame:
+    """Each stretch in which a finding was open and that has ended: how many whole days it lasted."""
+    ended = finding_stretches(scans, findings, bucket_hours, hot_rows).filter(F.col("resolved_at").isNotNull())
+    return ended.select("image_name", "image_tag", "cve_id", "package_name", "first_seen", "last_seen", "resolved_at",
+                        whole_days_between("resolved_at", "first_seen").alias("days_open"), "severity")
+
+
+def remediation_survival(scans: DataFrame, findings: DataFrame) -> DataFrame:
+    """Per severity and number of days: the share of findings still open after them (Kaplan-Meier).
+
+    Findings not yet fixed count as open up to the newest scan of their image
+    and tag, where averages over resolved ones leave them out and look too good.
+    """
     series = ["image_name", "image_tag"]
-    links = (previous_scans(elig, bucket_hours, hot_rows).filter(F.col("previous_ts").isNotNull())
-             .groupBy(*series, "previous_ts").agg(F.min("scan_timestamp").alias("resolved_at")))
-    resolved = (spans.withColumn("previous_ts", F.col("last.scan_timestamp"))
-                .join(links, series + ["previous_ts"]))
-    return resolved.select(
-        *keys, "first_seen", F.col("last.scan_timestamp").alias("last_seen"), "resolved_at",
-        whole_days_between("resolved_at", "first_seen").alias("days_open"),
-        rank_to_severity("worst_rank").alias("severity"))
+    newest = eligible_scans(scans, findings).groupBy(*series).agg(F.max("scan_timestamp").alias("newest"))
+    until = F.coalesce("resolved_at", "newest")
+    per_day = (finding_stretches(scans, findings).join(newest, series)
+               .groupBy("severity", whole_days_between(until, "first_seen").cast("bigint").alias("days_open"))
+               .agg(F.count(F.lit(1)).alias("n"), F.count("resolved_at").alias("resolved")))
+    # One row per severity and day from here on.
+    by_day = Window.partitionBy("severity").orderBy("days_open")
+    at_risk = per_day.withColumn("at_risk", F.sum("n").over(by_day.rowsBetween(0, Window.unboundedFollowing)))
+    share = F.product(1 - F.col("resolved") / F.col("at_risk")).over(by_day)
+    return at_risk.withColumn("share_open", share).filter("resolved > 0").select(
+        "severity", "days_open", "at_risk", "resolved", "share_open")
+
+
+REMEDIATION_SURVIVAL_SQL = """
+WITH known AS (SELECT DISTINCT scan_id FROM vulnerabilities),
+e AS (SELECT s.*, DENSE_RANK() OVER (PARTITION BY image_name, image_tag ORDER BY scan_timestamp) AS step,
+             MAX(scan_timestamp) OVER (PARTITION BY image_name, image_tag) AS newest
+      FROM scan_results s LEFT JOIN known k ON s.scan_id = k.scan_id
+      WHERE scan_timestamp IS NOT NULL AND NOT (COALESCE(total_vulnerabilities, 0) > 0 AND k.scan_id IS NULL)),
+seen AS (SELECT image_name, image_tag, cve_id, package_name, step, scan_timestamp, newest,
+                MIN(CASE severity WHEN 'CRITICAL' THEN 1 WHEN 'HIGH' THEN 2 WHEN 'MEDIUM' THEN 3 WHEN 'LOW' THEN 4 ELSE 5 END) AS r
+         FROM vulnerabilities v JOIN e ON v.scan_id = e.scan_id GROUP BY ALL),
+runs AS (SELECT *, step - ROW_NUMBER() OVER (PARTITION BY image_name, image_tag, cve_id, package_name ORDER BY step) AS run FROM seen),
+stretch AS (SELECT image_name, image_tag, MIN(r) AS r, MIN(scan_timestamp) AS first_seen, MAX(step) AS last_step, MAX(newest) AS newest
+            FROM runs GROUP BY image_name, image_tag, cve_id, package_name, run),
+days AS (SELECT r, (epoch_us(COALESCE(n.t, newest)) - epoch_us(first_seen)) // 86400000000 AS d, n.t IS NOT NULL AS done
+         FROM stretch LEFT JOIN (SELECT DISTINCT image_name, image_tag, step, scan_timestamp AS t FROM e) n
+           ON n.image_name = stretch.image_name AND n.image_tag = stretch.image_tag AND n.step = last_step + 1),
+counted AS (SELECT r, d, COUNT(*) FILTER (WHERE done) AS resolved,
+                   SUM(COUNT(*)) OVER (PARTITION BY r ORDER BY d DESC) AS at_risk FROM days GROUP BY r, d)
+SELECT ['CRITICAL', 'HIGH', 'MEDIUM', 'LOW', 'UNKNOWN'][r] AS severity, d AS days_open, CAST(at_risk AS BIGINT) AS at_risk, resolved,
+       (SELECT PRODUCT(1 - o.resolved / o.at_risk) FROM counted o WHERE o.r = c.r AND o.d <= c.d) AS share_open
+FROM counted c WHERE resolved > 0
+"""
 
 
 def severity_rank_expr():
@@ -336,7 +397,7 @@ def rank_to_severity(rank_col: str):
 
 
 def mean_time_to_remediate(scans: DataFrame, findings: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Per worst severity: resolved findings, mean days open, and approximate median and 90th percentile."""
+    """Per worst severity: stretches of findings that ended, mean days open, and approximate median and 90th percentile."""
     times = remediation_times(scans, findings)
     return (times.groupBy("severity").agg(
         F.count(F.lit(1)).alias("resolved"),

@@ -48,6 +48,6 @@ def train_security_models(spark: SparkSession, scans: DataFrame, findings: DataF
     cv = cross_validate(split.filter(F.col("part") == "train"), params, folds)
     version = new_model_version(now)
     save_model_set(spark, model_root, version, detector, risk)
-    metrics = metrics_rows(spark, version, detector, test_eval, train_eval, cv, risk.importances, now)
+    metrics = metrics_rows(spark, version, detector, test_eval, train_eval, cv, risk.importances, now, params)
     append_metrics(metrics, out_store)
     return metrics.select(*METRICS_COLUMNS), detector, risk, version

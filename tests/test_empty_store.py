@@ -7,7 +7,8 @@ from cvelens.__main__ import job_names
 from cvelens.sources.tables import TABLE_SCHEMAS, table_path
 
 NEEDS_TRAINING_ROWS = {"fit_anomaly_detector", "score_anomalies", "score_risk", "risk_feature_importance",
-                       "cross_validate_risk_model", "predict_scans", "train_security_models"}
+                       "cross_validate_risk_model", "predict_scans", "train_security_models",
+                       "score_with_saved_models"}
 
 
 @pytest.fixture(scope="module")

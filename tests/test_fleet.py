@@ -8,6 +8,8 @@ from cvelens.operators import fleet as fl
 from cvelens.operators import quality as qu
 from cvelens.operators import rules as ru
 from cvelens.operators import statistics as st
+from cvelens.operators import upgrades as ug
+from cvelens.plans import alert_upkeep
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows, duck
 
@@ -18,6 +20,10 @@ CASES = [
     ("latest_image_posture", jobs.latest_image_posture, fl.LATEST_IMAGE_POSTURE_SQL),
     ("finding_changes", jobs.finding_changes, fl.FINDING_CHANGES_SQL),
     ("finding_lifetimes", jobs.finding_lifetimes, fl.FINDING_LIFETIMES_SQL),
+    ("remediation_survival", jobs.remediation_survival, fl.REMEDIATION_SURVIVAL_SQL),
+    ("upgrade_plan", jobs.upgrade_plan, ug.UPGRADE_PLAN_SQL),
+    ("close_outdated_alerts", jobs.close_outdated_alerts, alert_upkeep.CLOSE_OUTDATED_ALERTS_SQL),
+    ("stream_alert_incidents", jobs.stream_alert_incidents, alert_upkeep.ALERT_INCIDENTS_SQL),
     ("vulnerability_statistics", jobs.vulnerability_statistics, st.VULNERABILITY_STATISTICS_SQL),
     ("risk_label", jobs.risk_label, ru.RISK_LABEL_SQL),
     ("generate_alerts", jobs.generate_alerts, ru.GENERATE_ALERTS_SQL),
@@ -75,17 +81,18 @@ def _brute_remediation(store):
     names = {1: "CRITICAL", 2: "HIGH", 3: "MEDIUM", 4: "LOW", 5: "UNKNOWN"}
     out = {}
     for (img, tag), ss in series.items():
-        seen = {}
+        listed = collections.defaultdict(dict)  # per instant: each finding's worst severity
         for s in ss:
             for cve, pkg, sev in by_scan.get(s[1], []):
-                first, last, worst = seen.get((cve, pkg), (s[2], (s[2], s[0]), 5))
-                seen[(cve, pkg)] = (min(first, s[2]), max(last, (s[2], s[0])), min(worst, rank.get(sev, 5)))
-        for (cve, pkg), (first, last, worst) in seen.items():
-            later = [s[2] for s in ss if s[2] > last[0]]
-            if later:
-                resolved = min(later)
-                days = int((resolved - first).total_seconds() // 86400)
-                out[(img, tag, cve, pkg)] = (resolved, days, names[worst])
+                listed[s[2]][cve, pkg] = min(listed[s[2]].get((cve, pkg), 5), rank.get(sev, 5))
+        still = {}  # findings of the instant before: since when, and how bad
+        for at in sorted({s[2] for s in ss}):
+            for finding in still.keys() - listed[at].keys():
+                first, worst = still.pop(finding)
+                out[(img, tag, *finding, first)] = (at, int((at - first).total_seconds() // 86400), names[worst])
+            for finding, worst in listed[at].items():
+                first, before = still.get(finding, (at, 5))
+                still[finding] = first, min(worst, before)
     return out
 
 
@@ -95,10 +102,12 @@ def test_remediation_times_brute_force(spark, store_name):
     from cvelens.sources.tables import ScanStore
     s = ScanStore(spark, store)
     want = _brute_remediation(store)
-    got = {(r.image_name, r.image_tag, r.cve_id, r.package_name): (r.resolved_at, r.days_open, r.severity)
+    utc = lambda t: t.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    want = {(*k[:4], utc(k[4])): v for k, v in want.items()}
+    got = {(r.image_name, r.image_tag, r.cve_id, r.package_name, utc(r.first_seen)): (r.resolved_at, r.days_open, r.severity)
            for r in fl.remediation_times(s.scans, s.findings).collect()}
     assert got.keys() == want.keys()
     for k, (resolved, days, sev) in want.items():
         g = got[k]
-        assert g[0].replace(tzinfo=None) == resolved.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        assert utc(g[0]) == utc(resolved)
         assert (g[1], g[2]) == (days, sev)

@@ -213,7 +213,7 @@ def test_every_stored_scan_gets_features(spark, odd, run):
 def test_stored_key_narrowing_keeps_anti_join_results(spark):
     existing = spark.createDataFrame([(k,) for k in ["a", "b", "c", None, "b"]], "scan_id STRING")
     new = spark.createDataFrame([(k,) for k in ["b", "d", None, "d"]], "scan_id STRING")
-    plain = new.join(scoring.stored_keys_among(existing, new, "scan_id", None), "scan_id", "left_anti")
-    narrowed = new.join(scoring.stored_keys_among(existing, new, "scan_id", 4), "scan_id", "left_anti")
+    plain = new.join(scoring.stored_keys_among(existing, new, ["scan_id"], None), "scan_id", "left_anti")
+    narrowed = new.join(scoring.stored_keys_among(existing, new, ["scan_id"], 4), "scan_id", "left_anti")
     assert sorted(plain.collect(), key=str) == sorted(narrowed.collect(), key=str)
     assert sorted(r.scan_id or "" for r in narrowed.collect()) == ["", "d", "d"]
