@@ -22,7 +22,7 @@ from cvelens.operators import rules as ru
 from cvelens.operators import statistics as st
 from cvelens.operators import upgrades as ug
 from cvelens.operators import upkeep as up
-from cvelens.models import risk, split
+from cvelens.models import forecast, risk, split
 from cvelens.models.registry import latest_version, load_model_set
 from cvelens.models import training as tr
 from cvelens.plans import alert_upkeep, documents, maintenance, scoring
@@ -306,14 +306,15 @@ def rejected_reports(spark: SparkSession, store: str, out: str | None = None) ->
 def build_scan_features(spark: SparkSession, store: str, out: str | None = None) -> DataFrame:
     """The 30 model features of every stored scan (flagship job).
 
-    With ``out``, scans without stored features (in ``store`` or ``out``) get
-    them appended to ``out``'s ml_features: the 17 stored features rounded to
-    their decimal types, all 30 as JSON text, and the feature timestamp.
+    Features are computed for scans that have none stored (in ``store`` or
+    ``out``) and appended to the ml_features of ``out``, by default a fresh folder:
+    the 17 stored features rounded to their decimal types, all 30 as JSON text,
+    and the feature timestamp.  All others are read back.
     """
     s = _store(spark, store)
-    if out is not None:
-        scoring.backfill_features(spark, s.scans, [store, out], None, out)
-    return fe.scan_features(s.scans, s.findings)
+    out = out or new_work_dir(spark, "features")
+    scoring.backfill_features(spark, s.scans, [store, out], None, out)
+    return scoring.kept_features(spark, s.scans, s.findings, [store, out])
 
 
 def scan_history(spark: SparkSession, store: str) -> DataFrame:
@@ -649,3 +650,9 @@ def close_outdated_alerts(spark: SparkSession, store: str, out: str | None = Non
 def stream_alert_incidents(spark: SparkSession, store: str, out: str | None = None, gap: str = "24 hours") -> DataFrame:
     """Alerts as incidents per image and tag, kept up to date as alerts stream in."""
     return incidents.stream_alert_incidents(spark, store, out or new_work_dir(spark, "incidents"), gap)
+
+
+def forecast_new_criticals(spark: SparkSession, store: str) -> DataFrame:
+    """For every scan, the probability that the image's next scan brings a new critical finding, and what it brought."""
+    s = _store(spark, store)
+    return forecast.forecast_new_criticals(spark, s.scans, s.findings)
