@@ -150,17 +150,21 @@ DRAW_SURPLUS = 1.5
 
 def draw_samples(spark: SparkSession, df: DataFrame, key: str, n_trees: int, psi: int, n: int,
                  seed: int) -> DataFrame:
-    """At least ``psi`` of the ``n`` rows for each tree, those with the lowest ``hash`` of (key, tree)."""
-    share = DRAW_SURPLUS * psi / n
+    """At least ``psi`` of the ``n`` rows for each tree, with a ``hash`` to choose among them.
+
+    One hash deals a row to at most one of as many trees as the wanted share
+    allows, so over many rows a single hash serves all trees.
+    """
+    share = min(1.0, DRAW_SURPLUS * psi / n)
     while True:
-        bound = (1 << 63) - 1 if share >= 1 else -(1 << 63) + int(share * float(1 << 64))
-        trees = F.filter(F.sequence(F.lit(0), F.lit(n_trees - 1)),
-                         lambda t: F.xxhash64(F.lit(seed), F.col(key), t) <= F.lit(bound))
-        drawn = materialize(spark, df.withColumn("tree", F.explode(trees)).withColumn(
-            "hash", F.xxhash64(F.lit(seed), F.col(key), F.col("tree"))))
+        dealt = int(1 / share)  # trees served by one hash
+        place = lambda r: F.floor(F.pmod(F.xxhash64(F.lit(seed), F.col(key), F.lit(r)), F.lit(1 << 53)) / F.lit(share * (1 << 53)))
+        trees = F.array(*(F.when(place(r) < min(dealt, n_trees - r), place(r).cast("int") + r) for r in range(0, n_trees, dealt)))
+        drawn = materialize(spark, df.withColumn("tree", F.explode(F.array_compact(trees))).withColumn(
+            "hash", F.xxhash64(F.lit(seed), F.col(key), F.col("tree"), F.lit("order"))))
         if share >= 1 or drawn.groupBy("tree").count().filter(F.col("count") >= psi).count() == n_trees:
             return drawn
-        share *= 2
+        share = min(1.0, share * 2)
 
 
 def fit_isolation_forest(spark: SparkSession, df: DataFrame, features: list[str], key: str = "scan_id",
