@@ -25,7 +25,7 @@ from cvelens.operators import upkeep as up
 from cvelens.models import forecast, risk, split
 from cvelens.models.registry import latest_version, load_model_set
 from cvelens.models import training as tr
-from cvelens.plans import alert_upkeep, documents, maintenance, scoring
+from cvelens.plans import advisory_sketches, alert_upkeep, documents, maintenance, scoring
 from cvelens.plans import statistics_store as stats_store
 from cvelens.plans import training as pt
 from cvelens.streaming import incidents
@@ -656,3 +656,22 @@ def forecast_new_criticals(spark: SparkSession, store: str) -> DataFrame:
     """For every scan, the probability that the image's next scan brings a new critical finding, and what it brought."""
     s = _store(spark, store)
     return forecast.forecast_new_criticals(spark, s.scans, s.findings)
+
+
+def fixes_already_installed(spark: SparkSession, store: str) -> DataFrame:
+    """Current findings whose installed version is at or past the fixed one: outdated advisory data or leftovers."""
+    s = _store(spark, store)
+    return ug.fixes_already_installed(s.scans, s.findings)
+
+
+def finding_count_shifts(spark: SparkSession, store: str) -> DataFrame:
+    """Per image and tag, the day from which its scans list lastingly more or fewer findings."""
+    return st.finding_count_shifts(_store(spark, store).scans)
+
+
+def advisory_count_rollups(spark: SparkSession, store: str, out: str | None = None, period: str = "month", as_of=None) -> DataFrame:
+    """About how many distinct advisories each month (week, quarter, year) and severity has, from stored daily sketches."""
+    s = _store(spark, store)
+    out = out or new_work_dir(spark, "sketches")
+    advisory_sketches.keep_sketches(spark, s.scans, s.findings, [store, out], out, as_of)
+    return advisory_sketches.advisory_counts(scoring.stored(spark, [store, out], "advisory_sketches"), period)

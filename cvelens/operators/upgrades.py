@@ -78,3 +78,39 @@ SELECT image_name, image_tag, CAST(ROW_NUMBER() OVER (PARTITION BY image_name, i
        COUNT(*) - COUNT(priority) AS open_advisories, SUM(priority) AS priority_removed
 FROM a JOIN t USING (image_name, image_tag, package_name) GROUP BY image_name, image_tag, package_name
 """
+
+
+def fixes_already_installed(scans: DataFrame, findings: DataFrame) -> DataFrame:
+    """Findings of the current scans whose installed version is at or past the fixed one.
+
+    The package was upgraded, yet the scanner still reports it: its advisory data is out of date, or the
+    old files were left behind.  An epoch (``1:`` before the version) counts only if both versions have one.
+    """
+    current = current_usable_scans(scans, findings).select("image_name", "image_tag", "scan_id")
+    epoch = "^[0-9]+:"
+    both = F.col("installed_version").rlike(epoch) & F.col("fixed_version").rlike(epoch)
+    key = lambda name: version_key(F.when(both, F.col(name)).otherwise(F.regexp_replace(name, epoch, "")))
+    installed, fixed = key("installed_version"), key("fixed_version")
+    rows = findings.filter(fix_available() & (F.size(fixed) > 0) & (F.size(installed) > 0) & (installed >= fixed))
+    return rows.join(current, "scan_id").select("image_name", "image_tag", "package_name", "cve_id", "installed_version",
+                                                "fixed_version", priority_score().alias("priority_score")).distinct()
+
+
+FIXES_ALREADY_INSTALLED_SQL = f"""
+WITH v AS (
+  SELECT *, regexp_matches(installed_version, '^[0-9]+:') AND regexp_matches(fixed_version, '^[0-9]+:') AS both_epochs
+  FROM vulnerabilities WHERE fixed_version IS NOT NULL AND fixed_version NOT IN ('', 'N/A')),
+k AS (
+  SELECT *, list_transform(regexp_extract_all(CASE WHEN both_epochs THEN installed_version
+                             ELSE regexp_replace(installed_version, '^[0-9]+:', '') END, '[0-9]+'), lambda n: CAST(n AS HUGEINT)) AS installed,
+            list_transform(regexp_extract_all(CASE WHEN both_epochs THEN fixed_version
+                             ELSE regexp_replace(fixed_version, '^[0-9]+:', '') END, '[0-9]+'), lambda n: CAST(n AS HUGEINT)) AS fixed
+  FROM v)
+SELECT DISTINCT c.image_name, c.image_tag, package_name, cve_id, installed_version, fixed_version,
+       CAST(LEAST(GREATEST(
+         CASE severity WHEN 'CRITICAL' THEN 40 WHEN 'HIGH' THEN 30 WHEN 'MEDIUM' THEN 20 WHEN 'LOW' THEN 10 ELSE 5 END
+         + COALESCE(2.5 * cvss_score, 0) + COALESCE(20 * epss_score, 0)
+         + CASE WHEN exploit_available THEN 15 ELSE 0 END, 0), 100) AS DECIMAL(7,4)) AS priority_score
+FROM k JOIN ({CURRENT_USABLE_SQL}) c ON k.scan_id = c.scan_id
+WHERE len(installed) > 0 AND len(fixed) > 0 AND installed >= fixed
+"""

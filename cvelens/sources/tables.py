@@ -61,6 +61,7 @@ TABLE_SCHEMAS: dict[str, str] = {
         "avg_epss_score DECIMAL(5,4), high_epss_count INT, days_since_last_scan INT, "
         "scan_frequency DECIMAL(10,4), features_json STRING"
     ),
+    "advisory_sketches": "day DATE, severity STRING, findings BIGINT, sketch BINARY",
 }
 
 # Tables that the reporting screens may read through ``read_table``.

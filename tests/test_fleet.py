@@ -22,6 +22,8 @@ CASES = [
     ("finding_lifetimes", jobs.finding_lifetimes, fl.FINDING_LIFETIMES_SQL),
     ("remediation_survival", jobs.remediation_survival, fl.REMEDIATION_SURVIVAL_SQL),
     ("upgrade_plan", jobs.upgrade_plan, ug.UPGRADE_PLAN_SQL),
+    ("fixes_already_installed", jobs.fixes_already_installed, ug.FIXES_ALREADY_INSTALLED_SQL),
+    ("finding_count_shifts", jobs.finding_count_shifts, st.FINDING_COUNT_SHIFTS_SQL),
     ("close_outdated_alerts", jobs.close_outdated_alerts, alert_upkeep.CLOSE_OUTDATED_ALERTS_SQL),
     ("stream_alert_incidents", jobs.stream_alert_incidents, alert_upkeep.ALERT_INCIDENTS_SQL),
     ("vulnerability_statistics", jobs.vulnerability_statistics, st.VULNERABILITY_STATISTICS_SQL),
@@ -111,3 +113,16 @@ def test_remediation_times_brute_force(spark, store_name):
         g = got[k]
         assert utc(g[0]) == utc(resolved)
         assert (g[1], g[2]) == (days, sev)
+
+
+def test_advisory_counts_from_stored_sketches(spark, sf001, scratch_dir, monkeypatch):
+    exact = duck(sf001).sql("""
+        SELECT date_trunc('month', s.scan_timestamp AT TIME ZONE 'UTC')::DATE, v.severity, COUNT(*), COUNT(DISTINCT v.cve_id)
+        FROM vulnerabilities v JOIN scan_results s ON v.scan_id = s.scan_id
+        WHERE s.scan_timestamp < TIMESTAMPTZ '2025-07-01 00:00:00+00' GROUP BY ALL""").fetchall()
+    exact = {(month, severity): counts for month, severity, *counts in exact}
+    for _ in range(2):  # the second run reads the sketches of the first
+        found = {(r.period_start, r.severity): (r.findings, r.approx_advisories)
+                 for r in jobs.advisory_count_rollups(spark, sf001, scratch_dir).collect()}
+        assert found.keys() == exact.keys()
+        assert all(found[k][0] == n and abs(found[k][1] - distinct) <= max(1, 0.05 * distinct) for k, (n, distinct) in exact.items())
