@@ -14,11 +14,12 @@ from __future__ import annotations
 
 from functools import partial
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Listed keys one cascade takes; its bits are literals in the query and are sent to every task.
-MAX_KEYS = 1_000_000
+MAX_KEYS = 10_000_000
 
 _HASHES = 7
 
@@ -30,22 +31,20 @@ def _bits(key: Column, level: int, size: int) -> list[Column]:
 
 def _known(key: Column, level: int, words: list[int]) -> Column:
     """Whether the filter of a level, given as 64-bit words, has all bits of a key."""
-    bits, filled = F.array(*(F.lit(w).cast("long") for w in words)), F.lit(True)
-    for bit in _bits(key, level, 64 * len(words)):
-        word = F.get(bits, F.shiftright(bit, 6).cast("int"))
-        filled &= F.getbit(word, bit.bitwiseAND(F.lit(63)).cast("int")) == 1
-    return filled
+    # One text for all words, which the optimizer turns into an array before any row is read.
+    bits = F.split(F.lit(",".join(map(str, words))), ",").cast("array<bigint>")
+    filled = lambda bit: F.getbit(F.get(bits, F.shiftright(bit, 6).cast("int")), bit.bitwiseAND(F.lit(63)).cast("int")) == 1
+    return F.forall(F.array(*_bits(key, level, 64 * len(words))), filled)
 
 
 def _encode(keys: DataFrame, level: int, size: int) -> list[int]:
     """The filter of the given keys; at most ``size`` / 64 words come back, whatever the number of rows."""
     bit = F.explode(F.array(*_bits(F.col("key"), level, size)))
     word = F.expr("bit_or(shiftleft(1L, cast(bit & 63 as int)))")
-    rows = keys.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("at")).agg(word.alias("w")).collect()
-    words = [0] * (size // 64)
-    for at, w in rows:
-        words[at] = w
-    return words
+    rows = keys.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("at")).agg(word.alias("w")).toArrow()
+    words = np.zeros(size // 64, np.int64)
+    words[rows["at"].to_numpy()] = rows["w"].to_numpy()
+    return words.tolist()
 
 
 def build_cascade(listed: DataFrame, universe: DataFrame) -> list[list[int]]:
@@ -53,7 +52,7 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> list[list[int]]:
     inside, levels = listed.select("key").filter("key is not null").distinct(), []
     if (n := inside.count()) > MAX_KEYS:
         raise ValueError(f"{n} listed keys; a cascade takes {MAX_KEYS}")
-    outside = universe.select("key").filter("key is not null").join(F.broadcast(inside), "key", "left_anti")
+    outside = universe.select("key").filter("key is not null").join(inside, "key", "left_anti")
     while n:
         size = 64 * max(1, -(-n * 20 // 64))  # 20 bits a key let about one other key in 10,000 through
         levels.append(_encode(inside, len(levels), size))

@@ -36,6 +36,12 @@ def test_cascade_is_exact_for_every_key_of_the_universe(spark):
     assert url_filters.build_cascade(universe.limit(0), universe) == []
 
 
+def test_cascade_of_many_keys(spark):
+    universe = spark.range(1_200_000).select("id", F.concat(F.lit("site-"), "id", F.lit(".example")).alias("key"))
+    levels = url_filters.build_cascade(universe.filter("id % 2 = 0"), universe)
+    assert universe.filter(url_filters.contains(levels, F.col("key")) != (F.col("id") % 2 == 0)).count() == 0
+
+
 def test_languages_of_held_out_texts_and_other_scripts(spark):
     rng = random.Random(1)
     parts = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["str", "eng", "ich", "ung"]}  # two made-up languages
