@@ -75,7 +75,6 @@ def _parts(marks: DataFrame, part_turns: int) -> DataFrame:
     return parts.withColumns({"initials": F.concat(before, "initials"), "alone": F.count("*").over(whole) == 1})
 
 
-@lru_cache(maxsize=1 << 14)
 def _illegal(initials: str) -> int:
     return sum(initials[k:k + 2] not in _ORDER for k in range(len(initials) - 1))
 
@@ -86,11 +85,13 @@ _WAYS = pa.list_(pa.struct([("source", pa.int32()), ("target", pa.int32()), ("co
 
 def _solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For a whole conversation cost and plan, for a part of one the best ways between all states."""
+    # Most conversations look alike once their turns are single characters.
+    repair_turns, count_illegal = (lru_cache(maxsize=1 << 14)(f) for f in (edit_trails.repair_turns, _illegal))
     for batch in batches:
-        illegal = [_illegal(text) for text in batch.column("initials").to_pylist()]
+        illegal = [count_illegal(text) for text in batch.column("initials").to_pylist()]
         costs, plans, ways = [], [], []
         for turns, alone in zip(batch.column("turns").to_pylist(), batch.column("alone").to_pylist(), strict=True):
-            cost, plan = edit_trails.repair_turns(turns) if alone else (None, None)
+            cost, plan = repair_turns(turns) if alone else (None, None)
             costs.append(cost)
             plans.append(plan)
             ways.append(None if alone else [dict(zip(("source", "target", "cost", "rank", "plan"), way, strict=True))

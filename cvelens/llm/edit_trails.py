@@ -13,7 +13,6 @@ or at the end, I (insert an empty turn of the role that is due).
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import cache, lru_cache
 from typing import NamedTuple
 
 RELABEL, DELETE, INSERT, CUT_OFF = 3, 4, 3, 3
@@ -86,9 +85,17 @@ class Arc(NamedTuple):
     letters: str
 
 
-@cache
+_ARCS: dict[str, list[Arc]] = {}
+
+
 def turn_arcs(turn: str) -> list[Arc]:
     """The best way between any two states that consumes one turn, insertions before it included."""
+    if turn not in _ARCS:
+        _ARCS[turn] = _find_arcs(turn)
+    return _ARCS[turn]
+
+
+def _find_arcs(turn: str) -> list[Arc]:
     best: dict[tuple[int, int], tuple[int, str]] = {}
     for source in range(4):
         state = source
@@ -153,7 +160,6 @@ def plan(source: int, turns: str, letters: str) -> str:
     return "".join(out)
 
 
-@lru_cache(maxsize=1 << 14)
 def repair_turns(turns: str) -> tuple[int, str]:
     """Cost and plan of the best edits of a whole conversation."""
     _, cost, trail = finish(cheapest(NOTHING, map(turn_arcs, turns)))
