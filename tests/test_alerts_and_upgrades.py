@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cvelens import jobs
-from cvelens.operators import fleet, reporting
+from cvelens.operators import fleet, reporting, statistics
 from cvelens.operators.upgrades import version_key
 from cvelens.plans import alert_upkeep
 from cvelens.sources.tables import TABLE_SCHEMAS, columns_of, read_table, table_path
@@ -50,6 +50,14 @@ def test_findings_that_come_back_start_a_new_stretch(spark):
     assert [tuple(r) for r in survival] == [("HIGH", 5, 1, 1, 0.0), ("LOW", 2, 1, 1, 0.0)]
 
 
+def test_a_lasting_step_is_found_and_a_single_odd_scan_is_not(spark):
+    counts = {"stepped": [10] * 12 + [30] * 8, "steady": [10] * 20, "odd": [10] * 9 + [90] + [10] * 10, "short": [1, 9] * 3}
+    scans = _rows(spark, "scan_results", [{"id": k, "scan_timestamp": _at(day), "image_name": name, "image_tag": "1", "total_vulnerabilities": n}
+                                          for name, series in counts.items() for k, (day, n) in enumerate(enumerate(series))])
+    found = statistics.finding_count_shifts(scans).selectExpr("image_name", "datediff(shifted_on, date'2025-03-01')", "mean_before", "mean_after", "explained")
+    assert [tuple(r) for r in found.collect()] == [("stepped", 12, 10.0, 30.0, 1.0)]
+
+
 def test_resolving_alerts_twice_changes_nothing_more(spark, sf001, scratch_dir):
     first = jobs.close_outdated_alerts(spark, sf001, f"{scratch_dir}/first")
     assert first.filter("new_status != status").count() > 0
