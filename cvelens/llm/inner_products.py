@@ -7,7 +7,9 @@ corpus's length (the singular vectors of all rows): the sum over those plus the
 remainders' lengths bounds a score from above, and only pairs whose bound reaches the k-th best score
 are computed in full, in whole numbers.
 
-Queries are grouped as well, and each pair of groups is one unit of work of bounded size.
+Queries are grouped as well, by the length from which on a vector can still matter to them. Each pair of a
+group and a block is one unit of work of bounded size, and pairs whose bounds rule each other out are never
+formed: neither their vectors nor their queries are moved.
 """
 
 from __future__ import annotations
@@ -115,6 +117,25 @@ def _search(rotation, width: int, top: int):
     return run
 
 
+def _open_pairs(dealt: DataFrame, asked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The last block that each group of queries needs, and the last group that each block after the first is needed by.
+
+    Blocks go from long to short vectors and groups from those that need short vectors to those that don't, so
+    both are ranges from the start. There is one row per block and one per group, each for thousands of vectors.
+    """
+    spark = dealt.sparkSession
+    blocks = dealt.groupBy("block").agg(F.sqrt(F.max("length")).alias("longest")).orderBy("block").toPandas()
+    groups = asked.groupBy("group").agg(F.min("shortest").alias("shortest")).orderBy("group").toPandas()
+    longest, shortest = blocks["longest"].to_numpy(float), groups["shortest"].to_numpy(float)
+    needed = np.searchsorted(-longest, -shortest, "right")  # blocks with a vector that is long enough
+    wanted = np.searchsorted(shortest, longest, "right")  # groups that such a vector can matter to
+    last_block = [(int(g), int(blocks["block"][n - 1])) for g, n in zip(groups["group"], needed, strict=True)
+                  if n and blocks["block"][n - 1] > 0]
+    last_group = [(int(b), int(groups["group"][n - 1])) for b, n in zip(blocks["block"], wanted, strict=True) if n and b > 0]
+    return (spark.createDataFrame(last_block, "group long, last_block int"),
+            spark.createDataFrame(last_group, "block int, last_group long"))
+
+
 def top_products(spark: SparkSession, vectors: DataFrame, is_query: Column, top: int = TOP) -> DataFrame:
     """The ``top`` highest inner products of every query with all other rows: query_id, rank, vec_id, score.
 
@@ -135,21 +156,30 @@ def top_products(spark: SparkSession, vectors: DataFrame, is_query: Column, top:
     rotation = spark.sparkContext.broadcast(_rotation(whole, width))
     dealt = stored(spark, whole.repartitionByRange(blocks, F.desc("length"), "vec_id").withColumn(
         "block", F.spark_partition_id()), "vector-blocks")
-    queries = dealt.filter(is_query).select(F.col("vec_id").alias("vec_id"), F.col("x").alias("x"), F.pmod(F.xxhash64("vec_id"), F.lit(groups)).alias("group"))
     search = _search(rotation, width, top)
-    spread = dealt.withColumn("group", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))))
+    queries = dealt.filter(is_query).select("vec_id", "x", "length")
+    dealt = dealt.select("vec_id", "x", "length", "block")
 
     def products(rows: DataFrame, asked: DataFrame) -> DataFrame:
         return (rows.groupBy("block", "group").cogroup(asked.groupBy("block", "group")).applyInArrow(search, schema))
 
     # The longest vectors first: they give every query a score that later candidates have to reach.
-    longest = stored(spark, products(spread.filter("block = 0"), queries.select(
-        "*", F.lit(0).alias("block"), F.lit(None).cast("double").alias("least"))), "longest-vectors")
+    each = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long")))
+    longest = stored(spark, products(dealt.filter("block = 0").withColumn("group", each), queries.select(
+        "vec_id", "x", F.lit(0).alias("block"), F.pmod(F.xxhash64("vec_id"), F.lit(groups)).alias("group"),
+        F.lit(None).cast("double").alias("least"))), "longest-vectors")
     reached = longest.groupBy("query_id").agg(F.count("*").alias("n"), F.min("score").alias("s")).select(
         F.col("query_id").alias("vec_id"), F.when(F.col("n") >= top, F.col("s")).cast("double").alias("least"))
-    last = int(dealt.agg(F.max("block")).first()[0] or 0)
-    asked = queries.join(reached, "vec_id", "left").withColumn("block", F.explode(F.sequence(F.lit(1), F.lit(max(1, last)))))
-    found = longest.union(products(spread.filter("block > 0"), asked))
+    # A vector shorter than this can't reach the query's score; rounding is allowed for.
+    shortest = F.when((F.col("least") > 0) & (F.col("length") > 0), F.col("least") / F.sqrt("length") * (1 - 1e-9))
+    asked = queries.join(reached, "vec_id", "left").withColumn("shortest", F.coalesce(shortest, F.lit(0.0)))
+    asked = stored(spark, asked.repartitionByRange(groups, "shortest", "vec_id").withColumn(
+        "group", F.spark_partition_id().cast("long")), "query-groups")
+    last_block, last_group = _open_pairs(dealt, asked)
+    later = dealt.join(F.broadcast(last_group), "block").withColumn(
+        "group", F.explode(F.sequence(F.lit(0).cast("long"), "last_group")))
+    asked = asked.join(F.broadcast(last_block), "group").withColumn("block", F.explode(F.sequence(F.lit(1), "last_block")))
+    found = longest.union(products(later, asked.select("vec_id", "x", "block", "group", "least")))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
             .select("query_id", "rank", "vec_id", "score"))

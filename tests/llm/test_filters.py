@@ -103,3 +103,12 @@ def test_top_products_equal_all_products(spark, monkeypatch):
         best = [k for k in np.lexsort((np.arange(400), -scores)).tolist() if k != q][:5]
         expected |= {(q, n + 1, k, int(scores[k])) for n, k in enumerate(best)}
     assert {tuple(r) for r in found.collect()} == expected
+
+
+@pytest.mark.parametrize("n", [0, 1, 3])
+def test_few_vectors_give_few_products(spark, n):
+    rows = [(10 * k, [float(k), -1.0]) for k in range(n)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = inner_products.top_products(spark, vectors, F.col("vec_id") == 0).collect()
+    best = sorted((-65536, 10 * k) for k in range(1, n))  # (0, -256) with (256 k, -256) makes 65,536
+    assert [(r["rank"], r.vec_id, r.score) for r in found] == [(at + 1, k, -s) for at, (s, k) in enumerate(best)]
