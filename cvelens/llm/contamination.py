@@ -26,20 +26,30 @@ from cvelens.session import ship_package_code
 
 WINDOW = 10
 #: Benchmark text that one pass searches for; a larger benchmark takes several passes.
-PASS_BYTES = 64 << 20
+PASS_BYTES = 16 << 20
 
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 _STRETCH = 256
 
 
 class Patterns(NamedTuple):
-    """Patterns of one length: shift table, window hashes (sorted), their words, and the items they come from."""
+    """Patterns of one length: a shift table, and per window (sorted by hash) its hash, its bytes and its item.
+
+    Bytes are a range of the passages' words joined by single spaces; items are numbers of benchmark rows.
+    """
 
     size: int
     shifts: np.ndarray
     hashes: np.ndarray
-    texts: list[bytes]
-    items: list[list]
+    starts: np.ndarray
+    ends: np.ndarray
+    items: np.ndarray
+
+    def items_with(self, words: bytes, bucket: int, passages: bytes) -> set[int]:
+        """The items with exactly these words, among the windows of a bucket; none if only the hash is the same."""
+        last = int(np.searchsorted(self.hashes, self.hashes[bucket], "right"))
+        rows = (column[bucket:last].tolist() for column in (self.starts, self.ends, self.items))
+        return {item for start, end, item in zip(*rows, strict=True) if passages[start:end] == words}
 
 
 def _blocks(hashes: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
@@ -48,30 +58,29 @@ def _blocks(hashes: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     return mix(last + hashes[ends - 1] * np.uint64(3)) if size > 1 else last
 
 
-def build_patterns(items: list[tuple], window: int = WINDOW) -> list[Patterns]:
-    """Search tables for (item_id, text) rows, one per pattern length."""
-    found: dict[int, dict[bytes, set]] = {}
-    for item, text in items:
-        words = _WORD.findall((text or "").encode().lower())
-        size = min(window, len(words))
-        for at in range(len(words) - size + 1 if size else 0):
-            found.setdefault(size, {}).setdefault(b" ".join(words[at:at + size]), set()).add(item)
-    tables = []
-    for size, texts in sorted(found.items()):
-        names = list(texts)
-        data = np.frombuffer(b" ".join(names), np.uint8)
-        _, _, _, (hashes,) = find_words(data, np.array([0, len(data)]), ALPHANUMERIC, (0,))
-        starts = np.arange(len(names)) * size
+def build_patterns(texts: list[str], window: int = WINDOW) -> tuple[list[Patterns], bytes]:
+    """Search tables for benchmark texts, one per pattern length, and the passages that they point into."""
+    texts = [b" ".join(_WORD.findall(text.encode().lower())) for text in texts]
+    passages = b" ".join(texts)
+    data = np.frombuffer(passages, np.uint8)
+    offsets = np.minimum(np.cumsum([0] + [len(t) + 1 for t in texts]), len(data))
+    begin, end, counts, (hashes,) = find_words(data, offsets, ALPHANUMERIC, (0,))
+    sizes, base, tables = np.minimum(counts, window), np.cumsum(counts) - counts, []
+    for size in np.unique(sizes[sizes > 0]).tolist():
+        rows = np.flatnonzero(sizes == size)
+        n = counts[rows] - size + 1
+        starts = np.arange(n.sum()) + np.repeat(base[rows] - (np.cumsum(n) - n), n)
         keys = sequence_hashes(hashes, starts, starts + size, 0)
         block = min(2, size)
-        table = np.full(1 << max(16, (16 * len(names)).bit_length()), size - block + 1, np.uint8 if size < 255 else np.int64)
+        table = np.full(1 << max(16, (16 * len(starts)).bit_length()), size - block + 1, np.uint8 if size < 255 else np.int64)
         room = np.uint64(65 - len(table).bit_length())
         for back in range(size - block, -1, -1):  # the nearest possible end counts
             table[_blocks(hashes, starts + size - 1 - back, size) >> room] = back
         order = np.argsort(keys)
-        tables.append(Patterns(size, table, keys[order], [names[i] for i in order], [sorted(
-            (x for x in texts[names[i]] if x is not None)) for i in order]))
-    return tables
+        first = starts[order]
+        tables.append(Patterns(size, table, keys[order], begin[first].astype(np.int32), end[first + size - 1].astype(np.int32),
+                               np.repeat(rows, n)[order].astype(np.int32)))
+    return tables, passages
 
 
 def _search(hashes: np.ndarray, counts: np.ndarray, p: Patterns) -> tuple[np.ndarray, np.ndarray]:
@@ -98,7 +107,8 @@ def _search(hashes: np.ndarray, counts: np.ndarray, p: Patterns) -> tuple[np.nda
 
 def _scan(patterns):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = [Patterns(*p) for p in patterns.value]
+        tables, passages, names = patterns.value
+        tables = [Patterns(*p) for p in tables]
         for batch in batches:
             data, offsets = text_bytes(batch.column("document").field("text"))
             n_words = np.zeros(len(batch), np.int64)
@@ -110,19 +120,22 @@ def _scan(patterns):
                 n_words[a:b] = counts
                 base = np.cumsum(counts) - counts
                 for p in tables:
+                    known: dict[bytes, set] = {}  # a passage that a text repeats is looked up once
                     first, bucket = _search(hashes, counts, p)
                     rows = np.searchsorted(base, first, "right") - 1
                     for at, k, row in zip(first.tolist(), bucket.tolist(), rows.tolist(), strict=True):
                         words = b" ".join(_WORD.findall(part[begin[at]:end[at + p.size - 1]].tobytes().lower()))
-                        if words == p.texts[k]:
+                        if words not in known:
+                            known[words] = {names[i] for i in p.items_with(words, k, passages)}
+                        if known[words]:
                             cover.setdefault(a + row, []).append((at - int(base[row]), p.size))
-                            items.setdefault(a + row, set()).update(p.items[k])
+                            items.setdefault(a + row, set()).update(known[words])
             old = zip(batch.column("hits").to_pylist(), batch.column("items").to_pylist(), strict=True)
             hits, named = [], []
             for row, (spans, ids) in enumerate(old):
                 spans = [(s["first"], s["size"]) for s in spans] + cover.get(row, [])
                 hits.append(_union(spans))
-                named.append(sorted({*ids, *items.get(row, ())}))
+                named.append(sorted({*ids, *items.get(row, ())} - {None}))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("document"), pa.array(n_words),
                  pa.array(hits, pa.list_(pa.struct([("first", pa.int32()), ("size", pa.int32())]))),
@@ -158,8 +171,9 @@ def find_leaks(spark: SparkSession, documents: DataFrame, benchmark: DataFrame,
         "document", "0L as n_words", "array_repeat(named_struct('first', 0, 'size', 0), 0) as hits",
         "cast(array() as array<long>) as items")
     for k in range(passes):
-        items = texts.filter(F.pmod(F.xxhash64("text"), F.lit(passes)) == k).collect()
-        tables = spark.sparkContext.broadcast([tuple(p) for p in build_patterns(items, window)])
+        items = texts.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).collect()
+        tables, passages = build_patterns([r.text for r in items], window)
+        tables = spark.sparkContext.broadcast(([tuple(p) for p in tables], passages, [r.item_id for r in items]))
         found = found.mapInArrow(_scan(tables), found.schema)
         if k < passes - 1:
             found = stored(spark, found, "leaks")
