@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from cvelens.llm import inner_products, jobs, languages, quality, url_filters
