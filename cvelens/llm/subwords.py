@@ -1,9 +1,10 @@
-"""Byte-pair encoding of whole texts, and back, with a table of distinct words.
+"""Byte-pair encoding of whole texts, and back, with a table of the corpus's distinct words.
 
 A byte-level BPE never merges across the words its split pattern finds, so a word has the same ids
-wherever it stands. Each task splits its texts, encodes every distinct word once and joins the ids
-back by position; both the table and the join are arrays, so no object is made per token. Decoding
-looks the ids up in the table of pieces, whose size the tokenizer file fixes.
+wherever it stands. Documents are dealt into segments of a few megabytes. Each segment names its distinct words;
+together they make the table of distinct words, where each is encoded once. Joined by word, the ids go back to the
+segments and there to their positions in the texts. Decoding looks the ids up in the table of pieces,
+whose size the tokenizer file fixes.
 """
 
 from __future__ import annotations
@@ -20,17 +21,18 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cvelens.llm.words import row_groups
+from cvelens.llm.storage import stored
+from cvelens.llm.words import row_groups, text_bytes
 from cvelens.session import ship_package_code
 
 #: How the tokenizer splits text into words.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters outside these ranges are rare, and their classes change between Unicode versions.
 RARE = r"[^\u0000-ԯḀ-⁯₠-₿℀-⯿　-鿿가-힣＀-￯]"
-#: Words that a task remembers before it starts a new table.
-TABLE_WORDS = 1_000_000
+#: Text that one segment holds, about; a longer text is a segment's largest part.
+SEGMENT_BYTES = 8 << 20
 
-_GROUP_BYTES = 1 << 22
+_GROUP_BYTES = 1 << 20
 
 
 def gather(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -50,20 +52,15 @@ def _word_encoder(tokenizer):
     return lambda word: tokenizer.encode(word, add_special_tokens=False).ids
 
 
-class WordTable:
-    """The ids of every word seen so far; each word is encoded once."""
+class Splitter:
+    """Splits texts into the words that the tokenizer encodes one by one, and encodes such words."""
 
-    def __init__(self, tokenizer):
-        self.tokenizer, self.encode_word = tokenizer, _word_encoder(tokenizer)
-        self.special_ids = {t.content: [k] for k, t in tokenizer.get_added_tokens_decoder().items()}
+    def __init__(self, definition: str):
+        self.tokenizer = _tokenizer(definition)
+        self.special_ids = {t.content: [k] for k, t in self.tokenizer.get_added_tokens_decoder().items()}
         special = map(regex.escape, sorted(self.special_ids, key=len, reverse=True))
         self.special = regex.compile("(" + "|".join(special) + ")") if self.special_ids else None
         self.split, self.rare = regex.compile(SPLIT).findall, regex.compile(RARE)
-        self.clear()
-
-    def clear(self) -> None:
-        self.index: dict[str, int] = {}
-        self.ids, self.starts, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def words(self, text: str) -> list[str]:
         """The words of a text; a special token is a word of its own."""
@@ -77,27 +74,6 @@ class WordTable:
             return [text[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
         return self.split(text)
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the texts in order, and the number of ids of each text."""
-        split = [self.words(t) for t in texts]
-        new = set(chain.from_iterable(split)).difference(self.index)
-        if new:
-            if len(self.index) + len(new) > TABLE_WORDS:
-                self.clear()
-                new = set(chain.from_iterable(split))
-            new = list(new)
-            ids = [self.special_ids.get(word) or self.encode_word(word) for word in new]
-            sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-            self.index.update(zip(new, range(len(self.sizes), len(self.sizes) + len(new)), strict=True))
-            self.starts = np.append(self.starts, len(self.ids) + np.cumsum(sizes) - sizes)
-            self.sizes = np.append(self.sizes, sizes)
-            self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(ids), np.int32, int(sizes.sum())))
-        n = np.fromiter(map(len, split), np.int64, len(split))
-        at = np.fromiter(map(self.index.__getitem__, chain.from_iterable(split)), np.int64, int(n.sum()))
-        totals = np.append(0, np.cumsum(self.sizes[at]))
-        ends = np.cumsum(n)
-        return gather(self.ids, self.starts[at], self.sizes[at]), totals[ends] - totals[ends - n]
-
 
 def _tokenizer(definition: str):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -113,16 +89,48 @@ def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)), pa.array(values))
 
 
-def _encode(definition):
+def _texts(table: pa.Table) -> Iterator[list[str]]:
+    """The texts in groups of about a megabyte; null is empty."""
+    column = table["text"].combine_chunks()
+    for a, b in row_groups(text_bytes(column)[1], _GROUP_BYTES):
+        yield [t or "" for t in column.slice(a, b - a).to_pylist()]
+
+
+def _name_words(definition):
+    def run(table: pa.Table) -> pa.Table:
+        splitter, found = Splitter(definition.value), set()
+        for texts in _texts(table):
+            for text in texts:
+                found.update(splitter.words(text))
+        return pa.table({"segment": pa.array([table["segment"][0].as_py()] * len(found), pa.int64()),
+                         "word": pa.array(list(found), pa.string())})
+    return run
+
+
+def _encode_words(definition):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordTable(_tokenizer(definition.value))
+        splitter = Splitter(definition.value)
+        encode = _word_encoder(splitter.tokenizer)
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            offsets = np.append(0, np.cumsum([len(t or "") for t in texts]))
-            for a, b in row_groups(offsets, _GROUP_BYTES):
-                ids, sizes = table.encode([t or "" for t in texts[a:b]])
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), _lists(ids, sizes)],
-                                                 names=["doc_id", "ids"])
+            ids = [splitter.special_ids.get(word) or encode(word) for word in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32()))], names=["word", "ids"])
+    return run
+
+
+def _place_ids(definition):
+    def run(table: pa.Table, words: pa.Table) -> pa.Table:
+        splitter = Splitter(definition.value)
+        index = dict(zip(words["word"].to_pylist(), range(len(words)), strict=True))
+        lists = words["ids"].combine_chunks()
+        flat, starts = lists.values.to_numpy(), lists.offsets.to_numpy().astype(np.int64)
+        starts, sizes = starts[:-1], np.diff(starts)
+        ids, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+        for texts in _texts(table):
+            for text in texts:
+                at = np.fromiter(map(index.__getitem__, splitter.words(text)), np.int64)
+                ids.append(gather(flat, starts[at], sizes[at]))
+                counts.append(sizes[at].sum(keepdims=True))
+        return pa.table({"doc_id": table["doc_id"], "ids": _lists(np.concatenate(ids), np.concatenate(counts))})
     return run
 
 
@@ -169,8 +177,19 @@ def encode(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     One row per input row. ``tokenizer_file`` is a byte-level BPE in the library's JSON format.
     """
     ship_package_code()
+    definition = _definition(documents, tokenizer_file)
+    size = documents.agg(F.coalesce(F.sum(F.octet_length(F.col("text").cast("string"))), F.lit(0))).first()[0]
+    segments = int(1 + size // SEGMENT_BYTES)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(_encode(_definition(documents, tokenizer_file)), "doc_id long, ids array<int>")
+    # Copies of a text are dealt out by their ids, and rows without an id by their texts.
+    texts = texts.withColumn("segment", F.pmod(F.xxhash64("doc_id", F.hash("text")), F.lit(segments)))
+    texts = texts.repartition(segments, "segment")
+    words = texts.groupBy("segment").applyInArrow(_name_words(definition), "segment long, word string")
+    words = stored(documents.sparkSession, words, "segment-words")
+    table = words.select("word").distinct().mapInArrow(_encode_words(definition), "word string, ids array<int>")
+    known = words.join(table, "word").select("segment", "word", "ids")
+    return texts.groupBy("segment").cogroup(known.groupBy("segment")).applyInArrow(
+        _place_ids(definition), "doc_id long, ids array<int>")
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
