@@ -174,7 +174,10 @@ def top_products(spark: SparkSession, vectors: DataFrame, is_query: Column, top:
     shortest = F.when((F.col("least") > 0) & (F.col("length") > 0), F.col("least") / F.sqrt("length") * (1 - 1e-9))
     asked = queries.join(reached, "vec_id", "left").withColumn("shortest", F.coalesce(shortest, F.lit(0.0)))
     asked = stored(spark, asked.repartitionByRange(groups, "shortest", "vec_id").withColumn(
-        "group", F.spark_partition_id().cast("long")), "query-groups")
+        "part", F.spark_partition_id().cast("long")), "query-groups")
+    # A session may make more partitions than asked for; neighbouring ones share a group then.
+    parts = 1 + (asked.agg(F.max("part")).first()[0] or 0)
+    asked = asked.withColumn("group", F.floor(F.col("part") * min(groups, parts) / parts))
     last_block, last_group = _open_pairs(dealt, asked)
     later = dealt.join(F.broadcast(last_group), "block").withColumn(
         "group", F.explode(F.sequence(F.lit(0).cast("long"), "last_group")))
