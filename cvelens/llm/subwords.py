@@ -15,6 +15,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import DataFrame
@@ -28,9 +29,11 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: Characters outside these ranges are rare, and their classes change between Unicode versions.
 RARE = r"[^\u0000-ԯḀ-⁯₠-₿℀-⯿　-鿿가-힣＀-￯]"
 #: Words that a task remembers before it starts a new table.
-TABLE_WORDS = 1_000_000
+TABLE_WORDS = 250_000
 
-_GROUP_BYTES = 1 << 22
+# Text encoded, and ids decoded, at a time.
+_GROUP_BYTES = 1 << 19
+_GROUP_IDS = 1 << 17
 
 
 def gather(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -117,10 +120,9 @@ def _encode(definition):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = WordTable(_tokenizer(definition.value))
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            offsets = np.append(0, np.cumsum([len(t or "") for t in texts]))
-            for a, b in row_groups(offsets, _GROUP_BYTES):
-                ids, sizes = table.encode([t or "" for t in texts[a:b]])
+            lengths = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy().astype(np.int64)
+            for a, b in row_groups(np.append(0, np.cumsum(lengths)), _GROUP_BYTES):
+                ids, sizes = table.encode([t or "" for t in batch.column(1).slice(a, b - a).to_pylist()])
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), _lists(ids, sizes)],
                                                  names=["doc_id", "ids"])
     return run
@@ -146,7 +148,7 @@ def _decode(definition):
         for batch in batches:
             offsets = batch.column(1).offsets.to_numpy().astype(np.int64)
             ids = batch.column(1).values.to_numpy()
-            for a, b in row_groups(offsets - offsets[0], 1 << 20):
+            for a, b in row_groups(offsets - offsets[0], _GROUP_IDS):
                 own = ids[offsets[a]:offsets[b]]
                 data = gather(flat, starts[own], sizes[own]).tobytes()
                 ends = np.append(0, np.cumsum(sizes[own]))[offsets[a:b + 1] - offsets[a]].tolist()
