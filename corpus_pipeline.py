@@ -46,7 +46,9 @@ def mask_credentials(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """doc_id, token ids, their number, and the text that they decode to."""
     tokenizer = tokenizer_path()
-    decoded = subwords.decode(subwords.encode(docs, tokenizer), tokenizer)
+    # Stored in between, so that no executor holds encoders and decoders at the same time.
+    ids = stored(spark, subwords.encode(docs, tokenizer), "token-ids")
+    decoded = subwords.decode(ids, tokenizer)
     return decoded.select("doc_id", F.size("ids").alias("n_tokens"), "ids", "text")
 
 
