@@ -10,7 +10,7 @@ from cvelens.operators import fleet, reporting, statistics
 from cvelens.operators.upgrades import version_key
 from cvelens.plans import alert_upkeep
 from cvelens.sources.tables import TABLE_SCHEMAS, columns_of, read_table, table_path
-from cvelens.streaming.incidents import stream_alert_incidents
+from cvelens.streaming.incidents import new_alerts, stream_alert_incidents
 
 DAY = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
 
@@ -87,6 +87,19 @@ def test_incidents_from_a_stream_in_any_order(spark, scratch_dir):
     assert [r.alerts for r in again] == [4]
 
 
+def test_many_deliveries_join_the_scans_once_and_send_none_to_the_driver(spark, scratch_dir):
+    store, out = f"{scratch_dir}/store", f"{scratch_dir}/out"
+    scans, alerts = _scans(spark, [0]), _rows(spark, "security_alerts", [
+        {"id": k, "scan_id": "s0", "alert_timestamp": _at(k), "alert_type": "anomaly", "severity": "high"} for k in range(6)])
+    scans.write.parquet(table_path(store, "scan_results"))
+    alerts.repartition(3, "id").write.parquet(table_path(store, "security_alerts"))
+    found = stream_alert_incidents(spark, store, out, files_per_batch=1)
+    assert [r.alerts for r in found.collect()] == [1] * 6
+    assert len({f.rsplit("-", 1)[0] for f in spark.read.parquet(table_path(out, "incident_alerts")).inputFiles()}) == 1
+    plan = new_alerts(alerts, _rows(spark, "security_alerts", []), scans)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 @pytest.mark.parametrize("wanted,expected", [(["s0"], [("s0", None)]), (["s1"], [("s1", 1)]), (["s2", "no such scan"], [("s2", 2), ("s2", 3)]),
                                              (["no such scan"], []), ([], [])])
 def test_details_of_scans_with_none_one_and_two_predictions(spark, wanted, expected):
