@@ -18,6 +18,18 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from cvelens.session import materialize
 
 HOT_GROUP_ROWS = 1_000_000
+# Whole rows, with their texts, that one task sorts.
+SORTED_ROWS = 200_000
+
+
+def in_order(df: DataFrame, order: list[Column], n_rows: int, task_rows: int = SORTED_ROWS) -> DataFrame:
+    """``df`` in total order, sorted in tasks of about ``task_rows`` rows.
+
+    ``n_rows`` is the number of rows of ``df`` or more.  A plain sort has as many tasks as the session sets,
+    however many rows there are, and merges tasks whose texts compress well, so its tasks grow with the table.
+    """
+    parts = max(1, -(-n_rows // task_rows))
+    return df.repartitionByRange(parts, *order).orderBy(*order)
 
 
 def positions(df: DataFrame, group: str, keys: list[Column], id_col: str, id_desc: bool = False,

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, functions as F
 from cvelens.functions.columns import (
     days_since_published, fix_available, priority_score, severity_rank,
 )
-from cvelens.functions.ranking import positions
+from cvelens.functions.ranking import in_order, positions
 
 
 def flag_fix_available(findings: DataFrame) -> DataFrame:
@@ -75,14 +75,15 @@ def prioritized_vulnerabilities(findings: DataFrame, scans: DataFrame, as_of=Non
     heads = (scans.filter(F.col("scan_status") == "completed")
              .select("scan_id", "image_name", "image_tag", "scan_timestamp"))
     joined = findings.join(heads, "scan_id")
-    return (joined.select(
+    rows = joined.select(
         "id", "scan_id", "image_name", "image_tag", "cve_id", "package_name", "severity",
         "cvss_score", "epss_score", "exploit_available",
         fix_available().alias("fix_available"),
         priority_score().alias("priority_score"),
         days_since_published("published_date", as_of).alias("days_since_published"),
         "description", "fixed_version", "scan_timestamp")
-        .orderBy(F.desc("priority_score"), F.desc_nulls_first("scan_timestamp"), F.desc("id")))
+    order = [F.desc("priority_score"), F.desc_nulls_first("scan_timestamp"), F.desc("id")]
+    return in_order(rows, order, findings.count())
 
 
 PRIORITIZED_VULNERABILITIES_SQL = f"""
@@ -112,11 +113,12 @@ def high_risk_vulnerabilities(findings: DataFrame, scans: DataFrame,
         | F.coalesce(F.col("epss_score") > F.lit(0.5), F.lit(False)))
     heads = scans.select("scan_id", "image_name", "image_tag", "scan_timestamp")
     preds = predictions.filter(F.col("scan_id").isNotNull()).select("scan_id", "risk_score")
-    return (risky.join(heads, "scan_id").join(preds, "scan_id", "left")
+    rows = (risky.join(heads, "scan_id").join(preds, "scan_id", "left")
             .select("id", "scan_id", "cve_id", "package_name", "installed_version", "fixed_version",
                     "severity", "cvss_score", "epss_score", "exploit_available", "description",
-                    "image_name", "image_tag", "scan_timestamp", "risk_score")
-            .orderBy(F.desc_nulls_first("scan_timestamp"), F.desc_nulls_first("cvss_score")))
+                    "image_name", "image_tag", "scan_timestamp", "risk_score"))
+    order = [F.desc_nulls_first("scan_timestamp"), F.desc_nulls_first("cvss_score")]
+    return in_order(rows, order, findings.count())
 
 
 HIGH_RISK_VULNERABILITIES_SQL = """
