@@ -10,7 +10,8 @@ depth ``ceil(log2(psi))``.
 
 Scoring.  The forest has at most ``n_trees * (2 psi - 1)`` nodes; it is
 collected once, broadcast, and every row is scored in Arrow batches by walking
-all trees at once with vectorised NumPy indexing.  The raw score is
+all trees at once with vectorised NumPy indexing, a few hundred rows at a time, so
+that a worker's memory doesn't depend on the batch.  The raw score is
 ``-2 ** (-mean path length / c(psi))`` in [-1, 0); lower is more anomalous.
 """
 
@@ -123,11 +124,22 @@ class IsolationForestModel:
         return score(F.struct(*[c.cast("double") for c in cols]))
 
 
+# Rows walked at once: each takes several numbers per tree.
+ROWS_AT_ONCE = 256
+
+
 def score_batch(packed: dict, X: np.ndarray) -> np.ndarray:
-    """Raw isolation scores of a batch of rows, walking every tree at once."""
+    """Raw isolation scores of a batch of rows."""
+    scores = np.zeros(len(X))
+    for start in range(0, len(X), ROWS_AT_ONCE):
+        rows = slice(start, start + ROWS_AT_ONCE)
+        scores[rows] = _walk_trees(packed, X[rows])
+    return scores
+
+
+def _walk_trees(packed: dict, X: np.ndarray) -> np.ndarray:
+    """Raw isolation scores of some rows, walking every tree at once."""
     m = X.shape[0]
-    if m == 0:
-        return np.zeros(0)
     cur = np.broadcast_to(packed["roots"], (m, len(packed["roots"]))).copy()
     rows = np.arange(m)[:, None]
     feature, threshold = packed["feature"], packed["threshold"]

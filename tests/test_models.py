@@ -1,5 +1,7 @@
 """Behaviour of the anomaly detector, the split and the risk classifier."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -149,3 +151,17 @@ def test_every_tree_draws_enough_of_all_rows(spark):
     # 50 draws of about 384 rows: without a common pool, most rows of them differ.
     assert drawn.select("key_id").distinct().count() > 10_000
     assert draw_samples(spark, df.limit(300), "key_id", 5, 256, 300, 42).count() == 5 * 300
+
+
+def test_scoring_a_large_batch_takes_little_memory():
+    rng = np.random.default_rng(1)
+    trees = [pd.DataFrame(iso.grow_tree(rng.normal(size=(256, 3)), rng, 8)).assign(tree=t) for t in range(200)]
+    nodes = pd.concat([t.assign(node=range(len(t))) for t in trees])
+    packed = iso.IsolationForestModel(["a", "b", "c"], nodes, 256, 200)._packed()
+    rows = rng.normal(size=(5000, 3))
+    tracemalloc.start()
+    scores = iso.score_batch(packed, rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 10e6  # all rows at once take over 30 MB
+    assert np.array_equal(scores[1000:1003], iso.score_batch(packed, rows[1000:1003]))
