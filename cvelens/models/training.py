@@ -32,7 +32,10 @@ TOP_FEATURES = 10
 
 def training_rows(scans: DataFrame, findings: DataFrame) -> DataFrame:
     """Stored-rounding features of every scan (NULL as 0) with ``risk_label``."""
-    rows = all_stored_features(scans, findings)
+    return labelled_rows(all_stored_features(scans, findings))
+
+
+def labelled_rows(rows: DataFrame) -> DataFrame:
     return rows.withColumn("risk_label", label_expr())
 
 

@@ -10,9 +10,10 @@ from cvelens.functions.columns import id_from
 from cvelens.models.registry import save_model_set
 from cvelens.models.risk import RiskForestParams, classification_metrics, cross_validate
 from cvelens.models.training import (
-    checked_rows, fit_anomaly_detector, fit_risk_model, metrics_rows, new_model_version, split_rows,
+    checked_rows, fit_anomaly_detector, fit_risk_model, labelled_rows, metrics_rows, new_model_version, split_rows,
     training_rows,
 )
+from cvelens.operators.features import model_features
 from cvelens.session import materialize
 from cvelens.sources.tables import TABLE_SCHEMAS, table_path
 
@@ -33,13 +34,15 @@ def append_metrics(metrics: DataFrame, out_store: str) -> None:
 
 def train_security_models(spark: SparkSession, scans: DataFrame, findings: DataFrame, out_store: str,
                           model_root: str, params: RiskForestParams | None = None,
-                          now: dt.datetime | None = None, folds: int = 5):
+                          now: dt.datetime | None = None, folds: int = 5, features: DataFrame | None = None):
     """Train both models on every stored scan, evaluate, save and record them.
 
+    ``features`` are the scans' rows of ``build_scan_features`` when the caller has them already.
     Returns (metrics rows, detector, risk model, version).
     """
     now = now or dt.datetime.now(dt.timezone.utc)
-    rows = checked_rows(spark, training_rows(scans, findings))
+    rows = checked_rows(spark, training_rows(scans, findings) if features is None
+                        else labelled_rows(model_features(features)))
     detector = fit_anomaly_detector(spark, rows)
     split = materialize(spark, split_rows(rows))
     risk = fit_risk_model(split, params)

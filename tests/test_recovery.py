@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from cvelens import jobs
 from cvelens.operators.fleet import finding_changes
+from cvelens.operators.features import build_scan_features
 from cvelens.plans import scoring
 from cvelens.sources.reports import flatten_report_findings
-from cvelens.sources.tables import TABLE_SCHEMAS, read_table_or_empty
+from cvelens.sources.tables import TABLE_SCHEMAS, ScanStore, read_table, read_table_or_empty
 
 
 def _copy(spark, source, target, names):
@@ -90,3 +91,13 @@ def test_means_are_rounded_once(spark):
     assert str(jobs.ro.scan_statistics(spark.range(202).selectExpr(
         "'i' AS image_name", "cast(id = 0 AS int) AS total_vulnerabilities", "0 AS critical_count", "0 AS high_count"
     )).first().avg_vulns_per_scan) == "0.00"
+
+
+def test_features_built_for_training_are_stored_as_if_built_alone(spark, tiny, scratch_dir):
+    store = ScanStore(spark, tiny)
+    built = build_scan_features(store.scans, store.findings)
+    for out, known in (("shared", built), ("alone", None)):
+        scoring.backfill_features(spark, store.scans, [tiny], None, f"{scratch_dir}/{out}", known)
+    shared, alone = (read_table(spark, f"{scratch_dir}/{out}", "ml_features") for out in ("shared", "alone"))
+    assert shared.count() == store.scans.filter("scan_id is not null").count()
+    assert shared.exceptAll(alone).isEmpty() and alone.exceptAll(shared).isEmpty()
