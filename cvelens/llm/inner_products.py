nearest_vectors: sort only scores that can still be among the best

Symptom: Exact vector search took 1,359 CPU seconds a GB over 51,282 vectors, 1,018 of them in Python.
Evidence: Four fifths of the search step's time went into sorting. For vectors of about equal length the bounds reject few pairs, and every pair that was left got sorted, also those whose exact score was already below the query's fifth best.
Fix: Exact scores are compared with the query's fifth best score so far before they are sorted; a query without one gets it from its first 1,024 vectors.
Effect: at 0.6 GB of input CPU 262 -> 218 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 6996 -> 674 s, shuffle 1.21 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 497 -> 25 s, peak JVM execution memory of a task 264 -> 264 MB; with hot keys, at 0.6 GB of input CPU 228 -> 217 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -98,14 +98,21 @@ def _search(rotation, width: int, top: int):
             if not len(open_):
                 break
             bound = q_turned[open_, :head] @ x_turned[part, :head].T + np.outer(q_rest[open_], x_rest[part])
-            i, j = np.nonzero(bound + slack[open_, None] >= least[open_, None])
-            i, j = open_[i], j + at
-            other = own[i] != ids[j]
-            i, j = i[other], j[other]
-            if len(i) > len(open_) * _STEP // 8:
-                scores = (q[open_] @ x[part].T)[np.searchsorted(open_, i), j - at]
+            near = bound + slack[open_, None] >= least[open_, None]
+            if np.count_nonzero(near) > near.size // 8:
+                scores = q[open_] @ x[part].T
+                scores[own[open_, None] == ids[part]] = -np.inf
+                if scores.shape[1] > top and np.isneginf(least[open_]).any():
+                    least[open_] = np.maximum(least[open_], np.partition(scores, -top, axis=1)[:, -top])
+                i, j = np.nonzero(scores >= least[open_, None])
+                scores = scores[i, j]
             else:
-                scores = np.einsum("ij,ij->i", q[i], x[j])
+                i, j = np.nonzero(near)
+                scores = np.einsum("ij,ij->i", q[open_[i]], x[j + at])
+            i, j = open_[i], j + at
+            # Only scores that can still be among the best are sorted.
+            good = (scores >= least[i]) & (own[i] != ids[j])
+            i, j, scores = i[good], j[good], scores[good]
             merged = [np.append(a, b) for a, b in zip(found, (i, ids[j], scores), strict=True)]
             keep = _best(*merged, top)
             found = [a[keep] for a in merged]

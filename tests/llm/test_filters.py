@@ -1,8 +1,10 @@
 """URL rules, languages, quality and vector search: direct evaluation and held-out accuracy."""
 
 import random
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -106,6 +108,22 @@ def test_top_products_equal_all_products(spark, monkeypatch):
     assert {tuple(r) for r in found.collect()} == expected
 
 
+def test_only_scores_that_can_be_among_the_best_are_sorted(monkeypatch):
+    x = np.floor(np.random.default_rng(7).normal(size=(3000, 16)) * 256)
+    x[100:160] = x[5]  # ties at the last place
+    vectors = pa.table({"vec_id": range(3000), "x": x.tolist()})
+    queries = vectors.slice(0, 200).append_column("least", pa.nulls(200, pa.float64()))
+    sizes, best = [], inner_products._best
+    monkeypatch.setattr(inner_products, "_best", lambda query, *rest: sizes.append(len(query)) or best(query, *rest))
+    found = inner_products._search(SimpleNamespace(value=np.eye(16)), 16, 5)(vectors, queries)
+    expected = set()
+    for q in range(200):
+        scores = x @ x[q]
+        expected |= {(q, k, int(scores[k])) for k in [k for k in np.lexsort((range(3000), -scores)).tolist() if k != q][:5]}
+    assert {tuple(r.values()) for r in found.to_pylist()} == expected
+    assert sum(sizes) < 200 * 3000 // 20
+
+
 @pytest.mark.parametrize("n", [0, 1, 3])
 def test_few_vectors_give_few_products(spark, n):
     rows = [(10 * k, [float(k), -1.0]) for k in range(n)]
