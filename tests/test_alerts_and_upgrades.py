@@ -50,6 +50,24 @@ def test_findings_that_come_back_start_a_new_stretch(spark):
     assert [tuple(r) for r in survival] == [("HIGH", 5, 1, 1, 0.0), ("LOW", 2, 1, 1, 0.0)]
 
 
+def test_stretches_with_repeated_and_missing_values(spark):
+    scans = _scans(spark, [0, 2, 2, 5]).unionByName(_scans(spark, [0, 2])).unionByName(_scans(spark, [0, 2], image_tag=None))
+    found = [("s0", "a"), ("s0", "a"), ("s1", "a"), ("s2", "a"), ("s0", None), (None, "a"), ("s3", "b")]
+    findings = _rows(spark, "vulnerabilities", [{"id": k, "scan_id": s, "cve_id": c, "package_name": "p", "severity": "LOW"}
+                                                for k, (s, c) in enumerate(found)])
+    day = lambda c: F.datediff(c, F.lit(DAY.date()))
+    for size in ({}, {"bucket_hours": 1000}, {"bucket_hours": 1000, "hot_rows": 1}):
+        got = fleet.finding_stretches(scans, findings, **size).select(
+            "image_tag", "cve_id", day("first_seen"), day("last_seen"), day("resolved_at"), "severity")
+        assert sorted(map(tuple, got.collect())) == [("1", "a", 0, 2, 5, "LOW"), ("1", "b", 5, 5, None, "LOW")]
+
+
+def test_survival_moves_sightings_once_per_finding(spark):
+    scans, findings = _scans(spark, [0]), _rows(spark, "vulnerabilities", [])
+    plan = fleet.remediation_survival(scans, findings)._jdf.queryExecution().executedPlan().toString()
+    assert sum("Exchange hashpartitioning" in line and "cve_id" in line for line in plan.splitlines()) == 1
+
+
 def test_a_lasting_step_is_found_and_a_single_odd_scan_is_not(spark):
     counts = {"stepped": [10] * 12 + [30] * 8, "steady": [10] * 20, "odd": [10] * 9 + [90] + [10] * 10, "short": [1, 9] * 3}
     scans = _rows(spark, "scan_results", [{"id": k, "scan_timestamp": _at(day), "image_name": name, "image_tag": "1", "total_vulnerabilities": n}
